@@ -8,7 +8,8 @@ The merge is one aggregation: ``max_by(values, arrival)`` per key. Spark runs
 it partial-then-final, so many copies of one hot key are collapsed inside each
 map task before the shuffle and the reduce side sees at most one row per key
 and task. Arrival ties (equal copies in a stored ledger) are broken by the
-values themselves, so the result is deterministic.
+values themselves, so the result is deterministic. Merging is commutative and
+idempotent, so re-applying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -22,49 +23,86 @@ from meterbook.schema import ledger_columns, ledger_key
 # ('' for a bare file) and record position. Stored rows arrive before all.
 ARRIVAL_FIELDS = ("modification_time", "path", "entry", "record_no")
 
+# Columns the store keeps with every row that came from a landed file, so a
+# later merge still knows when that row arrived. They make merges independent
+# of the order in which batches are applied: a file landing late with an older
+# modification time, or files with equal times split across stream
+# micro-batches, still resolve by arrival order. Rows of a ledger that existed
+# before any import have them NULL and arrive first.
+LANDED_COLUMNS = ("landed_at", "landed_path", "landed_entry", "landed_record")
 
-def stored_arrival() -> Column:
-    """Arrival of rows already in the ledger: before any landed record."""
+
+def _arrival(source, modification_time, path, entry, record_no) -> Column:
     return F.struct(
-        F.lit(0).alias("source"),
-        F.lit(None).cast("timestamp_ntz").alias("modification_time"),
-        F.lit(None).cast("string").alias("path"),
-        F.lit(None).cast("string").alias("entry"),
-        F.lit(None).cast("long").alias("record_no"),
+        source.alias("source"),
+        modification_time.cast("timestamp_ntz").alias("modification_time"),
+        path.cast("string").alias("path"),
+        entry.cast("string").alias("entry"),
+        record_no.cast("long").alias("record_no"),
     )
 
 
+def stored_arrival(current: DataFrame) -> Column:
+    """Arrival of stored rows: their landed columns, or before everything."""
+    if set(LANDED_COLUMNS) <= set(current.columns):
+        return _arrival(
+            F.when(F.col("landed_path").isNull(), 0).otherwise(1),
+            F.col("landed_at"),
+            F.col("landed_path"),
+            F.col("landed_entry"),
+            F.col("landed_record"),
+        )
+    return _arrival(F.lit(0), F.lit(None), F.lit(None), F.lit(None), F.lit(None))
+
+
 def landed_arrival() -> Column:
     """Arrival of a landed record, from its file and position columns."""
-    return F.struct(
-        F.lit(1).alias("source"),
-        F.col("modification_time").cast("timestamp_ntz").alias("modification_time"),
-        F.col("path").cast("string").alias("path"),
-        F.coalesce(F.col("entry"), F.lit("")).alias("entry"),
-        F.col("record_no").cast("long").alias("record_no"),
+    return _arrival(
+        F.lit(1),
+        F.col("modification_time"),
+        F.col("path"),
+        F.coalesce(F.col("entry"), F.lit("")),
+        F.col("record_no"),
     )
 
 
 def latest_per_key(rows: DataFrame, key, columns, arrival: str = "_arrival") -> DataFrame:
-    """One row per ``key`` holding the ``columns`` of the last arrival."""
+    """One row per ``key`` holding the ``columns`` of the last arrival.
+
+    ``columns`` may include the arrival column itself to keep it.
+    """
     key = list(key)
     values = [c for c in columns if c not in key]
-    order = F.struct(F.col(arrival).alias("a"), F.struct(*values).alias("v"))
+    plain = [c for c in values if c != arrival]
+    order = F.struct(F.col(arrival).alias("a"), F.struct(*plain).alias("v"))
     merged = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_last"))
     return merged.select(*[F.col(c) if c in key else F.col("_last")[c].alias(c) for c in columns])
 
 
-def upsert(current: DataFrame, batch: DataFrame, kind: str) -> DataFrame:
+def _with_landed_columns(merged: DataFrame, columns) -> DataFrame:
+    a = F.col("_arrival")
+    return merged.select(
+        *columns,
+        a["modification_time"].alias("landed_at"),
+        F.when(a["source"] == 1, a["path"]).alias("landed_path"),
+        a["entry"].alias("landed_entry"),
+        a["record_no"].alias("landed_record"),
+    )
+
+
+def upsert(current: DataFrame, batch: DataFrame, kind: str, keep_arrival: bool = False) -> DataFrame:
     """Merge landed records over a stored ledger, last write wins per key.
 
-    ``current`` has the ledger columns; ``batch`` has them plus the arrival
-    columns (modification_time, path, entry, record_no). Stored keys absent
-    from the batch stay unchanged.
+    ``current`` has the ledger columns (and possibly the landed columns);
+    ``batch`` has the ledger columns plus modification_time, path, entry and
+    record_no. Stored keys absent from the batch stay unchanged. With
+    ``keep_arrival`` the result carries the landed columns for storage.
     """
     columns = ledger_columns(kind)
-    stored = current.select(*columns, stored_arrival().alias("_arrival"))
+    stored = current.select(*columns, stored_arrival(current).alias("_arrival"))
     landed = batch.select(*columns, landed_arrival().alias("_arrival"))
-    return latest_per_key(stored.unionByName(landed), ledger_key(kind), columns)
+    merged = latest_per_key(stored.unionByName(landed), ledger_key(kind), columns + ("_arrival",))
+    return _with_landed_columns(merged, columns) if keep_arrival else merged.select(*columns)
 
 
 def dedupe_batch(batch: DataFrame, kind: str) -> DataFrame:

@@ -86,8 +86,8 @@ def stage_landed_files(
 
 def accepted_records(staged: DataFrame, kind: str) -> DataFrame:
     """Normalised records of the accepted documents of one kind, with arrival."""
-    docs = staged.where((F.col("kind") == kind) & F.col("accepted"))
-    records = explode_records(docs, ["path", "entry", "modification_time"])
+    docs = staged.where(F.col("kind") == kind)
+    records = explode_records(docs, ["path", "entry", "modification_time"], only_accepted=True)
     return normalize(records, kind, keep=["path", "entry", "modification_time", "record_no"])
 
 
@@ -103,11 +103,12 @@ def merge_into_ledger(
     )
     if not months:
         return []
-    current = read_ledger(spark, warehouse, kind).where(month_filter(months))
-    merged = upsert(current, batch, kind)
+    current = read_ledger(spark, warehouse, kind, with_arrival=True).where(month_filter(months))
+    merged = upsert(current, batch, kind, keep_arrival=True)
     staging = f"{work}/merged_{kind}"
     write_ledger(merged, staging, kind)
-    write_ledger(spark.read.schema(ledger_schema(kind)).parquet(ledger_path(staging, kind)), warehouse, kind)
+    staged = spark.read.schema(ledger_schema(kind, with_arrival=True)).parquet(ledger_path(staging, kind))
+    write_ledger(staged, warehouse, kind)
     return months
 
 

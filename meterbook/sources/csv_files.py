@@ -79,14 +79,21 @@ def missing_key_records(kind: Column) -> Column:
     )
 
 
-def explode_records(parsed: DataFrame, keep_columns) -> DataFrame:
+def explode_records(parsed: DataFrame, keep_columns, only_accepted: bool = False) -> DataFrame:
     """Parsed documents to one row per record: ``keep_columns``, record_no,
-    field_count and the eleven ledger columns."""
+    field_count and the eleven ledger columns.
+
+    With ``only_accepted`` the records of documents whose ``accepted`` flag is
+    false are left out. That choice is made inside the generator, not as a
+    filter on the documents: Catalyst would push such a filter below the parse
+    and re-run the whole document split inside it.
+    """
     keep = list(keep_columns)
+    rows = F.when(F.col("accepted"), F.col("rows")) if only_accepted else F.col("rows")
     # The outer form keeps Catalyst from inferring a non-empty filter that
     # would recompute the parse; the empty row is dropped right after.
     exploded = parsed.select(
-        *keep, "names", F.posexplode_outer("rows").alias("_pos", "_fields")
+        *keep, "names", F.posexplode_outer(rows).alias("_pos", "_fields")
     ).where(F.col("_pos").isNotNull())
     return exploded.select(
         *keep,

@@ -6,6 +6,10 @@ their shape). Writes replace only the months present in the written rows
 (dynamic partition overwrite), so untouched months keep their files. Reads use
 an explicit all-string schema, so month folders are never type-inferred.
 
+Rows that came from landed files also keep when they arrived (the landed
+columns of ``meterbook.operators.merge``), so later merges resolve by arrival
+order whatever order imports run in.
+
 An empty ``utc_date`` has an empty month, which Spark stores as its NULL
 partition; ``with_month_text`` restores the text for display, while filters
 keep using the raw column so month pruning still applies.
@@ -15,9 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from meterbook.functions.dates import month_of
+from meterbook.operators.merge import LANDED_COLUMNS
 from meterbook.schema import MONTH_COLUMN, ledger_columns, ledger_name, string_struct
 
 
@@ -25,8 +31,16 @@ def ledger_path(warehouse: str, kind: str) -> str:
     return f"{warehouse.rstrip('/')}/{ledger_name(kind)}"
 
 
-def ledger_schema(kind: str):
-    return string_struct(ledger_columns(kind) + (MONTH_COLUMN,))
+def ledger_schema(kind: str, with_arrival: bool = False) -> T.StructType:
+    schema = string_struct(ledger_columns(kind))
+    if with_arrival:
+        schema = (
+            schema.add("landed_at", T.TimestampNTZType())
+            .add("landed_path", T.StringType())
+            .add("landed_entry", T.StringType())
+            .add("landed_record", T.LongType())
+        )
+    return schema.add(MONTH_COLUMN, T.StringType())
 
 
 def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
@@ -35,7 +49,7 @@ def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
     Rows are clustered by month and date inside each task so every month
     folder gets date-sorted files with useful row-group statistics.
     """
-    columns = ledger_columns(kind)
+    columns = list(ledger_columns(kind)) + [c for c in LANDED_COLUMNS if c in df.columns]
     out = df.select(*columns, month_of("utc_date").alias(MONTH_COLUMN))
     (
         out.sortWithinPartitions(MONTH_COLUMN, "utc_date")
@@ -46,12 +60,16 @@ def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
     )
 
 
-def read_ledger(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
-    """Scan a stored ledger: its columns plus ``utc_month``.
+def read_ledger(
+    spark: SparkSession, warehouse: str, kind: str, with_arrival: bool = False
+) -> DataFrame:
+    """Scan a stored ledger: its columns plus ``utc_month`` (and, for merges,
+    the landed columns recording when each row arrived).
 
     A missing store is an error, never an empty result.
     """
-    return spark.read.schema(ledger_schema(kind)).parquet(ledger_path(warehouse, kind))
+    schema = ledger_schema(kind, with_arrival)
+    return spark.read.schema(schema).parquet(ledger_path(warehouse, kind))
 
 
 def ledger_exists(spark: SparkSession, warehouse: str, kind: str) -> bool:
