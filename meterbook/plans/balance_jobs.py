@@ -19,31 +19,32 @@ def balance_latest_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _FLAT_SQL = """
-  CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS valid,
-  CASE WHEN json_valid(body) THEN
-    CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.is_available') = 'BOOLEAN'
-         THEN CAST(json_extract_string(body, '$.is_available') AS BOOLEAN) END END AS is_available,
-  coalesce(nullif(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
-                       THEN json_extract_string(body, '$.balance_infos[0].currency') END, ''),
-           'CNY') AS currency,
-  coalesce(nullif(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
-                       THEN json_extract_string(body, '$.balance_infos[0].total_balance') END, ''),
-           '0.00') AS total_balance,
-  coalesce(nullif(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
-                       THEN json_extract_string(body, '$.balance_infos[0].topped_up_balance') END,
-                  ''),
-           '0.00') AS topped_up_balance
+  coalesce(json_type(j) = 'OBJECT', false) AS valid,
+  CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.is_available') = 'BOOLEAN'
+       THEN CAST(json_extract_string(j, '$.is_available') AS BOOLEAN) END AS is_available,
+  coalesce(nullif(json_extract_string(o, '$.balance_infos[0].currency'), ''), 'CNY') AS currency,
+  coalesce(nullif(json_extract_string(o, '$.balance_infos[0].total_balance'), ''), '0.00')
+    AS total_balance,
+  coalesce(nullif(json_extract_string(o, '$.balance_infos[0].topped_up_balance'), ''), '0.00')
+    AS topped_up_balance
+"""
+
+# Bodies that are not valid JSON become NULL before any JSON function sees
+# them; ``o`` is the body only when it is a JSON object.
+_PARSED_SQL = """
+  SELECT *, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM balance_responses)
 """
 
 BALANCE_SNAPSHOTS_SQL = f"""
 SELECT response_id, user_id, fetched_at, {_FLAT_SQL}
-FROM balance_responses
+FROM ({_PARSED_SQL})
 """
 
 BALANCE_LATEST_PER_USER_SQL = f"""
 SELECT user_id, response_id, fetched_at, {_FLAT_SQL}
 FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC, response_id DESC) AS rn
-  FROM balance_responses
+  FROM ({_PARSED_SQL})
 ) WHERE rn = 1
 """
