@@ -13,10 +13,12 @@ micro-batch):
    and merge them last-write-wins over the stored rows of the months they
    touch only (the touched-month list is tiny and read on the driver; the
    stored ledger is pruned to those month folders).
-3. Write the merged months to staging, then replace exactly those months in
-   the ledger (dynamic partition overwrite). Other months are not rewritten.
-   Re-running an import converges: merged rows of an already imported batch
-   equal the stored ones.
+3. Replace exactly those months in the ledger (dynamic partition overwrite).
+   Spark stages the new month files until the job commits, so the job reads
+   the old months while it runs and retried tasks see them unchanged. Other
+   months are not rewritten. Merges are idempotent, so re-running an import
+   (also after a failure during the final commit) converges to the same
+   ledger.
 4. Report one row per landed file: its status and record counts.
 
 Statuses: ``skipped`` (not .csv or .zip, including partial downloads),
@@ -41,14 +43,7 @@ from meterbook.operators.normalize import normalize
 from meterbook.sources.csv_files import explode_records
 from meterbook.sources.exports import parsed_landed_files
 from meterbook.sources.landing import CSV_FILE, ZIP_FILE, base_name, file_kind, is_partial_download
-from meterbook.sources.store import (
-    ensure_ledgers,
-    ledger_path,
-    ledger_schema,
-    month_filter,
-    read_ledger,
-    write_ledger,
-)
+from meterbook.sources.store import ensure_ledgers, month_filter, read_ledger, write_ledger
 from meterbook.sources.tables import new_work_dir
 
 REPORT_COLUMNS = ("path", "status", "cost_rows", "amount_rows", "rejected_files")
@@ -74,13 +69,26 @@ def session_conf(spark: SparkSession, settings: dict):
                 spark.conf.set(k, v)
 
 
+def spread_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Spread landed files over tasks before the CPU-heavy parse.
+
+    A listing read from one Parquet row group (or one small stream batch)
+    would otherwise be parsed by a single task. Files are hashed by path into
+    at most four tasks per core; the shuffle moves compressed bytes once.
+    """
+    count = files.count()
+    tasks = max(1, min(count, 4 * spark.sparkContext.defaultParallelism))
+    return files.repartition(tasks, "path")
+
+
 def stage_landed_files(
     spark: SparkSession, files: DataFrame, work: str, bare: bool = True, archives: bool = True
 ) -> DataFrame:
     """Parse and validate landed files once and keep the result in ``work``."""
     path = f"{work}/documents"
+    spread = spread_files(spark, files)
     with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": ARROW_RECORDS_PER_BATCH}):
-        parsed_landed_files(files, bare=bare, archives=archives).write.mode("overwrite").parquet(path)
+        parsed_landed_files(spread, bare=bare, archives=archives).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -104,11 +112,7 @@ def merge_into_ledger(
     if not months:
         return []
     current = read_ledger(spark, warehouse, kind, with_arrival=True).where(month_filter(months))
-    merged = upsert(current, batch, kind, keep_arrival=True)
-    staging = f"{work}/merged_{kind}"
-    write_ledger(merged, staging, kind)
-    staged = spark.read.schema(ledger_schema(kind, with_arrival=True)).parquet(ledger_path(staging, kind))
-    write_ledger(staged, warehouse, kind)
+    write_ledger(upsert(current, batch, kind, keep_arrival=True), warehouse, kind)
     return months
 
 
