@@ -4,10 +4,12 @@ Rows carry an arrival order; per key the last arriving row replaces the whole
 row (values are never added, a later NULL overwrites a value, rows differing
 only in non-key columns collapse). Keys compare as exact text.
 
-The merge is one aggregation: ``max_by(values, arrival)`` per key. Spark runs
-it partial-then-final, so many copies of one hot key are collapsed inside each
-map task before the shuffle and the reduce side sees at most one row per key
-and task. Arrival ties (equal copies in a stored ledger) are broken by the
+The merge is ``max_by(values, arrival)`` per key, in two steps. Landed
+records are first collapsed per key with a partial-then-final aggregation, so
+many copies of one hot key are reduced inside each map task before any
+shuffle. Stored rows have unique keys, so they skip that step: they are
+unioned with the collapsed batch and hash-partitioned by key, where each key
+now has at most two rows (no skew), and the last arrival is taken. Arrival ties (equal copies in a stored ledger) are broken by the
 values themselves, so the result is deterministic. Merging is commutative and
 idempotent, so re-applying a batch changes nothing.
 """
@@ -99,9 +101,13 @@ def upsert(current: DataFrame, batch: DataFrame, kind: str, keep_arrival: bool =
     ``keep_arrival`` the result carries the landed columns for storage.
     """
     columns = ledger_columns(kind)
+    key = ledger_key(kind)
     stored = current.select(*columns, stored_arrival(current).alias("_arrival"))
-    landed = batch.select(*columns, landed_arrival().alias("_arrival"))
-    merged = latest_per_key(stored.unionByName(landed), ledger_key(kind), columns + ("_arrival",))
+    landed = latest_per_key(
+        batch.select(*columns, landed_arrival().alias("_arrival")), key, columns + ("_arrival",)
+    )
+    both = stored.unionByName(landed).repartition(*key)
+    merged = latest_per_key(both, key, columns + ("_arrival",))
     return _with_landed_columns(merged, columns) if keep_arrival else merged.select(*columns)
 
 

@@ -69,16 +69,25 @@ def session_conf(spark: SparkSession, settings: dict):
                 spark.conf.set(k, v)
 
 
+# Landed bytes one parse task should take; listings read in fewer, larger
+# partitions are spread by path before the CPU-heavy parse.
+SPREAD_BYTES_PER_TASK = 16 << 20
+
+
 def spread_files(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Spread landed files over tasks before the CPU-heavy parse.
+    """Spread landed files over tasks when their partitions are too coarse.
 
-    A listing read from one Parquet row group (or one small stream batch)
-    would otherwise be parsed by a single task. Files are hashed by path into
-    at most four tasks per core; the shuffle moves compressed bytes once.
+    A listing read from a few large Parquet row groups would be parsed by a
+    few tasks. When the landed bytes call for more tasks than the listing
+    has partitions, files are hashed by path into at most four tasks per
+    core; the shuffle moves compressed bytes once. Small listings stay as
+    they are: starting more Python workers would cost more than it saves.
     """
-    count = files.count()
-    tasks = max(1, min(count, 4 * spark.sparkContext.defaultParallelism))
-    return files.repartition(tasks, "path")
+    total = files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    wanted = min(-(-total // SPREAD_BYTES_PER_TASK), 4 * spark.sparkContext.defaultParallelism)
+    if wanted <= files.rdd.getNumPartitions():
+        return files
+    return files.repartition(int(wanted), "path")
 
 
 def stage_landed_files(
@@ -100,12 +109,23 @@ def accepted_records(staged: DataFrame, kind: str) -> DataFrame:
 
 
 def merge_into_ledger(
-    spark: SparkSession, batch: DataFrame, warehouse: str, kind: str, work: str
+    spark: SparkSession,
+    batch: DataFrame,
+    warehouse: str,
+    kind: str,
+    base: DataFrame | None = None,
 ) -> list[str]:
     """Merge records into the stored ledger; rewrite only the touched months.
 
-    Returns the months written.
+    With ``base`` (a ledger table not yet in the store, such as an existing
+    ledger being brought under management) the merge runs over all of its
+    rows instead and the whole merged ledger is written once.
+
+    Returns the months written (``None`` when ``base`` was given).
     """
+    if base is not None:
+        write_ledger(upsert(base, batch, kind, keep_arrival=True), warehouse, kind)
+        return None
     months = sorted(
         r[0] if r[0] is not None else "" for r in batch.select(month_of("utc_date")).distinct().collect()
     )
@@ -171,21 +191,27 @@ def import_exports(
     *,
     include: str = "all",
     work: str | None = None,
+    base: dict | None = None,
 ) -> DataFrame:
     """Import landed files into the warehouse; returns the per-file report.
 
     ``include`` chooses the files taking part: ``'all'``, ``'csv'`` (bare CSV
     files only) or ``'zip'`` (archives only); the report covers exactly
     those. It is computed from the staged documents and safe to reread.
+
+    ``base`` optionally maps 'cost' and/or 'amount' to a stored ledger given
+    as a table (not yet in the warehouse); those ledgers are merged whole
+    and written once, instead of being copied into the store first.
     """
     work = work or new_work_dir(spark, "import")
-    ensure_ledgers(spark, warehouse)
+    base = base or {}
+    ensure_ledgers(spark, warehouse, skip=tuple(base))
     participating = select_files(files, include)
     staged = stage_landed_files(
         spark, participating, work, bare=include in ("all", "csv"), archives=include in ("all", "zip")
     )
     for kind in ("cost", "amount"):
-        merge_into_ledger(spark, accepted_records(staged, kind), warehouse, kind, work)
+        merge_into_ledger(spark, accepted_records(staged, kind), warehouse, kind, base.get(kind))
     report_path = f"{work}/report"
     file_report(participating, staged).write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)

@@ -2,9 +2,9 @@
 
 ``export_files`` is a landing listing (one row per landed file, with its
 bytes); ``cost_ledger`` and ``amount_ledger`` are the stored ledgers before
-the import. Jobs that import first copy the stored ledgers into a fresh
-month-partitioned warehouse under the cluster's shared folder, run the import
-there and read the result back from the store.
+the import. Jobs that import merge the stored ledgers and the landed files
+into a fresh month-partitioned warehouse under the cluster's shared folder
+(one write of each merged ledger) and read the result back from the store.
 
 Inspection jobs (routing, parsing, auditing, validation, batch dedupe) run the
 same operators as the import without writing anything.
@@ -118,61 +118,64 @@ def seeded_warehouse(spark: SparkSession, folder: str, kinds=("cost", "amount"))
     return warehouse
 
 
+def _import(spark: SparkSession, folder: str, files: DataFrame, kinds, include: str = "all"):
+    """Import ``files`` over the folder's stored ledgers of ``kinds`` into a
+    fresh warehouse (the stored ledgers are merged in, not copied first)."""
+    warehouse = new_work_dir(spark, "warehouse")
+    base = {k: read_table(spark, folder, f"{k}_ledger") for k in kinds}
+    report = import_exports(spark, files, warehouse, include=include, base=base)
+    return warehouse, report
+
+
 def _ledger(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
     return read_ledger(spark, warehouse, kind).select(*ledger_columns(kind))
 
 
 def import_exports_report(spark: SparkSession, folder: str) -> DataFrame:
     """Import every landed file into both ledgers; one report row per file."""
-    warehouse = seeded_warehouse(spark, folder)
-    return import_exports(spark, _files(spark, folder), warehouse).select(*REPORT_COLUMNS)
+    _, report = _import(spark, folder, _files(spark, folder), ("cost", "amount"))
+    return report.select(*REPORT_COLUMNS)
 
 
 def merged_cost_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The cost ledger after importing every landed file over the stored one."""
-    warehouse = seeded_warehouse(spark, folder, kinds=("cost",))
-    import_exports(spark, _files(spark, folder), warehouse)
+    warehouse, _ = _import(spark, folder, _files(spark, folder), ("cost",))
     return _ledger(spark, warehouse, "cost")
 
 
 def merged_amount_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The amount ledger after importing every landed file over the stored one."""
-    warehouse = seeded_warehouse(spark, folder, kinds=("amount",))
-    import_exports(spark, _files(spark, folder), warehouse)
+    warehouse, _ = _import(spark, folder, _files(spark, folder), ("amount",))
     return _ledger(spark, warehouse, "amount")
 
 
 def import_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The amount ledger after importing only the bare landed CSV files."""
-    warehouse = seeded_warehouse(spark, folder, kinds=("amount",))
-    import_exports(spark, _files(spark, folder), warehouse, include="csv")
+    warehouse, _ = _import(spark, folder, _files(spark, folder), ("amount",), include="csv")
     return _ledger(spark, warehouse, "amount")
 
 
 def import_zip_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The cost ledger after importing only the landed ZIP archives."""
-    warehouse = seeded_warehouse(spark, folder, kinds=("cost",))
-    import_exports(spark, _files(spark, folder), warehouse, include="zip")
+    warehouse, _ = _import(spark, folder, _files(spark, folder), ("cost",), include="zip")
     return _ledger(spark, warehouse, "cost")
 
 
 def import_since(spark: SparkSession, folder: str, since: str = "2026-06-01 00:00:00") -> DataFrame:
     """The amount ledger after importing only files landed since ``since``
-    (less 2 seconds), never partial downloads."""
-    warehouse = seeded_warehouse(spark, folder)
-    import_exports(spark, files_since(_files(spark, folder), since), warehouse)
+    (less 2 seconds), never partial downloads; the cost ledger is updated too."""
+    files = files_since(_files(spark, folder), since)
+    warehouse, _ = _import(spark, folder, files, ("cost", "amount"))
     return _ledger(spark, warehouse, "amount")
 
 
 def import_then_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Import all landed exports, then the dashboard over the merged ledgers."""
-    warehouse = seeded_warehouse(spark, folder)
-    import_exports(spark, _files(spark, folder), warehouse)
+    warehouse, _ = _import(spark, folder, _files(spark, folder), ("cost", "amount"))
     return reports.dashboard(_ledger(spark, warehouse, "cost"), _ledger(spark, warehouse, "amount"))
 
 
 def import_then_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Import all landed exports, then spend per month and currency."""
-    warehouse = seeded_warehouse(spark, folder, kinds=("cost",))
-    import_exports(spark, _files(spark, folder), warehouse)
+    warehouse, _ = _import(spark, folder, _files(spark, folder), ("cost",))
     return reports.cost_summary(_ledger(spark, warehouse, "cost"), group_by="month")

@@ -46,13 +46,18 @@ def ledger_schema(kind: str, with_arrival: bool = False) -> T.StructType:
 def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
     """Write ledger rows, replacing exactly the months they cover.
 
-    Rows are clustered by month and date inside each task so every month
-    folder gets date-sorted files with useful row-group statistics.
+    Rows are rebalanced by month first: adaptive execution gives each month
+    its own tasks, splitting a large month into chunks of the advisory size
+    and packing small months together, so a month gets a few large files
+    rather than one small file per upstream task, and no task holds a whole
+    big month. Inside a task rows are sorted by month and date, so files
+    carry useful row-group statistics for date filters.
     """
     columns = list(ledger_columns(kind)) + [c for c in LANDED_COLUMNS if c in df.columns]
     out = df.select(*columns, month_of("utc_date").alias(MONTH_COLUMN))
     (
-        out.sortWithinPartitions(MONTH_COLUMN, "utc_date")
+        out.hint("rebalance", MONTH_COLUMN)
+        .sortWithinPartitions(MONTH_COLUMN, "utc_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COLUMN)
@@ -80,9 +85,12 @@ def ledger_exists(spark: SparkSession, warehouse: str, kind: str) -> bool:
         return False
 
 
-def ensure_ledgers(spark: SparkSession, warehouse: str) -> None:
-    """Create both ledgers, empty, where they do not exist yet."""
+def ensure_ledgers(spark: SparkSession, warehouse: str, skip=()) -> None:
+    """Create both ledgers (but those in ``skip``), empty, where they do not
+    exist yet."""
     for kind in ("cost", "amount"):
+        if kind in skip:
+            continue
         if not ledger_exists(spark, warehouse, kind):
             empty = spark.createDataFrame([], string_struct(ledger_columns(kind)))
             write_ledger(empty, warehouse, kind)
