@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import month_of
+from meterbook.schema import MONTH_COLUMN
 from meterbook.operators.merge import upsert
 from meterbook.operators.normalize import normalize
 from meterbook.sources.csv_files import explode_records
@@ -48,6 +49,10 @@ from meterbook.sources.tables import new_work_dir
 
 REPORT_COLUMNS = ("path", "status", "cost_rows", "amount_rows", "rejected_files")
 
+# Touched months are listed on the driver (for partition pruning) up to this
+# many; beyond it the stored ledger is narrowed with a semi-join instead.
+MAX_LISTED_MONTHS = 10_000
+
 # Archives are whole rows in the Arrow batches of the ZIP reader; keep batches
 # small so a task never holds thousands of archives at once.
 ARROW_RECORDS_PER_BATCH = "64"
@@ -121,17 +126,27 @@ def merge_into_ledger(
     ledger being brought under management) the merge runs over all of its
     rows instead and the whole merged ledger is written once.
 
-    Returns the months written (``None`` when ``base`` was given).
+    Returns the months written (``None`` when ``base`` was given or there
+    were too many to list).
     """
     if base is not None:
         write_ledger(upsert(base, batch, kind, keep_arrival=True), warehouse, kind)
         return None
-    months = sorted(
-        r[0] if r[0] is not None else "" for r in batch.select(month_of("utc_date")).distinct().collect()
-    )
-    if not months:
+    months_df = batch.select(month_of("utc_date").alias(MONTH_COLUMN)).distinct()
+    found = months_df.limit(MAX_LISTED_MONTHS + 1).collect()
+    if not found:
         return []
-    current = read_ledger(spark, warehouse, kind, with_arrival=True).where(month_filter(months))
+    if len(found) <= MAX_LISTED_MONTHS:
+        months = sorted(r[0] if r[0] is not None else "" for r in found)
+        current = read_ledger(spark, warehouse, kind, with_arrival=True).where(month_filter(months))
+    else:
+        # Junk dates can make many distinct months; keep the list in Spark.
+        months = None
+        stored = read_ledger(spark, warehouse, kind, with_arrival=True)
+        touched = months_df.select(F.coalesce(F.col(MONTH_COLUMN), F.lit("")).alias("_m"))
+        current = stored.join(
+            touched, F.coalesce(stored[MONTH_COLUMN], F.lit("")) == touched["_m"], "left_semi"
+        )
     write_ledger(upsert(current, batch, kind, keep_arrival=True), warehouse, kind)
     return months
 

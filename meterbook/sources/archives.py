@@ -197,3 +197,10 @@ def read_archive_records(files: DataFrame) -> DataFrame:
     from meterbook.sources.csv_files import document_records
 
     return document_records(archive_csv_entries(files), ["archive", "entry"])
+
+
+def read_usage_archives(spark, path: str) -> DataFrame:
+    """Records of every CSV entry of every ``.zip`` under a landing folder."""
+    from meterbook.sources.landing import read_landing
+
+    return read_archive_records(read_landing(spark, path))

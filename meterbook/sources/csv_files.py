@@ -118,3 +118,10 @@ def bare_csv_documents(files: DataFrame) -> DataFrame:
 def parse_usage_csv(files: DataFrame) -> DataFrame:
     """Every bare landed CSV file as records with path and position."""
     return document_records(bare_csv_documents(files).drop("modification_time"), ["path"])
+
+
+def read_usage_csv(spark, path: str) -> DataFrame:
+    """Records of every ``.csv`` file under a landing folder, by header name."""
+    from meterbook.sources.landing import read_landing
+
+    return parse_usage_csv(read_landing(spark, path))

@@ -59,3 +59,11 @@ def route_export_files(files: DataFrame) -> DataFrame:
 
 def is_partial_download(path) -> Column:
     return base_name(path).rlike(PARTIAL_DOWNLOAD)
+
+
+def read_landing(spark, path: str) -> DataFrame:
+    """Every file under a landing folder (recursively) as a landing listing."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return from_binary_listing(files).withColumn(
+        "modification_time", F.col("modification_time").cast("timestamp_ntz")
+    )
