@@ -10,7 +10,8 @@ When the ledger is read from the month-partitioned store (it has a
 ``utc_month`` column), the date bounds are repeated on ``utc_month`` so Spark
 prunes whole month folders: for any texts, ``d >= b`` implies
 ``d[:7] >= b[:7]`` and ``d <= b`` implies ``d[:7] <= b[:7]``. Empty dates live
-in the NULL month partition, which is kept where the bound allows it.
+in the NULL month partition, which is kept where the bound allows it. An
+account filter likewise selects the account's ``user_bucket`` folder.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import is_date_shaped
-from meterbook.schema import CACHE_TYPES, MONTH_COLUMN
+from meterbook.functions.buckets import user_bucket
+from meterbook.schema import BUCKET_COLUMN, CACHE_TYPES, MONTH_COLUMN
 
 
 def _all(conditions) -> Column | None:
@@ -59,6 +61,9 @@ def _apply(df: DataFrame, date_from, date_to, equalities) -> DataFrame:
     conditions = [date_range(date_from, date_to)]
     if MONTH_COLUMN in df.columns:
         conditions.append(month_range(date_from, date_to))
+    user_id = dict(equalities).get("user_id")
+    if BUCKET_COLUMN in df.columns and user_id not in (None, ""):
+        conditions.append(F.col(BUCKET_COLUMN) == user_bucket(F.lit(str(user_id))))
     conditions += [_equal(c, v) for c, v in equalities]
     condition = _all(conditions)
     return df if condition is None else df.where(condition)

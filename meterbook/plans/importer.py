@@ -10,10 +10,12 @@ micro-batch):
    work folder, which cuts the lineage: later stages, and any retry after a
    lost executor, start from it.
 2. Per ledger, explode the accepted documents into records, normalise them,
-   and merge them last-write-wins over the stored rows of the months they
-   touch only (the touched-month list is tiny and read on the driver; the
-   stored ledger is pruned to those month folders).
-3. Replace exactly those months in the ledger (dynamic partition overwrite).
+   and merge them last-write-wins over the stored rows of the month and
+   account-bucket folders they touch only (the touched list is small and
+   read on the driver; the stored ledger is pruned to those folders).
+3. Replace exactly those month-bucket folders in the ledger (dynamic
+   partition overwrite); an export holds one account, so an import touches
+   one bucket of each of its months.
    Spark stages the new month files until the job commits, so the job reads
    the old months while it runs and retried tasks see them unchanged. Other
    months are not rewritten. Merges are idempotent, so re-running an import
@@ -37,21 +39,27 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.dates import month_of
-from meterbook.schema import MONTH_COLUMN
 from meterbook.operators.merge import upsert
 from meterbook.operators.normalize import normalize
 from meterbook.sources.csv_files import explode_records
 from meterbook.sources.exports import parsed_landed_files
 from meterbook.sources.landing import CSV_FILE, ZIP_FILE, base_name, file_kind, is_partial_download
-from meterbook.sources.store import ensure_ledgers, month_filter, read_ledger, write_ledger
+from meterbook.sources.store import (
+    batch_partition_key,
+    ensure_ledgers,
+    partition_key,
+    partitions_filter,
+    read_ledger,
+    write_ledger,
+)
 from meterbook.sources.tables import new_work_dir
 
 REPORT_COLUMNS = ("path", "status", "cost_rows", "amount_rows", "rejected_files")
 
-# Touched months are listed on the driver (for partition pruning) up to this
-# many; beyond it the stored ledger is narrowed with a semi-join instead.
-MAX_LISTED_MONTHS = 10_000
+# Touched month-bucket folders are listed on the driver (for partition
+# pruning) up to this many; beyond it the stored ledger is narrowed with a
+# semi-join instead.
+MAX_LISTED_PARTITIONS = 10_000
 
 # Archives are whole rows in the Arrow batches of the ZIP reader; keep batches
 # small so a task never holds thousands of archives at once.
@@ -120,35 +128,33 @@ def merge_into_ledger(
     kind: str,
     base: DataFrame | None = None,
 ) -> list[str]:
-    """Merge records into the stored ledger; rewrite only the touched months.
+    """Merge records into the stored ledger; rewrite only the touched
+    month-bucket folders.
 
     With ``base`` (a ledger table not yet in the store, such as an existing
     ledger being brought under management) the merge runs over all of its
     rows instead and the whole merged ledger is written once.
 
-    Returns the months written (``None`` when ``base`` was given or there
-    were too many to list).
+    Returns the ``month/bucket`` folders written (``None`` when ``base`` was
+    given or there were too many to list).
     """
     if base is not None:
         write_ledger(upsert(base, batch, kind, keep_arrival=True), warehouse, kind)
         return None
-    months_df = batch.select(month_of("utc_date").alias(MONTH_COLUMN)).distinct()
-    found = months_df.limit(MAX_LISTED_MONTHS + 1).collect()
+    touched = batch.select(batch_partition_key().alias("_part")).distinct()
+    found = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
     if not found:
         return []
-    if len(found) <= MAX_LISTED_MONTHS:
-        months = sorted(r[0] if r[0] is not None else "" for r in found)
-        current = read_ledger(spark, warehouse, kind, with_arrival=True).where(month_filter(months))
+    stored = read_ledger(spark, warehouse, kind, with_arrival=True)
+    if len(found) <= MAX_LISTED_PARTITIONS:
+        parts = sorted(r[0] for r in found)
+        current = stored.where(partitions_filter(parts))
     else:
-        # Junk dates can make many distinct months; keep the list in Spark.
-        months = None
-        stored = read_ledger(spark, warehouse, kind, with_arrival=True)
-        touched = months_df.select(F.coalesce(F.col(MONTH_COLUMN), F.lit("")).alias("_m"))
-        current = stored.join(
-            touched, F.coalesce(stored[MONTH_COLUMN], F.lit("")) == touched["_m"], "left_semi"
-        )
+        # Very many touched folders: keep the list in Spark.
+        parts = None
+        current = stored.join(touched, partition_key() == touched["_part"], "left_semi")
     write_ledger(upsert(current, batch, kind, keep_arrival=True), warehouse, kind)
-    return months
+    return parts
 
 
 def file_report(files: DataFrame, staged: DataFrame) -> DataFrame:

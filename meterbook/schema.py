@@ -50,6 +50,15 @@ AMOUNT_LEDGER = "usage_amount"
 # Partition column of stored ledgers: the first 7 characters of utc_date.
 MONTH_COLUMN = "utc_month"
 
+# Second partition level under each month: a hash bucket of the account, so
+# an import (one account per export) rewrites only its accounts' folders and
+# per-account reports read one bucket. The count is fixed for a store:
+# changing it means rewriting the store. More buckets make each import's
+# rewrite smaller but add folders and files; a store of many terabytes per
+# month wants a few hundred, a small store a handful.
+BUCKET_COLUMN = "user_bucket"
+USER_BUCKETS = 8
+
 LEDGERS = {
     "cost": (COST_COLUMNS, COST_KEY, COST_LEDGER),
     "amount": (AMOUNT_COLUMNS, AMOUNT_KEY, AMOUNT_LEDGER),

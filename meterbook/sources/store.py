@@ -2,9 +2,11 @@
 
 A warehouse folder holds ``usage_cost/`` and ``usage_amount/``, each
 partitioned by ``utc_month`` (the first 7 characters of ``utc_date``, whatever
-their shape). Writes replace only the months present in the written rows
-(dynamic partition overwrite), so untouched months keep their files. Reads use
-an explicit all-string schema, so month folders are never type-inferred.
+their shape) and, inside a month, by ``user_bucket`` (a hash bucket of
+``user_id``). Writes replace only the month-bucket folders present in the
+written rows (dynamic partition overwrite), so untouched months, and untouched
+accounts of a month, keep their files. Reads use an explicit schema, so
+partition folders are never type-inferred.
 
 Rows that came from landed files also keep when they arrived (the landed
 columns of ``meterbook.operators.merge``), so later merges resolve by arrival
@@ -17,14 +19,21 @@ keep using the raw column so month pruning still applies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from meterbook.functions.buckets import user_bucket
 from meterbook.functions.dates import month_of
 from meterbook.operators.merge import LANDED_COLUMNS
-from meterbook.schema import MONTH_COLUMN, ledger_columns, ledger_name, string_struct
+from meterbook.schema import (
+    BUCKET_COLUMN,
+    MONTH_COLUMN,
+    ledger_columns,
+    ledger_name,
+    string_struct,
+)
 
 
 def ledger_path(warehouse: str, kind: str) -> str:
@@ -40,27 +49,30 @@ def ledger_schema(kind: str, with_arrival: bool = False) -> T.StructType:
             .add("landed_entry", T.StringType())
             .add("landed_record", T.LongType())
         )
-    return schema.add(MONTH_COLUMN, T.StringType())
+    return schema.add(MONTH_COLUMN, T.StringType()).add(BUCKET_COLUMN, T.IntegerType())
+
 
 
 def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
     """Write ledger rows, replacing exactly the months they cover.
 
-    Rows are rebalanced by month first: adaptive execution gives each month
-    its own tasks, splitting a large month into chunks of the advisory size
-    and packing small months together, so a month gets a few large files
-    rather than one small file per upstream task, and no task holds a whole
-    big month. Inside a task rows are sorted by month and date, so files
+    Rows are rebalanced by partition first: adaptive execution gives each
+    month-bucket folder its own tasks, splitting a large one into chunks of
+    the advisory size and packing small ones together, so a folder gets a few
+    large files rather than one small file per upstream task, and no task
+    holds a whole big month. Inside a task rows are sorted by month and date, so files
     carry useful row-group statistics for date filters.
     """
     columns = list(ledger_columns(kind)) + [c for c in LANDED_COLUMNS if c in df.columns]
-    out = df.select(*columns, month_of("utc_date").alias(MONTH_COLUMN))
+    out = df.select(
+        *columns, month_of("utc_date").alias(MONTH_COLUMN), user_bucket("user_id").alias(BUCKET_COLUMN)
+    )
     (
-        out.hint("rebalance", MONTH_COLUMN)
-        .sortWithinPartitions(MONTH_COLUMN, "utc_date")
+        out.hint("rebalance", MONTH_COLUMN, BUCKET_COLUMN)
+        .sortWithinPartitions(MONTH_COLUMN, BUCKET_COLUMN, "utc_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COLUMN)
+        .partitionBy(MONTH_COLUMN, BUCKET_COLUMN)
         .parquet(ledger_path(warehouse, kind))
     )
 
@@ -96,7 +108,28 @@ def ensure_ledgers(spark: SparkSession, warehouse: str, skip=()) -> None:
             write_ledger(empty, warehouse, kind)
 
 
-def month_filter(months) -> "F.Column":
+def partition_key() -> Column:
+    """One text per stored partition: ``<month>/<bucket>`` ('' for the
+    empty month). A predicate on it prunes partition folders."""
+    return F.concat(
+        F.coalesce(F.col(MONTH_COLUMN), F.lit("")), F.lit("/"), F.col(BUCKET_COLUMN).cast("string")
+    )
+
+
+def batch_partition_key() -> Column:
+    """``partition_key`` computed from ledger rows that are not stored yet."""
+    return F.concat(
+        F.coalesce(month_of("utc_date"), F.lit("")), F.lit("/"), user_bucket("user_id").cast("string")
+    )
+
+
+def partitions_filter(keys) -> Column:
+    """Rows of the given stored partitions (``partition_key`` values)."""
+    keys = list(keys)
+    return partition_key().isin(*keys) if keys else F.lit(False)
+
+
+def month_filter(months) -> Column:
     """Rows of the given months; the empty month is the NULL partition."""
     months = list(months)
     named = [m for m in months if m not in ("", None)]
@@ -107,7 +140,8 @@ def month_filter(months) -> "F.Column":
 
 
 def with_month_text(df: DataFrame) -> DataFrame:
-    """Show the stored month as text ('' for an empty date, not NULL)."""
+    """The stored rows with their month as text ('' for an empty date, not
+    NULL) and without the bucket column."""
     return df.withColumn(
         MONTH_COLUMN, F.coalesce(F.col(MONTH_COLUMN), month_of("utc_date"))
-    )
+    ).drop(BUCKET_COLUMN)

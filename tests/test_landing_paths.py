@@ -44,11 +44,11 @@ def test_readers_from_a_folder(spark):
     assert [r["entry"] for r in records] == ["export/cost-2026-06.csv"] * 2
 
 
-def test_many_months_fall_back_to_a_semi_join(spark, monkeypatch):
+def test_many_partitions_fall_back_to_a_semi_join(spark, monkeypatch):
     root = _landing()
     listed = new_work_dir(spark, "listed")
     import_exports(spark, read_landing(spark, root), listed)
-    monkeypatch.setattr(importer, "MAX_LISTED_MONTHS", 0)
+    monkeypatch.setattr(importer, "MAX_LISTED_PARTITIONS", 0)
     joined = new_work_dir(spark, "joined")
     import_exports(spark, read_landing(spark, root), joined)
     import_exports(spark, read_landing(spark, root), joined)
