@@ -1,4 +1,4 @@
-"""A plain-Python import of landed files, written independently of the Spark
+"""A brute-force import of landed files in plain Python, written independently of the Spark
 code and meant only for small test tables.
 
 It reads CSV character by character, opens archives with ``zipfile`` and

@@ -1,4 +1,4 @@
-"""The import path against the plain-Python reference import, on the sf0.01
+"""The import path against a brute-force Python import, on the sf0.01
 tables and on the odd tables (NULLs, repeated rows and keys)."""
 
 from __future__ import annotations
@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from meterbook.plans import ingest_jobs
-from tests import reference_import as ref
+from tests import brute_force_import as ref
 from tests.conftest import assert_same_rows, duck
 
 FOLDERS = ["sf001", "odd"]
