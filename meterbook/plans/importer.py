@@ -121,19 +121,46 @@ def accepted_records(staged: DataFrame, kind: str) -> DataFrame:
     return normalize(records, kind, keep=["path", "entry", "modification_time", "record_no"])
 
 
+def touched_partitions(batch: DataFrame):
+    """The stored folders a batch will replace: ``(keys, touched)``.
+
+    ``keys`` lists the ``month/bucket`` keys when there are at most
+    ``MAX_LISTED_PARTITIONS`` (read on the driver, for partition pruning),
+    else it is ``None`` and ``touched`` (a one-column DataFrame of keys) stands
+    for them.
+    """
+    touched = batch.select(batch_partition_key().alias("_part")).distinct()
+    found = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(found) <= MAX_LISTED_PARTITIONS:
+        return sorted(r[0] for r in found), touched
+    return None, touched
+
+
+def stored_partitions(
+    spark: SparkSession, warehouse: str, kind: str, keys, touched: DataFrame, with_arrival: bool = True
+) -> DataFrame:
+    """The stored rows of the touched folders."""
+    stored = read_ledger(spark, warehouse, kind, with_arrival=with_arrival)
+    if keys is not None:
+        return stored.where(partitions_filter(keys))
+    return stored.join(touched, partition_key() == touched["_part"], "left_semi")
+
+
 def merge_into_ledger(
     spark: SparkSession,
     batch: DataFrame,
     warehouse: str,
     kind: str,
     base: DataFrame | None = None,
+    touched=None,
 ) -> list[str]:
     """Merge records into the stored ledger; rewrite only the touched
     month-bucket folders.
 
     With ``base`` (a ledger table not yet in the store, such as an existing
     ledger being brought under management) the merge runs over all of its
-    rows instead and the whole merged ledger is written once.
+    rows instead and the whole merged ledger is written once. ``touched``
+    may pass the result of ``touched_partitions`` computed earlier.
 
     Returns the ``month/bucket`` folders written (``None`` when ``base`` was
     given or there were too many to list).
@@ -141,20 +168,12 @@ def merge_into_ledger(
     if base is not None:
         write_ledger(upsert(base, batch, kind, keep_arrival=True), warehouse, kind)
         return None
-    touched = batch.select(batch_partition_key().alias("_part")).distinct()
-    found = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if not found:
+    keys, touched_df = touched or touched_partitions(batch)
+    if keys == []:
         return []
-    stored = read_ledger(spark, warehouse, kind, with_arrival=True)
-    if len(found) <= MAX_LISTED_PARTITIONS:
-        parts = sorted(r[0] for r in found)
-        current = stored.where(partitions_filter(parts))
-    else:
-        # Very many touched folders: keep the list in Spark.
-        parts = None
-        current = stored.join(touched, partition_key() == touched["_part"], "left_semi")
+    current = stored_partitions(spark, warehouse, kind, keys, touched_df)
     write_ledger(upsert(current, batch, kind, keep_arrival=True), warehouse, kind)
-    return parts
+    return keys
 
 
 def file_report(files: DataFrame, staged: DataFrame) -> DataFrame:

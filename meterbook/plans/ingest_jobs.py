@@ -179,3 +179,54 @@ def import_then_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Import all landed exports, then spend per month and currency."""
     warehouse, _ = _import(spark, folder, _files(spark, folder), ("cost",))
     return reports.cost_summary(_ledger(spark, warehouse, "cost"), group_by="month")
+
+
+def reports_during_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer reports while an import rewrites ledger folders.
+
+    The stored ledgers are put in a fresh warehouse and the landed files are
+    staged. Before anything is rewritten, each ledger gets a frozen view (the
+    folders the import will replace are copied; the rest is read in place).
+    The import then runs in a background thread while the dashboard is
+    answered from the frozen views; once the import is done the dashboard is
+    answered again from the updated store. Returns both answers, labelled
+    ``before_import`` and ``after_import`` in ``ledger_state``: each describes
+    one consistent ledger state, never a mix.
+    """
+    import threading
+
+    from meterbook.plans.importer import (
+        accepted_records,
+        merge_into_ledger,
+        stage_landed_files,
+        touched_partitions,
+    )
+    from meterbook.sources.store import frozen_view
+
+    warehouse = seeded_warehouse(spark, folder)
+    work = new_work_dir(spark, "import")
+    staged = stage_landed_files(spark, _files(spark, folder), work)
+    batches = {k: accepted_records(staged, k) for k in ("cost", "amount")}
+    touched = {k: touched_partitions(b) for k, b in batches.items()}
+    views = {k: frozen_view(spark, warehouse, k, *touched[k]) for k in batches}
+
+    failures = []
+
+    def rewrite():
+        try:
+            for k, b in batches.items():
+                merge_into_ledger(spark, b, warehouse, k, touched=touched[k])
+        except Exception as exc:  # re-raised in the calling thread
+            failures.append(exc)
+
+    importing = threading.Thread(target=rewrite, name="ledger-import")
+    importing.start()
+    before = reports.dashboard(views["cost"], views["amount"])
+    before.write.mode("overwrite").parquet(f"{work}/answers/ledger_state=before_import")
+    importing.join()
+    if failures:
+        raise failures[0]
+    after = reports.dashboard(_ledger(spark, warehouse, "cost"), _ledger(spark, warehouse, "amount"))
+    after.write.mode("overwrite").parquet(f"{work}/answers/ledger_state=after_import")
+    answers = spark.read.parquet(f"{work}/answers")
+    return answers.select("ledger_state", *[c for c in answers.columns if c != "ledger_state"])

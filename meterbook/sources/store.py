@@ -145,3 +145,30 @@ def with_month_text(df: DataFrame) -> DataFrame:
     return df.withColumn(
         MONTH_COLUMN, F.coalesce(F.col(MONTH_COLUMN), month_of("utc_date"))
     ).drop(BUCKET_COLUMN)
+
+
+def frozen_view(
+    spark: SparkSession, warehouse: str, kind: str, keys, touched: DataFrame | None = None
+) -> DataFrame:
+    """The stored ledger as it is now, safe to read while an import replaces
+    the folders ``keys`` (``month/bucket`` keys; ``None`` with ``touched``, a
+    DataFrame of keys, when there are too many to list).
+
+    Plain Parquet has no snapshots, so the folders about to be replaced are
+    copied first (a reliable checkpoint in the shared folder); all other
+    folders are read in place, since an import never touches them. The file
+    listing is taken now, so folders created later are not seen either.
+    """
+    from meterbook.sources.tables import shared_dir
+
+    stored = read_ledger(spark, warehouse, kind)
+    if keys == []:
+        return stored
+    shared_dir(spark)
+    if keys is not None:
+        changing, unchanged = stored.where(partitions_filter(keys)), stored.where(~partitions_filter(keys))
+    else:
+        on = partition_key() == touched["_part"]
+        changing = stored.join(touched, on, "left_semi")
+        unchanged = stored.join(touched, on, "left_anti")
+    return unchanged.unionByName(changing.checkpoint(eager=True))

@@ -49,3 +49,14 @@ def test_totals_survive_repartitioning(spark, sf001):
     one = reports.amount_by_type(amount).collect()
     many = reports.amount_by_type(amount.repartition(13, "user_id")).collect()
     assert [tuple(r) for r in one] == [tuple(r) for r in many]
+
+
+def test_reports_during_import_are_consistent(spark, sf001):
+    from meterbook.plans import ingest_jobs, report_jobs
+
+    answers = {r["ledger_state"]: r for r in ingest_jobs.reports_during_import(spark, sf001).collect()}
+    parts = ["date_range", "total_cost_by_currency", "amount_by_type", "cache_tokens", "row_counts"]
+    before = report_jobs.dashboard(spark, sf001).first()
+    after = ingest_jobs.import_then_dashboard(spark, sf001).first()
+    assert [answers["before_import"][p] for p in parts] == [before[p] for p in parts]
+    assert [answers["after_import"][p] for p in parts] == [after[p] for p in parts]
