@@ -1,0 +1,2 @@
+"""DataFrame operators: filters, normalisation, last-write-wins merges,
+migrations, reports and paged listings."""

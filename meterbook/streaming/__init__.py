@@ -1,0 +1 @@
+"""Continuous import of landed export files with Structured Streaming."""
