@@ -61,6 +61,13 @@ def csv_fields(record) -> Column:
     return F.when(F.instr(record, '"') == 0, plain).otherwise(F.transform(trimmed, _unquote))
 
 
+def csv_field_count(record) -> Column:
+    """Number of fields of one CSV record, without keeping their values."""
+    record = F.col(record) if isinstance(record, str) else record
+    plain = F.size(F.split(record, ",", -1))
+    return F.when(F.instr(record, '"') == 0, plain).otherwise(F.size(csv_fields(record)))
+
+
 def header_names(record) -> Column:
     """array<string>: header names, each trimmed of all edge white space."""
     return F.transform(

@@ -9,7 +9,9 @@ is too short to reach it; an empty field is ``''``. Extra fields are ignored.
 The whole parse is built-in Spark expressions. A document is one row until its
 records are exploded, so per-file facts (the header binding, the record count,
 how many records lack a key field) are computed on that row, in the task that
-parsed it, with no shuffle or join back to the records.
+parsed it, with no shuffle or join back to the records. The row keeps the raw
+record texts and a small array of field counts; fields are split only after
+the explode, so no value much larger than the file itself is ever built.
 """
 
 from __future__ import annotations
@@ -17,7 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.csvtext import bound_field, csv_fields, csv_records, header_names
+from meterbook.functions.csvtext import (
+    bound_field,
+    csv_field_count,
+    csv_fields,
+    csv_records,
+    header_names,
+)
 from meterbook.schema import RECORD_COLUMNS
 from meterbook.sources.landing import CSV_FILE, base_name
 
@@ -36,17 +44,16 @@ def utf8_text(content) -> Column:
 
 
 def parse_documents(docs: DataFrame, id_columns, text_column: str = "text") -> DataFrame:
-    """One row per document: ``id_columns``, ``names`` (header) and ``rows``
-    (the field values of each data record)."""
+    """One row per document: ``id_columns``, ``names`` (header), ``lines``
+    (the text of each data record) and ``field_counts`` (fields per record)."""
     ids = list(id_columns)
     records = docs.select(*ids, csv_records(F.col(text_column)).alias("_records"))
-    return records.select(
+    split = records.select(
         *ids,
         header_names(F.get("_records", 0)).alias("names"),
-        F.transform(
-            F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(1))), csv_fields
-        ).alias("rows"),
+        F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(1))).alias("lines"),
     )
+    return split.select(*ids, "names", "lines", F.transform("lines", csv_field_count).alias("field_counts"))
 
 
 def _position(names: Column, column: str) -> Column:
@@ -68,8 +75,8 @@ def missing_key_records(kind: Column) -> Column:
         for p in positions:
             header_lacks = header_lacks | (p == 0)
         reach = F.greatest(*positions) if len(positions) > 1 else positions[0]
-        short = F.size(F.filter("rows", lambda r: F.size(r) < reach))
-        return F.when(header_lacks, F.size("rows")).otherwise(short)
+        short = F.size(F.filter("field_counts", lambda n: n < reach))
+        return F.when(header_lacks, F.size("lines")).otherwise(short)
 
     return (
         F.when(kind == "cost", count_for(REQUIRED_FIELDS["cost"]))
@@ -89,13 +96,14 @@ def explode_records(parsed: DataFrame, keep_columns, only_accepted: bool = False
     and re-run the whole document split inside it.
     """
     keep = list(keep_columns)
-    rows = F.when(F.col("accepted"), F.col("rows")) if only_accepted else F.col("rows")
+    lines = F.when(F.col("accepted"), F.col("lines")) if only_accepted else F.col("lines")
     # The outer form keeps Catalyst from inferring a non-empty filter that
     # would recompute the parse; the empty row is dropped right after.
     exploded = parsed.select(
-        *keep, "names", F.posexplode_outer(rows).alias("_pos", "_fields")
+        *keep, "names", F.posexplode_outer(lines).alias("_pos", "_line")
     ).where(F.col("_pos").isNotNull())
-    return exploded.select(
+    split = exploded.select(*keep, "names", "_pos", csv_fields(F.col("_line")).alias("_fields"))
+    return split.select(
         *keep,
         (F.col("_pos") + 1).cast("long").alias("record_no"),
         F.size("_fields").alias("field_count"),

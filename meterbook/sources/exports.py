@@ -79,7 +79,7 @@ def parsed_landed_files(files: DataFrame, bare: bool = True, archives: bool = Tr
     """Every landed document parsed and validated, one row per document,
     plus one row (``entry`` NULL) for each archive that imports nothing.
 
-    Columns: path, entry, modification_time, kind, names, rows, records,
+    Columns: path, entry, modification_time, kind, names, lines, field_counts, records,
     missing_key_records, accepted, read_error, unsafe_entries, root.
     """
     parts = []
@@ -103,7 +103,8 @@ def parsed_landed_files(files: DataFrame, bare: bool = True, archives: bool = Tr
     return parsed.select(
         *keep,
         "names",
-        "rows",
-        F.when(F.col("kind").isNotNull(), F.size("rows")).cast("long").alias("records"),
+        "lines",
+        "field_counts",
+        F.when(F.col("kind").isNotNull(), F.size("lines")).cast("long").alias("records"),
         F.when(F.col("kind").isNotNull(), missing).alias("missing_key_records"),
     ).withColumn("accepted", F.col("missing_key_records") == 0)
