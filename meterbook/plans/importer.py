@@ -4,11 +4,11 @@ The plan, for any number of landed files (a batch listing or one streaming
 micro-batch):
 
 1. Route every file by name; parse bare cost/amount CSVs and the root CSVs of
-   safe archives into documents, and validate each document whole (every
-   record must carry its key fields). This stage reads each file once, runs
-   per file with no shuffle, and is written to a staging table in the shared
-   work folder, which cuts the lineage: later stages, and any retry after a
-   lost executor, start from it.
+   safe archives, and validate each file whole (every record must carry its
+   key fields). This stage reads each file once, runs per file with no
+   shuffle, and writes the records (with their file's verdict) to a staging
+   table in the shared work folder, which cuts the lineage: later stages,
+   and any retry after a lost executor, start from it.
 2. Per ledger, explode the accepted documents into records, normalise them,
    and merge them last-write-wins over the stored rows of the month and
    account-bucket folders they touch only (the touched list is small and
@@ -103,21 +103,44 @@ def spread_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     return files.repartition(int(wanted), "path")
 
 
+# Per-file columns repeated on every staged record row.
+FILE_COLUMNS = (
+    "path",
+    "entry",
+    "modification_time",
+    "kind",
+    "read_error",
+    "unsafe_entries",
+    "root",
+    "records",
+    "missing_key_records",
+    "accepted",
+)
+
+
 def stage_landed_files(
     spark: SparkSession, files: DataFrame, work: str, bare: bool = True, archives: bool = True
 ) -> DataFrame:
-    """Parse and validate landed files once and keep the result in ``work``."""
-    path = f"{work}/documents"
+    """Parse and validate landed files once and keep the records in ``work``.
+
+    One row per record, carrying its file's verdict; a file without records
+    (or an archive importing nothing) keeps one row with a NULL ``record_no``.
+    Later steps are plain filtered scans of this table.
+    """
+    path = f"{work}/records"
     spread = spread_files(spark, files)
+    parsed = parsed_landed_files(spread, bare=bare, archives=archives)
+    staged = explode_records(parsed, FILE_COLUMNS, keep_empty=True)
     with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": ARROW_RECORDS_PER_BATCH}):
-        parsed_landed_files(spread, bare=bare, archives=archives).write.mode("overwrite").parquet(path)
+        staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def accepted_records(staged: DataFrame, kind: str) -> DataFrame:
-    """Normalised records of the accepted documents of one kind, with arrival."""
-    docs = staged.where(F.col("kind") == kind)
-    records = explode_records(docs, ["path", "entry", "modification_time"], only_accepted=True)
+    """Normalised records of the accepted files of one kind, with arrival."""
+    records = staged.where(
+        (F.col("kind") == kind) & F.col("accepted") & F.col("record_no").isNotNull()
+    )
     return normalize(records, kind, keep=["path", "entry", "modification_time", "record_no"])
 
 
@@ -178,17 +201,16 @@ def merge_into_ledger(
 
 def file_report(files: DataFrame, staged: DataFrame) -> DataFrame:
     """One row per landed file: path, status, counts and a reason."""
+    is_record = F.col("record_no").isNotNull()
     per_file = staged.groupBy("path").agg(
         F.max("read_error").alias("read_error"),
         F.max("unsafe_entries").alias("unsafe_entries"),
         F.max(F.col("root").isNotNull()).alias("has_root"),
-        F.sum(F.when(F.col("accepted") & (F.col("kind") == "cost"), F.col("records"))).alias(
-            "cost_rows"
-        ),
-        F.sum(F.when(F.col("accepted") & (F.col("kind") == "amount"), F.col("records"))).alias(
-            "amount_rows"
+        F.count_if(is_record & F.col("accepted") & (F.col("kind") == "cost")).alias("cost_rows"),
+        F.count_if(is_record & F.col("accepted") & (F.col("kind") == "amount")).alias("amount_rows"),
+        F.count_distinct(F.when(F.col("kind").isNotNull() & ~F.col("accepted"), F.col("entry"))).alias(
+            "rejected_files"
         ),
-        F.count(F.when(F.col("kind").isNotNull() & ~F.col("accepted"), 1)).alias("rejected_files"),
     )
     listing = files.select("path", file_kind(base_name("path")).alias("kind"))
     joined = listing.join(per_file, "path", "left")

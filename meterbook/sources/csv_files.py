@@ -86,22 +86,25 @@ def missing_key_records(kind: Column) -> Column:
     )
 
 
-def explode_records(parsed: DataFrame, keep_columns, only_accepted: bool = False) -> DataFrame:
+def explode_records(
+    parsed: DataFrame, keep_columns, only_accepted: bool = False, keep_empty: bool = False
+) -> DataFrame:
     """Parsed documents to one row per record: ``keep_columns``, record_no,
     field_count and the eleven ledger columns.
 
     With ``only_accepted`` the records of documents whose ``accepted`` flag is
     false are left out. That choice is made inside the generator, not as a
     filter on the documents: Catalyst would push such a filter below the parse
-    and re-run the whole document split inside it.
+    and re-run the whole document split inside it. With ``keep_empty`` a
+    document without records keeps one row whose ``record_no`` is NULL.
     """
     keep = list(keep_columns)
     lines = F.when(F.col("accepted"), F.col("lines")) if only_accepted else F.col("lines")
     # The outer form keeps Catalyst from inferring a non-empty filter that
     # would recompute the parse; the empty row is dropped right after.
-    exploded = parsed.select(
-        *keep, "names", F.posexplode_outer(lines).alias("_pos", "_line")
-    ).where(F.col("_pos").isNotNull())
+    exploded = parsed.select(*keep, "names", F.posexplode_outer(lines).alias("_pos", "_line"))
+    if not keep_empty:
+        exploded = exploded.where(F.col("_pos").isNotNull())
     split = exploded.select(*keep, "names", "_pos", csv_fields(F.col("_line")).alias("_fields"))
     return split.select(
         *keep,
