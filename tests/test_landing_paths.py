@@ -55,3 +55,23 @@ def test_many_partitions_fall_back_to_a_semi_join(spark, monkeypatch):
     a = sorted(tuple(r) for r in read_ledger(spark, listed, "cost").collect())
     b = sorted(tuple(r) for r in read_ledger(spark, joined, "cost").collect())
     assert a == b and len(a) == 2
+
+
+def test_files_since_window(spark):
+    from meterbook.plans.importer import files_since
+
+    since = datetime(2026, 6, 1, 0, 0, 0)
+    rows = [
+        ("/l/cost-a.csv", datetime(2026, 5, 31, 23, 59, 58)),  # exactly 2 s before: taken
+        ("/l/cost-b.csv", datetime(2026, 5, 31, 23, 59, 57)),  # 3 s before: not taken
+        ("/l/cost-c.csv.PART", datetime(2026, 6, 2)),  # partial download: never taken
+        ("/l/e.zip.crdownload", datetime(2026, 6, 2)),
+        ("/l/e.TMP", datetime(2026, 6, 2)),
+        ("/l/e.zip", datetime(2026, 6, 2)),
+    ]
+    files = spark.createDataFrame(
+        [(p, t, 0, bytearray()) for p, t in rows],
+        "path string, modification_time timestamp_ntz, length bigint, content binary",
+    )
+    taken = sorted(r["path"] for r in files_since(files, since).collect())
+    assert taken == ["/l/cost-a.csv", "/l/e.zip"]
