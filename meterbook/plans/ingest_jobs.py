@@ -208,7 +208,7 @@ def reports_during_import(spark: SparkSession, folder: str) -> DataFrame:
     staged = stage_landed_files(spark, _files(spark, folder), work)
     batches = {k: accepted_records(staged, k) for k in ("cost", "amount")}
     touched = {k: touched_partitions(b) for k, b in batches.items()}
-    views = {k: frozen_view(spark, warehouse, k, *touched[k]) for k in batches}
+    views = {k: frozen_view(spark, warehouse, k, touched[k][0]) for k in batches}
 
     failures = []
 

@@ -147,12 +147,10 @@ def with_month_text(df: DataFrame) -> DataFrame:
     ).drop(BUCKET_COLUMN)
 
 
-def frozen_view(
-    spark: SparkSession, warehouse: str, kind: str, keys, touched: DataFrame | None = None
-) -> DataFrame:
+def frozen_view(spark: SparkSession, warehouse: str, kind: str, keys) -> DataFrame:
     """The stored ledger as it is now, safe to read while an import replaces
-    the folders ``keys`` (``month/bucket`` keys; ``None`` with ``touched``, a
-    DataFrame of keys, when there are too many to list).
+    the folders ``keys`` (``month/bucket`` keys, as listed by the import;
+    ``None`` when there were too many to list).
 
     Plain Parquet has no snapshots, so the folders about to be replaced are
     copied first (a reliable checkpoint in the shared folder); all other
@@ -165,10 +163,10 @@ def frozen_view(
     if keys == []:
         return stored
     shared_dir(spark)
-    if keys is not None:
-        changing, unchanged = stored.where(partitions_filter(keys)), stored.where(~partitions_filter(keys))
-    else:
-        on = partition_key() == touched["_part"]
-        changing = stored.join(touched, on, "left_semi")
-        unchanged = stored.join(touched, on, "left_anti")
+    if keys is None:
+        # Too many folders to list: they cannot be pruned away from the
+        # in-place read, and such an import rewrites most of the ledger
+        # anyway, so the whole ledger is frozen.
+        return stored.checkpoint(eager=True)
+    changing, unchanged = stored.where(partitions_filter(keys)), stored.where(~partitions_filter(keys))
     return unchanged.unionByName(changing.checkpoint(eager=True))

@@ -85,3 +85,26 @@ def test_migrate_amount(spark):
     dup = old.unionByName(old.where("utc_date = '2025-01-01'").withColumn("api_key_name", old["api_key_name"]))
     with pytest.raises(MigrationError):
         migrate_amount(dup)
+
+
+@pytest.mark.parametrize("listed", [True, False])
+def test_frozen_view_survives_a_rewrite(spark, monkeypatch, listed):
+    from meterbook.plans import importer
+
+    if not listed:
+        monkeypatch.setattr(importer, "MAX_LISTED_PARTITIONS", 0)
+    rows = [("u1", "2026-04-30", "chat", "Paid", "1", "CNY"), ("u2", "2026-05-01", "chat", "Paid", "2", "CNY")]
+    warehouse = new_work_dir(spark, "frozen")
+    write_ledger(spark.createDataFrame(rows, COST_SCHEMA), warehouse, "cost")
+    batch = spark.createDataFrame(
+        [("u2", "2026-05-01", "chat", "Paid", "9", "CNY", None, "/l/cost-x.csv", "", 1)],
+        COST_SCHEMA.simpleString()[:-1]
+        + ",modification_time:timestamp_ntz,path:string,entry:string,record_no:bigint>",
+    )
+    keys, touched = importer.touched_partitions(batch)
+    from meterbook.sources.store import frozen_view
+
+    view = frozen_view(spark, warehouse, "cost", keys)
+    importer.merge_into_ledger(spark, batch, warehouse, "cost", touched=(keys, touched))
+    assert sorted(r["cost"] for r in view.collect()) == ["1", "2"]  # the state before the rewrite
+    assert sorted(r["cost"] for r in read_ledger(spark, warehouse, "cost").collect()) == ["1", "9"]
