@@ -49,3 +49,14 @@ def test_quoted_records_round_trip(spark, docs, newline, blank_lines):
     for row in parsed:
         got.setdefault(row["doc"], []).append(list(row["f"]))
     assert got == {i: [list(r) for r in d] for i, d in enumerate(docs)}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.text(st.sampled_from(list('ab ,"\t')), max_size=12), min_size=1, max_size=30))
+def test_field_count_agrees_with_the_split(spark, lines):
+    """Including malformed lines with stray quotes (made up for the test)."""
+    from meterbook.functions.csvtext import csv_field_count
+
+    df = spark.createDataFrame([(line,) for line in lines], "r string")
+    rows = df.select(csv_field_count("r").alias("n"), F.size(csv_fields("r")).alias("m")).collect()
+    assert all(r["n"] == r["m"] for r in rows)
