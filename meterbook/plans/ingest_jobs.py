@@ -59,8 +59,15 @@ def select_export_root(spark: SparkSession, folder: str) -> DataFrame:
     return archives.select_export_root(_files(spark, folder))
 
 
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files parsed per document, spread over tasks like an import."""
+    from meterbook.plans.importer import spread_files
+
+    return parsed_landed_files(spread_files(spark, _files(spark, folder)))
+
+
 def _records(spark: SparkSession, folder: str, kind: str, accepted_only: bool) -> DataFrame:
-    docs = parsed_landed_files(_files(spark, folder)).where(F.col("kind") == kind)
+    docs = _parsed(spark, folder).where(F.col("kind") == kind)
     return explode_records(
         docs, ["path", "entry", "modification_time"], only_accepted=accepted_only
     )
@@ -81,7 +88,7 @@ def normalize_amount_records(spark: SparkSession, folder: str) -> DataFrame:
 def validate_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per routed cost or amount file: records, records lacking a key field,
     and whether the file is accepted whole."""
-    docs = parsed_landed_files(_files(spark, folder)).where(F.col("kind").isNotNull())
+    docs = _parsed(spark, folder).where(F.col("kind").isNotNull())
     return docs.select(
         "path", "entry", "kind", "records", "missing_key_records", "accepted"
     )
