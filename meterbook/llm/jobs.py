@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, language_id, quality, shards
+from meterbook.llm import decontaminate, language_id, packing, quality, shards, token_files
+from meterbook.llm.tokens import tokenizer_json
 from meterbook.sources.tables import new_work_dir, read_table
 
 SHARDS = 24
@@ -56,3 +57,17 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(docs.where(~_checksum_of_id(4, 2)))
     return language_id.identify(docs, model).select(
         "doc_id", _checksum_of_id(4, 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode the documents into token files; give each one's place and checksum as read back."""
+    path = new_work_dir(spark, "tokens")
+    docs = read_table(spark, folder, "documents")
+    token_files.write_tokens(docs, path, tokenizer_json(), end_id=0)
+    return token_files.checksums(spark, path).withColumnRenamed("key", "doc_id")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the encoded documents into as few sequences of 1024 tokens as possible."""
+    pieces = packing.cut(read_table(spark, folder, "documents"), tokenizer_json(), end_id=2)
+    return packing.pack(pieces, new_work_dir(spark, "packing")).withColumnRenamed("key", "doc_id")
