@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, language_id, packing, quality, shards, token_files
+from meterbook.llm import decontaminate, language_id, packing, quality, shards, token_files, warc
 from meterbook.llm.tokens import tokenizer_json
 from meterbook.sources.tables import new_work_dir, read_table
 
@@ -71,3 +71,12 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the encoded documents into as few sequences of 1024 tokens as possible."""
     pieces = packing.cut(read_table(spark, folder, "documents"), tokenizer_json(), end_id=2)
     return packing.pack(pieces, new_work_dir(spark, "packing")).withColumnRenamed("key", "doc_id")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages to web archives; give each one's record as read back."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    return warc.read_captures(spark, path).select(
+        F.col("page").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"))

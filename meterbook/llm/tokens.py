@@ -8,7 +8,9 @@ encoded whole.
 
 from __future__ import annotations
 
+import gc
 import os
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,6 +18,8 @@ from tokenizers import Tokenizer
 #: Words remembered per task; at about 200 bytes each.
 REMEMBERED = 1 << 20
 _LINE, _FIRST = "\x00", "\x01"
+#: Marks that a tokenizer splits off when they follow letters, as one run.
+_MARKS = ".,;:!?#*$%&|<>()[]{}/+=-_\""
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -42,6 +46,7 @@ class _Words(dict):
         super().__init__()
         self._tokenizer, self._model, self._dtype = tokenizer, tokenizer.model, dtype
         self._letters = _byte_letters()
+        self._line_feed = self.pack(tokenizer.encode("\n", add_special_tokens=False).ids)
 
     def __missing__(self, piece: str) -> bytes:
         lead = {_FIRST: "", _LINE: "\n"}.get(piece[:1])
@@ -49,9 +54,12 @@ class _Words(dict):
         lead = " " if lead is None else lead
         if not word and lead or word[-1:].isspace():
             raise _Uncuttable
-        if len(word) > 1 and word[-1] in ".,;:!?" and word[:-1].isalpha():
-            found = self[piece[:-1]] + self[_FIRST + word[-1]]
-        elif word.isalpha() and lead != "\n":
+        letters = word.rstrip(_MARKS)
+        if lead == "\n" and not word[0].isspace():
+            found = self._line_feed + self[_FIRST + word]
+        elif letters != word and letters.isalpha():
+            found = self[piece[: len(letters) - len(word)]] + self[_FIRST + word[len(letters) :]]
+        elif word.isalpha():
             letters = (lead + word).encode().decode("latin-1").translate(self._letters)
             found = self.pack([t.id for t in self._model.tokenize(letters)])
         else:
@@ -60,7 +68,7 @@ class _Words(dict):
         return found
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=self._dtype).tobytes()
+        return struct.pack(f"<{len(ids)}{self._dtype.char}", *ids)
 
 
 class Encoder:
@@ -71,6 +79,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words = _Words(self._tokenizer, self.dtype)
+        gc.disable()  # encoding makes no reference cycles, and each search for them goes through all words
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of a text, without special tokens; none for null."""
