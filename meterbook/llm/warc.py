@@ -107,7 +107,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
                 page, address, text, first = (x.as_py() for x in row)
                 content = text.encode()
                 data = _gzip(_record(page or "", address, content, hashlib.sha256(content).hexdigest(), first, date))
-                out = out or system.open_output_stream(f"{folder}/{file}")
+                out = out or system.open_output_stream(f"{folder}/{file}", compression=None)
                 out.write(data)
                 entries.append((surt(address), page, address, file, position, len(data)))
                 position += len(data)
