@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, language_id, packing, quality, shards, token_files, warc
+from meterbook.llm import decontaminate, jaccard, language_id, packing, quality, shards, token_files, warc
 from meterbook.llm.tokens import tokenizer_json
 from meterbook.sources.tables import new_work_dir, read_table
 
@@ -80,3 +80,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_captures(spark, path).select(
         F.col("page").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75 percent the same."""
+    return jaccard.group_similar(read_table(spark, folder, "documents"), new_work_dir(spark, "jaccard"))
