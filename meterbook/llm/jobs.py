@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, jaccard, language_id, packing, quality, shards, token_files, warc
+from meterbook.llm import decontaminate, jaccard, language_id, language_model, packing, quality, shards, token_files, warc
 from meterbook.llm.tokens import tokenizer_json
 from meterbook.sources.tables import new_work_dir, read_table
 
@@ -85,3 +85,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 75 percent the same."""
     return jaccard.group_similar(read_table(spark, folder, "documents"), new_work_dir(spark, "jaccard"))
+
+
+def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the documents is held out of training."""
+    held_out = _checksum_of_id(7, 2)
+    scored = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
