@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, jaccard, language_id, language_model, packing, quality, shards, token_files, warc
+from meterbook.llm import decontaminate, jaccard, language_id, language_model, packing, quality, repeats, shards, token_files, warc
 from meterbook.llm.tokens import tokenizer_json
 from meterbook.sources.tables import new_work_dir, read_table
 
@@ -93,3 +93,8 @@ def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its bytes stand in 400-byte strings that occur elsewhere, and what stays."""
+    return repeats.measure_repeats(read_table(spark, folder, "documents"))
