@@ -4,9 +4,10 @@ Export files are small-ish UTF-8 CSV documents held in a column. Splitting them
 into records and fields with built-in regular-expression functions keeps the
 whole parse inside the JVM (no Python worker, codegen-friendly):
 
-* a record is a maximal run of quoted sections (which may hold commas, doubled
-  quotes and line breaks) and unquoted characters other than CR and LF, so
-  CRLF, LF and lone CR all end a record and quoted line breaks do not;
+* a record is a list of fields parted by commas. A quoted section (which may
+  hold commas, doubled quotes and line breaks) opens only at the start of a
+  field and must end with it, so a stray quote, as in ``5" model``, is plain
+  text and never joins or splits records. CRLF, LF and lone CR end a record;
 * blank records (empty or only spaces and tabs) are skipped;
 * a field is everything up to the next comma outside quotes; a quoted field
   loses its quotes and turns doubled quotes into one, keeping inner spaces;
@@ -19,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One record: quoted sections and plain characters, possessive so long inputs
-# never backtrack.
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)++'
+# One field of a record inside a document: quoted up to a comma or line end, or
+# else plain. Possessive, so long inputs never backtrack.
+_RECORD_FIELD = r'(?:[ \t]*+"(?:[^"]++|"")*+"[ \t]*+(?=[,\r\n]|\z)|[^,\r\n]*+)'
+RECORD_PATTERN = rf"(?=[^\r\n]){_RECORD_FIELD}(?:,{_RECORD_FIELD})*+"
 
 # One field, including the comma in front of it (records are given a leading
 # comma so every field has one). A quoted field must run to the next comma or

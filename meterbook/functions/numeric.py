@@ -7,9 +7,9 @@ point and fraction (or a point and digits), and an optional exponent. Anything
 after it is ignored and text with no such prefix (including NULL, blank text,
 ``'NaN'`` and full-width digits) counts as 0.
 
-Values become ``DECIMAL(38, 12)`` so sums are exact and do not depend on how
-rows are partitioned; reports cast the final sum to double. A value too large
-for that type raises instead of silently turning into NULL.
+Sums add ``DECIMAL(38, 12)`` values, so they are exact and do not depend on how
+rows are partitioned. Values that this type does not hold exactly, such as
+``1e30`` or ``1e-13``, are added up as doubles beside it, so none is lost.
 """
 
 from __future__ import annotations
@@ -25,23 +25,30 @@ NUMBER_PREFIX = r"^[ \t\n\x0B\f\r]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]
 # Exact type used for every sum of ledger numbers.
 SUM_TYPE = T.DecimalType(38, 12)
 SUM_TYPE_SQL = "DECIMAL(38, 12)"
+# Larger values are added as doubles: a sum of many could leave the exact type.
+LARGEST_EXACT = 1e15
 
 
 def _as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _digits(c) -> Column:
+    """The number at the start of a ledger text, ``'0'`` where there is none."""
+    digits = F.regexp_extract(F.coalesce(_as_column(c), F.lit("")), NUMBER_PREFIX, 1)
+    return F.when(digits == "", "0").otherwise(digits)
+
+
 def lenient_number(c) -> Column:
-    """The decimal a ledger text stands for; NULL, blank or non-numeric is 0."""
-    text = F.coalesce(_as_column(c), F.lit(""))
-    digits = F.regexp_extract(text, NUMBER_PREFIX, 1)
-    value = F.coalesce(
-        digits.try_cast(SUM_TYPE),
-        F.raise_error(F.concat(F.lit("number out of range for the ledger sums: "), digits)).cast(
-            SUM_TYPE
-        ),
-    )
-    return F.when(digits == "", F.lit(0).cast(SUM_TYPE)).otherwise(value)
+    """The double a ledger text stands for; NULL, blank or non-numeric is 0."""
+    return _digits(c).cast("double")
+
+
+def _total(exact: Column, value: Column) -> Column:
+    """Sum of ``value``: where ``exact`` is the same number, by that decimal."""
+    held = exact.isNotNull() & (exact.cast("double") == value) & (F.abs(value) < LARGEST_EXACT)
+    rest = F.coalesce(F.sum(F.when(~held, value)), F.lit(0.0))
+    return F.coalesce(F.sum(F.when(held, exact)).cast("double"), F.lit(0.0)) + rest
 
 
 def exact_total(c) -> Column:
@@ -49,7 +56,16 @@ def exact_total(c) -> Column:
 
     An empty or all-blank group sums to 0, never NULL.
     """
-    return F.coalesce(F.sum(lenient_number(c)), F.lit(0).cast(SUM_TYPE)).cast("double")
+    return _total(_digits(c).try_cast(SUM_TYPE), lenient_number(c))
+
+
+def exact_product_total(a, b) -> Column:
+    """Exact sum of the products of two ledger numbers, returned as double."""
+    exact = _digits(a).try_cast(T.DecimalType(19, 12)) * _digits(b).try_cast(T.DecimalType(18, 6))
+    inexact = (_digits(a).try_cast(T.DecimalType(19, 12)).cast("double") != lenient_number(a)) | (
+        _digits(b).try_cast(T.DecimalType(18, 6)).cast("double") != lenient_number(b))
+    value = F.when(inexact | exact.isNull(), lenient_number(a) * lenient_number(b)).otherwise(exact.cast("double"))
+    return _total(F.when(~inexact, exact), value)
 
 
 def lenient_number_sql(column: str) -> str:

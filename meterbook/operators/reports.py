@@ -91,7 +91,7 @@ def cost_summary(cost: DataFrame, group_by: str = "day", by=(), **filters) -> Da
 
 def cost_numeric_values(cost: DataFrame) -> DataFrame:
     """Each cost row with the number its cost text stands for, as double."""
-    return cost.select(*COST_KEY, "cost", lenient_number("cost").cast("double").alias("cost_value"))
+    return cost.select(*COST_KEY, "cost", lenient_number("cost").alias("cost_value"))
 
 
 # --- amount ----------------------------------------------------------------
@@ -137,7 +137,7 @@ def cache_tokens(amount: DataFrame, group_by: str = "none", by=(), **filters) ->
 def amount_numeric_values(amount: DataFrame) -> DataFrame:
     """Each amount row with the quantity its amount text stands for, as double."""
     return amount.select(
-        *AMOUNT_KEY, "amount", lenient_number("amount").cast("double").alias("amount_value")
+        *AMOUNT_KEY, "amount", lenient_number("amount").alias("amount_value")
     )
 
 
@@ -170,13 +170,13 @@ def dashboard(cost: DataFrame, amount: DataFrame) -> DataFrame:
     ledgers give NULL dates, empty lists and zero counts.
     """
     cost_part = cost.groupBy(F.col("currency").alias("grp")).agg(
-        F.sum(lenient_number("cost")).alias("total"),
+        exact_total("cost").alias("total"),
         F.count(F.lit(1)).alias("n"),
         F.min("utc_date").alias("lo"),
         F.max("utc_date").alias("hi"),
     ).withColumn("ledger", F.lit("cost"))
     amount_part = amount.groupBy(F.col("type").alias("grp")).agg(
-        F.sum(lenient_number("amount")).alias("total"),
+        exact_total("amount").alias("total"),
         F.count(F.lit(1)).alias("n"),
         F.min("utc_date").alias("lo"),
         F.max("utc_date").alias("hi"),

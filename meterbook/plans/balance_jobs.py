@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterbook.operators import billing
 from meterbook.sources import balance
 from meterbook.sources.tables import read_table
 
@@ -18,6 +19,19 @@ def balance_latest_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return balance.latest_balance_per_user(read_table(spark, folder, "balance_responses"))
 
 
+def balance_runway(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days every account's balance lasts at its recent rate of spending."""
+    balances = balance.latest_listed_balance(read_table(spark, folder, "balance_responses"))
+    return billing.balance_runway(balances, read_table(spark, folder, "cost_ledger"))
+
+
+def billing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What every account was billed beside what its usage was worth, per month and model."""
+    return billing.billing_reconciliation(
+        read_table(spark, folder, "cost_ledger"), read_table(spark, folder, "amount_ledger")
+    )
+
+
 _FLAT_SQL = """
   coalesce(json_type(j) = 'OBJECT', false) AS valid,
   CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.is_available') = 'BOOLEAN'

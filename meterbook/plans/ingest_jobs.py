@@ -139,8 +139,11 @@ def _ledger(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
 
 
 def import_exports_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Import every landed file into both ledgers; one report row per file."""
-    _, report = _import(spark, folder, _files(spark, folder), ("cost", "amount"))
+    """Import every landed file into both stored ledgers; one report row per file.
+
+    Only the parts of the ledgers that received rows are written again.
+    """
+    report = import_exports(spark, _files(spark, folder), seeded_warehouse(spark, folder))
     return report.select(*REPORT_COLUMNS)
 
 

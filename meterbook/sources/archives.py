@@ -44,13 +44,14 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
-def read_archives(files: DataFrame) -> DataFrame:
+def read_archives(files: DataFrame, with_text: bool = True) -> DataFrame:
     """Landed ``.zip`` files as one row each: archive, modification_time,
-    read_error and the array of entries."""
+    read_error and the array of entries. Without ``with_text`` only the
+    archives' directories are read and no entry is decoded."""
     zips = files.where(base_name("path").rlike(ZIP_FILE)).select(
         "path", "modification_time", "content"
     )
-    return zips.mapInArrow(zipread.archive_batches, ARCHIVE_SCHEMA)
+    return zips.mapInArrow(zipread.archive_batches if with_text else zipread.archive_listings, ARCHIVE_SCHEMA)
 
 
 # --- per-entry facts -----------------------------------------------------
@@ -160,14 +161,14 @@ def with_archive_verdict(archives: DataFrame) -> DataFrame:
 
 def audit_archives(files: DataFrame) -> DataFrame:
     """Per landed archive: file_entries, unsafe_entries and safe."""
-    return with_archive_verdict(read_archives(files)).select(
+    return with_archive_verdict(read_archives(files, with_text=False)).select(
         "archive", "file_entries", "unsafe_entries", "safe"
     )
 
 
 def select_export_root(files: DataFrame) -> DataFrame:
     """Per safe landed archive: the chosen root and its cost and amount file counts."""
-    verdict = with_archive_verdict(read_archives(files)).where("safe")
+    verdict = with_archive_verdict(read_archives(files, with_text=False)).where("safe")
     in_root = F.filter(F.col("facts"), lambda e: e["folder"] == F.col("root"))
     return verdict.select(
         "archive",

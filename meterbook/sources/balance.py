@@ -9,7 +9,9 @@ when the list is absent or empty or the body is not valid JSON. A JSON number
 is given as its text (``0`` gives ``'0'``). ``valid`` says whether the body
 parses as a JSON object.
 
-Parsing is Spark's ``from_json`` (one parse per row, in the JVM).
+Parsing is Spark's ``from_json`` (one parse per row, in the JVM). It would
+rewrite a bare number such as ``10.50``, so those of the balance fields are put
+in quotes first.
 """
 
 from __future__ import annotations
@@ -43,6 +45,20 @@ BALANCE_SCHEMA = T.StructType(
 FLAT_COLUMNS = ("valid", "is_available", "currency", "total_balance", "topped_up_balance")
 
 
+# A bare number as the value of a field that is returned as text.
+_BARE_NUMBER = r'("(?:currency|total_balance|topped_up_balance)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
+def _document(body: Column) -> Column:
+    return F.from_json(F.regexp_replace(body, _BARE_NUMBER, '$1"$2"'), BALANCE_SCHEMA)
+
+
+def is_json_object(body: Column) -> Column:
+    """Whether a text is one JSON object and nothing else."""
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    return F.json_object_keys(body).isNotNull() & alone
+
+
 def _or_default(c: Column, default: str) -> Column:
     return F.coalesce(F.when(c != "", c), F.lit(default))
 
@@ -50,8 +66,8 @@ def _or_default(c: Column, default: str) -> Column:
 def flatten_balance(body) -> list[Column]:
     """Columns valid, is_available, currency, total_balance, topped_up_balance."""
     body = F.col(body) if isinstance(body, str) else body
-    valid = F.json_object_keys(body).isNotNull()
-    doc = F.from_json(body, BALANCE_SCHEMA)
+    valid = is_json_object(body)
+    doc = _document(body)
     first = F.get(doc["balance_infos"], 0)
     return [
         valid.alias("valid"),
@@ -84,3 +100,10 @@ def latest_balance_per_user(responses: DataFrame) -> DataFrame:
         F.col("r.fetched_at").alias("fetched_at"),
         *flatten_balance(F.col("r.body")),
     )
+
+
+def latest_listed_balance(responses: DataFrame) -> DataFrame:
+    """Each account's most recently saved response that lists a balance, flattened."""
+    body = F.col("body")
+    listed = responses.where(is_json_object(body) & (F.size(_document(body)["balance_infos"]) > 0))
+    return latest_balance_per_user(listed)

@@ -61,9 +61,14 @@ def is_partial_download(path) -> Column:
     return base_name(path).rlike(PARTIAL_DOWNLOAD)
 
 
+def utc_time(column) -> Column:
+    """A point in time as its UTC clock time, whatever the session's time zone."""
+    return F.to_utc_timestamp(column, F.current_timezone()).cast("timestamp_ntz")
+
+
 def read_landing(spark, path: str) -> DataFrame:
     """Every file under a landing folder (recursively) as a landing listing."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return from_binary_listing(files).withColumn(
-        "modification_time", F.col("modification_time").cast("timestamp_ntz")
+        "modification_time", utc_time("modification_time")
     )

@@ -16,14 +16,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for job state (``spark.checkpoint.dir``).
 
-    Read from the session. Only when none is configured (a local session, as
-    in tests) a fresh local folder is created and registered.
+    Read from the session. Only a local session may have none configured, as
+    in tests: it gets a fresh local folder. On a cluster that is an error, as
+    each machine would write to its own disk.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
             base = tempfile.mkdtemp(prefix="meterbook-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base

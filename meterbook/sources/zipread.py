@@ -16,6 +16,8 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
+from functools import partial
 from datetime import datetime
 
 import pyarrow as pa
@@ -52,8 +54,8 @@ def _entry_time(info: zipfile.ZipInfo):
         return None
 
 
-def _read_one(blob: bytes | None, max_entry_bytes: int):
-    """(read_error, entries) of one archive."""
+def _read_one(blob: bytes | None, max_entry_bytes: int, with_text: bool):
+    """(read_error, entries) of one archive; only its directory is read without ``with_text``."""
     if blob is None:
         return "no content", []
     try:
@@ -62,7 +64,7 @@ def _read_one(blob: bytes | None, max_entry_bytes: int):
             for info in zf.infolist():
                 is_dir = info.filename.endswith("/")
                 text = None
-                if not is_dir and info.filename.lower().endswith(".csv"):
+                if with_text and not is_dir and info.filename.lower().endswith(".csv"):
                     if info.file_size > max_entry_bytes:
                         return f"entry too large: {info.filename}", []
                     text = zf.read(info).decode("utf-8", errors="replace")
@@ -76,11 +78,12 @@ def _read_one(blob: bytes | None, max_entry_bytes: int):
                     }
                 )
             return None, entries
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, RuntimeError, ValueError) as exc:
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, RuntimeError, ValueError,
+            zlib.error) as exc:
         return f"unreadable archive: {exc}", []
 
 
-def archive_batches(batches, max_entry_bytes: int = MAX_ENTRY_BYTES):
+def archive_batches(batches, max_entry_bytes: int = MAX_ENTRY_BYTES, with_text: bool = True):
     for batch in batches:
         paths = batch.column("path")
         mtimes = batch.column("modification_time")
@@ -88,7 +91,7 @@ def archive_batches(batches, max_entry_bytes: int = MAX_ENTRY_BYTES):
         rows = {"archive": [], "modification_time": [], "read_error": [], "entries": []}
         pending = 0
         for i in range(batch.num_rows):
-            error, entries = _read_one(contents[i].as_py(), max_entry_bytes)
+            error, entries = _read_one(contents[i].as_py(), max_entry_bytes, with_text)
             rows["archive"].append(paths[i].as_py())
             rows["modification_time"].append(mtimes[i].as_py())
             rows["read_error"].append(error)
@@ -102,4 +105,7 @@ def archive_batches(batches, max_entry_bytes: int = MAX_ENTRY_BYTES):
             yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
 
 
+# Names, times and sizes of the entries, without decoding any.
+archive_listings = partial(archive_batches, with_text=False)
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,11 +23,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterbook.plans.importer import REPORT_COLUMNS, import_exports
-from meterbook.sources.landing import is_partial_download
+from meterbook.sources.landing import is_partial_download, utc_time
 from meterbook.sources.store import ensure_ledgers
 
-# Files of any age are taken: corrections have no age limit.
-MAX_FILE_AGE = "36500d"
+# Files of any age are taken: corrections have no age limit. Age counts back from
+# the newest file, so this is longer than any two timestamps can lie apart.
+MAX_FILE_AGE = "4000000d"
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType(
@@ -55,7 +56,7 @@ def landed_files_stream(
     files = reader.load(landing_dir)
     return files.select(
         "path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        utc_time("modificationTime").alias("modification_time"),
         "length",
         "content",
     ).where(~is_partial_download("path"))

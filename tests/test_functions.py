@@ -46,10 +46,11 @@ def test_exact_total_of_blank_group_is_zero(spark):
     assert got == {"a": 0.0, "b": 0.3}  # exact decimals: 0.1 + 0.2 is 0.3
 
 
-def test_number_too_large_raises(spark):
-    df = spark.createDataFrame([("1e40",)], "t string")
-    with pytest.raises(Exception, match="out of range"):
-        df.select(lenient_number("t")).collect()
+def test_tiny_and_huge_numbers_count(spark):
+    df = spark.createDataFrame([("1e-13",), ("1e30",), ("0.10",)], "t string")
+    assert [r[0] for r in df.select(lenient_number("t")).collect()] == [1e-13, 1e30, 0.1]
+    assert df.where("t <> '1e30'").agg(exact_total("t")).first()[0] == 0.1 + 1e-13
+    assert df.agg(exact_total("t")).first()[0] == 1e30
 
 
 @pytest.mark.parametrize(
@@ -114,3 +115,14 @@ def test_csv_records_and_fields(spark):
 def test_stray_quote_is_kept_as_text(spark):
     df = spark.createDataFrame([('u1,ab"c,x',)], "r string")
     assert df.select(csv_fields("r")).first()[0] == ["u1", 'ab"c', "x"]
+
+
+@pytest.mark.parametrize(
+    "text",
+    ['u1,5" model,1\nu2,plain,2\nu3,7" model,3\n', 'u1,5" or 6" model,1\nu2,b,2\nu3,c,3',
+     'u1,"never closed,1\nu2,b,2\r\nu3,c,3\n', 'u1,a"b,1\nu2,b,2\nu3,c,3\n'],
+)
+def test_stray_quotes_keep_every_record(spark, text):
+    """Made-up records with quotes that open or close nothing."""
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(csv_records("t")).first()[0] == text.replace("\r", "").strip("\n").split("\n")
