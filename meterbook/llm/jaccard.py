@@ -238,7 +238,9 @@ def group_similar(docs: DataFrame, path: str, percent: int = PERCENT, key: str =
         _select_candidates, f"key {kind}, n_shingles bigint, candidate boolean").write.parquet(f"{path}/documents")
     measured = spark.read.parquet(f"{path}/documents")
 
-    chosen = chosen.join(measured.where("candidate").select("key"), "key", "left_semi")
+    # Written by itself, the table of candidates is joined by its true size.
+    measured.where("candidate").select("key").distinct().write.parquet(f"{path}/candidates")
+    chosen = chosen.join(spark.read.parquet(f"{path}/candidates"), "key", "left_semi")
     _sets_of(chosen, kind).write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
     members.groupBy("set").agg(F.min("key").alias("first"), F.first("hashes").alias("hashes")).write.parquet(
@@ -265,5 +267,6 @@ def keep_one_of_each(docs: DataFrame, path: str, percent: int = PERCENT, key: st
                      text: str = "text") -> DataFrame:
     """The documents that have the smallest key of their group, unchanged; null keys stay."""
     grouped = group_similar(docs, path, percent, key, text)
-    dropped = grouped.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("key"))
+    grouped.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("key")).write.parquet(f"{path}/dropped")
+    dropped = docs.sparkSession.read.parquet(f"{path}/dropped")
     return docs.join(dropped, docs[key] == dropped["key"], "left_anti")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.tokens import Encoder
+from meterbook.llm.tokens import shared_encoder
 
 #: Pieces that are packed together; more pieces make more regions.
 REGION_PIECES = 16384
@@ -35,7 +35,7 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, key:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = shared_encoder(definition.value)
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         for batch in batches:
             rows = []

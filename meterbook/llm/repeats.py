@@ -234,13 +234,14 @@ def _finish(table: pa.Table, spans: pa.Table) -> pa.Table:
         kept.append(texts.data[start:end][~gone].tobytes())
         counts.append((end - start, int(gone.sum()), int(begins[start:end].sum())))
     n_bytes, n_removed, n_spans = (pa.array(c, pa.int64()) for c in zip(*counts))
+    missing = np.array(table["text"].is_null().to_pylist(), dtype=bool)
     return pa.table({"row": table["row"], "n_bytes": n_bytes, "n_removed": n_removed, "n_spans": n_spans,
-                     "kept": pa.array(kept, pa.binary())})
+                     "kept": pa.array(kept, pa.binary(), mask=missing)})
 
 
 def _digest(table: pa.Table, spans: pa.Table) -> pa.Table:
     done = _finish(table, spans)
-    sums = [hashlib.sha256(x).hexdigest() for x in _bytes_of(done, "kept")]
+    sums = [hashlib.sha256(x or b"").hexdigest() for x in _bytes_of(done, "kept")]
     return done.set_column(done.schema.get_field_index("kept"), "kept", pa.array(sums))
 
 
@@ -276,9 +277,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A character that a passage cuts in two goes with it. Null texts stay null.
     """
-    found = _removed(docs, _finish, "binary", key, text, docs.columns)
-    kept = F.when(F.col("n_removed") > 0, F.try_validate_utf8(F.col("kept").cast("string"))).otherwise(
-        F.col(f"row.`{text}`"))
-    repaired = F.coalesce(kept, F.when(F.col(f"row.`{text}`").isNotNull(), F.replace(
-        F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))))
-    return found.select(*[repaired.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
+    found = _removed(docs, _finish, "binary", key, text, [c for c in docs.columns if c != text])
+    kept = F.col("kept").cast("string")
+    whole = F.when(F.is_valid_utf8(kept), kept).otherwise(
+        F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
+    return found.select(*[whole.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])

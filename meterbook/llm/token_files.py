@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.storage import locate, task_file
 from meterbook.llm.text_arrays import mix
-from meterbook.llm.tokens import Encoder
+from meterbook.llm.tokens import shared_encoder
 
 MAGIC = b"TOKENSH1"
 #: Text of one shard file.
@@ -157,7 +157,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     definition = spark.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, lengths = Encoder(definition.value), [], []
+        encoder, keys, lengths = shared_encoder(definition.value), [], []
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         system, folder = locate(path)
         name = task_file("tokens")

@@ -11,6 +11,8 @@ from __future__ import annotations
 import gc
 import os
 import struct
+import sys
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -46,6 +48,7 @@ class _Words(dict):
         super().__init__()
         self._tokenizer, self._model, self._dtype = tokenizer, tokenizer.model, dtype
         self._letters = _byte_letters()
+        self._space = chr(self._letters[0x20])
         self._line_feed = self.pack(tokenizer.encode("\n", add_special_tokens=False).ids)
 
     def __missing__(self, piece: str) -> bytes:
@@ -60,7 +63,10 @@ class _Words(dict):
         elif letters != word and letters.isalpha():
             found = self[piece[: len(letters) - len(word)]] + self[_FIRST + word[len(letters) :]]
         elif word.isalpha():
-            letters = (lead + word).encode().decode("latin-1").translate(self._letters)
+            if word.isascii():
+                letters = self._space + word if lead else word
+            else:
+                letters = (lead + word).encode().decode("latin-1").translate(self._letters)
             found = self.pack([t.id for t in self._model.tokenize(letters)])
         else:
             found = self.pack(self._tokenizer.encode(lead + word, add_special_tokens=False).ids)
@@ -71,6 +77,14 @@ class _Words(dict):
         return struct.pack(f"<{len(ids)}{self._dtype.char}", *ids)
 
 
+def shared_encoder(definition: str) -> Encoder:
+    """The encoder of this process: Spark reuses its workers, so words stay known from task to task."""
+    state = sys.modules.setdefault("_meterbook_encoders", ModuleType("_meterbook_encoders"))
+    if getattr(state, "definition", None) != definition:
+        state.definition, state.encoder = definition, Encoder(definition)
+    return state.encoder
+
+
 class Encoder:
     """Texts to ids, packed as little-endian integers of 2 bytes, or 4 for large vocabularies."""
 
