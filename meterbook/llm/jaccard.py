@@ -26,7 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.components import components
+from meterbook.llm.storage import remove_work_dir
 from meterbook.llm.text_arrays import NOT_SPACE, Texts, blocks, mix, windows
+from meterbook.sources.tables import new_work_dir
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in hundredths.
@@ -263,10 +265,15 @@ def group_similar(docs: DataFrame, path: str, percent: int = PERCENT, key: str =
         F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, path: str, percent: int = PERCENT, key: str = "doc_id",
-                     text: str = "text") -> DataFrame:
-    """The documents that have the smallest key of their group, unchanged; null keys stay."""
+def keep_one_of_each(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that have the smallest key of their group, unchanged; null keys stay.
+
+    The working tables of the join go once the keys to drop are written.
+    """
+    spark = docs.sparkSession
+    path, kept = new_work_dir(spark, "near-duplicates"), new_work_dir(spark, "dropped")
     grouped = group_similar(docs, path, percent, key, text)
-    grouped.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("key")).write.parquet(f"{path}/dropped")
-    dropped = docs.sparkSession.read.parquet(f"{path}/dropped")
+    grouped.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("key")).write.parquet(kept)
+    remove_work_dir(spark, path)
+    dropped = spark.read.parquet(kept)
     return docs.join(dropped, docs[key] == dropped["key"], "left_anti")

@@ -6,6 +6,7 @@ import re
 
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -19,3 +20,9 @@ def task_file(kind: str) -> str:
     """A name that no other task, and no other attempt of this one, uses."""
     task = TaskContext.get()
     return f"{kind}-{task.partitionId():06d}-{task.taskAttemptId()}"
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller got from ``new_work_dir`` and needs no more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
