@@ -34,7 +34,7 @@ from meterbook.llm.text_arrays import Texts, mix
 LENGTH, GRAM, STEP = 400, 200, 25
 CHUNK_BYTES, RANGE_BYTES = 8 << 20, 12 << 20
 #: Bytes whose windows are searched for at once; a longer text is searched in such pieces, too.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _POSITION_BITS = np.uint64(28)
 _PAD = 256
 
