@@ -35,7 +35,16 @@ _RNG = np.random.default_rng(20240229)
 _BYTE_KEYS = _RNG.integers(1, 2**63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
-_POWERS: dict[str, np.ndarray] = {}
+
+
+class _Kept(dict):
+    """What a process has computed for its next block; it never travels with a task's code."""
+
+    def __reduce__(self):
+        return dict, ()
+
+
+_POWERS = _Kept()
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,12 +8,15 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from meterbook.llm import decontaminate, jaccard, language_model, repeats
 from meterbook.llm.components import components
 from meterbook.llm.suffixes import common_prefixes, suffix_array
+from meterbook.llm.text_arrays import Texts
 from tests.llm.corpus import LOWER, make_docs, make_texts, words
 
 TEXTS = make_texts()
@@ -77,7 +80,7 @@ def test_similar_documents(docs, tmp_path):
                 group = [new if g == old else g for g in group]
     got = sorted(tuple(r) for r in jaccard.group_similar(docs, str(tmp_path / "a")).collect())
     assert got == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
-    kept = jaccard.keep_one_of_each(docs, str(tmp_path / "b"))
+    kept = jaccard.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
 
@@ -150,3 +153,11 @@ def test_tables_without_rows(spark, docs, tmp_path):
     assert language_model.score_texts(none, F.lit(True)).count() == 0
     assert decontaminate.find_matches(docs, spark.createDataFrame([], "item_id bigint, text string")).where(
         "n_hit > 0").count() == 0
+
+
+def test_code_of_tasks_stays_small_after_use_in_this_process():
+    texts = Texts.of(pa.array(["a few words"]))
+    texts.running_hash()
+    sent = cloudpickle.dumps(Texts)
+    assert len(sent) < 100_000
+    assert (cloudpickle.loads(sent)(texts.data, texts.offsets).running_hash() == texts.running_hash()).all()
