@@ -16,11 +16,11 @@ micro-batch):
 3. Replace exactly those month-bucket folders in the ledger (dynamic
    partition overwrite); an export holds one account, so an import touches
    one bucket of each of its months.
-   Spark stages the new month files until the job commits, so the job reads
-   the old months while it runs and retried tasks see them unchanged. Other
-   months are not rewritten. Merges are idempotent, so re-running an import
-   (also after a failure during the final commit) converges to the same
-   ledger.
+   The merged rows are complete in a pending table before any folder is
+   replaced, so the job reads the old months while it runs, and an import
+   that follows a failure first finishes the replacement. Other months are
+   not rewritten. Merges are idempotent, so re-running an import converges
+   to the same ledger.
 4. Report one row per landed file: its status and record counts.
 
 Statuses: ``skipped`` (not .csv or .zip, including partial downloads),

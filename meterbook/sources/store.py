@@ -52,31 +52,73 @@ def ledger_schema(kind: str, with_arrival: bool = False) -> T.StructType:
     return schema.add(MONTH_COLUMN, T.StringType()).add(BUCKET_COLUMN, T.IntegerType())
 
 
+def pending_path(warehouse: str, kind: str) -> str:
+    """Where rows wait, complete, until they have replaced their folders of the ledger."""
+    return f"{warehouse.rstrip('/')}/pending_{ledger_name(kind)}"
+
 
 def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
-    """Write ledger rows, replacing exactly the months they cover.
+    """Write ledger rows, replacing the month-bucket folders they cover.
+
+    Spark deletes a folder before it moves the new one into its place, so a job
+    that dies in between would lose stored rows. The rows are therefore written
+    to a pending table first. If replacing the folders is cut short, the next
+    write or import finishes it from there.
 
     Rows are rebalanced by partition first: adaptive execution gives each
     month-bucket folder its own tasks, splitting a large one into chunks of
     the advisory size and packing small ones together, so a folder gets a few
     large files rather than one small file per upstream task, and no task
-    holds a whole big month. Inside a task rows are sorted by month and date, so files
-    carry useful row-group statistics for date filters.
+    holds a whole big month.
     """
+    spark = df.sparkSession
+    ensure_ledger(spark, warehouse, kind)
     columns = list(ledger_columns(kind)) + [c for c in LANDED_COLUMNS if c in df.columns]
     out = df.select(
         *columns, month_of("utc_date").alias(MONTH_COLUMN), user_bucket("user_id").alias(BUCKET_COLUMN)
     )
+    _overwrite(out.hint("rebalance", MONTH_COLUMN, BUCKET_COLUMN), pending_path(warehouse, kind), "static")
+    finish_pending_write(spark, warehouse, kind)
+
+
+def finish_pending_write(spark: SparkSession, warehouse: str, kind: str) -> None:
+    """Replace the ledger folders for which complete rows are pending, if there are any.
+
+    Doing it again gives the same ledger. An incomplete pending table is left
+    alone: its write never reached the ledger.
+    """
+    path = pending_path(warehouse, kind)
+    if not _holds_complete_rows(spark, path):
+        return
+    schema = ledger_schema(kind, with_arrival=True)
+    _overwrite(spark.read.schema(schema).parquet(path), ledger_path(warehouse, kind), "dynamic")
+    _overwrite(spark.createDataFrame([], schema), path, "static")
+
+
+def _overwrite(rows: DataFrame, path: str, mode: str) -> None:
+    """Write partitioned rows over all folders (``static``) or only over their own (``dynamic``).
+
+    Rows are sorted by date inside a folder, so files carry useful row-group
+    statistics for date filters.
+    """
     (
-        out.hint("rebalance", MONTH_COLUMN, BUCKET_COLUMN)
-        .sortWithinPartitions(MONTH_COLUMN, BUCKET_COLUMN, "utc_date")
+        rows.sortWithinPartitions(MONTH_COLUMN, BUCKET_COLUMN, "utc_date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy(MONTH_COLUMN, BUCKET_COLUMN)
-        .parquet(ledger_path(warehouse, kind))
+        .parquet(path)
     )
 
 
+def _holds_complete_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was committed and left partition folders."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+        return False
+    return any(f.isDirectory() for f in files.listStatus(folder))
+
+
 def read_ledger(
     spark: SparkSession, warehouse: str, kind: str, with_arrival: bool = False
 ) -> DataFrame:
@@ -97,15 +139,18 @@ def ledger_exists(spark: SparkSession, warehouse: str, kind: str) -> bool:
         return False
 
 
+def ensure_ledger(spark: SparkSession, warehouse: str, kind: str) -> None:
+    """Finish a write that was cut short, and create the ledger, empty, where it does not exist yet."""
+    finish_pending_write(spark, warehouse, kind)
+    if not ledger_exists(spark, warehouse, kind):
+        _overwrite(spark.createDataFrame([], ledger_schema(kind)), ledger_path(warehouse, kind), "dynamic")
+
+
 def ensure_ledgers(spark: SparkSession, warehouse: str, skip=()) -> None:
-    """Create both ledgers (but those in ``skip``), empty, where they do not
-    exist yet."""
+    """``ensure_ledger`` for both ledgers but those in ``skip``."""
     for kind in ("cost", "amount"):
-        if kind in skip:
-            continue
-        if not ledger_exists(spark, warehouse, kind):
-            empty = spark.createDataFrame([], string_struct(ledger_columns(kind)))
-            write_ledger(empty, warehouse, kind)
+        if kind not in skip:
+            ensure_ledger(spark, warehouse, kind)
 
 
 def partition_key() -> Column:

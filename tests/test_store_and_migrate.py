@@ -11,6 +11,7 @@ import pytest
 
 from meterbook.operators.migrate import MigrationError, migrate_amount, migrate_cost
 from meterbook.schema import COST_SCHEMA
+from meterbook.sources import store
 from meterbook.sources.store import read_ledger, with_month_text, write_ledger
 from meterbook.sources.tables import new_work_dir
 
@@ -48,6 +49,38 @@ def test_round_trip_and_untouched_months(spark):
     assert [r["cost"] for r in may] == ["9"]
 
 
+def test_a_write_cut_short_is_finished_by_the_next(spark, monkeypatch):
+    warehouse = new_work_dir(spark, "store")
+    old = [(f"u{n}", "2026-05-01", "chat", "Paid", "1", "CNY") for n in range(40)]
+    write_ledger(spark.createDataFrame(old, COST_SCHEMA), warehouse, "cost")
+    new = [r[:4] + ("2", "CNY") for r in old]
+    overwrite = store._overwrite
+
+    def stop_between_delete_and_move(rows, path, mode):
+        if mode == "dynamic":
+            for file in _files_of(path):
+                os.remove(file)
+            raise RuntimeError("stopped")
+        overwrite(rows, path, mode)
+
+    monkeypatch.setattr(store, "_overwrite", stop_between_delete_and_move)
+    with pytest.raises(RuntimeError):
+        write_ledger(spark.createDataFrame(new, COST_SCHEMA), warehouse, "cost")
+    monkeypatch.undo()
+    store.ensure_ledgers(spark, warehouse)
+    back = read_ledger(spark, warehouse, "cost").select(*COST_SCHEMA.fieldNames()).collect()
+    assert sorted(map(tuple, back)) == sorted(new)
+    files = _files_of(warehouse)
+    store.ensure_ledgers(spark, warehouse)
+    assert _files_of(warehouse) == files  # nothing is left to finish
+
+
+def test_an_empty_ledger_can_be_stored(spark):
+    warehouse = new_work_dir(spark, "store")
+    write_ledger(spark.createDataFrame([], COST_SCHEMA), warehouse, "cost")
+    assert read_ledger(spark, warehouse, "cost").count() == 0
+
+
 def test_missing_store_is_an_error(spark):
     with pytest.raises(Exception):
         read_ledger(spark, new_work_dir(spark, "nothing-here"), "cost").collect()
