@@ -35,21 +35,21 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, key:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(definition.value)
-        end = np.array([end_id], dtype=encoder.dtype).tobytes()
-        for batch in batches:
-            rows = []
-            for place, value in enumerate(batch.column("text")):
-                ids = np.frombuffer(encoder.encode(value.as_py()) + end, dtype=encoder.dtype).astype("<u4")
-                start, piece = 0, 0
-                while start < len(ids):
-                    length = (len(ids) - start) % capacity or capacity
-                    rows.append((place, piece, start, length, zlib.crc32(ids[start : start + length].tobytes())))
-                    start, piece = start + length, piece + 1
-            place, piece, start, length, checksum = np.array(rows, dtype=np.int64).reshape(-1, 5).T
-            yield pa.RecordBatch.from_pydict({
-                "key": batch.column("key").take(pa.array(place)), "piece": piece.astype(np.int32), "start": start,
-                "length": length, "ids_crc32": checksum})
+        with shared_encoder(definition.value) as encoder:
+            end = np.array([end_id], dtype=encoder.dtype).tobytes()
+            for batch in batches:
+                rows = []
+                for place, value in enumerate(batch.column("text")):
+                    ids = np.frombuffer(encoder.encode(value.as_py()) + end, dtype=encoder.dtype).astype("<u4")
+                    start, piece = 0, 0
+                    while start < len(ids):
+                        length = (len(ids) - start) % capacity or capacity
+                        rows.append((place, piece, start, length, zlib.crc32(ids[start : start + length].tobytes())))
+                        start, piece = start + length, piece + 1
+                place, piece, start, length, checksum = np.array(rows, dtype=np.int64).reshape(-1, 5).T
+                yield pa.RecordBatch.from_pydict({
+                    "key": batch.column("key").take(pa.array(place)), "piece": piece.astype(np.int32), "start": start,
+                    "length": length, "ids_crc32": checksum})
 
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = chosen.schema["key"].dataType.simpleString()

@@ -157,12 +157,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     definition = spark.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, lengths = shared_encoder(definition.value), [], []
-        end = np.array([end_id], dtype=encoder.dtype).tobytes()
+        keys, lengths = [], []
         system, folder = locate(path)
         name = task_file("tokens")
         system.create_dir(folder, recursive=True)
-        with system.open_output_stream(f"{folder}/{name}") as file:
+        with shared_encoder(definition.value) as encoder, system.open_output_stream(f"{folder}/{name}") as file:
+            end = np.array([end_id], dtype=encoder.dtype).tobytes()
             for batch in batches:
                 keys.append(batch.column("key"))
                 for value in batch.column("text"):

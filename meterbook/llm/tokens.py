@@ -12,6 +12,8 @@ import gc
 import os
 import struct
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 from types import ModuleType
 
 import numpy as np
@@ -77,12 +79,23 @@ class _Words(dict):
         return struct.pack(f"<{len(ids)}{self._dtype.char}", *ids)
 
 
-def shared_encoder(definition: str) -> Encoder:
-    """The encoder of this process: Spark reuses its workers, so words stay known from task to task."""
+@contextmanager
+def shared_encoder(definition: str) -> Iterator[Encoder]:
+    """The encoder of this process: Spark reuses its workers, so words stay known from task to task.
+
+    Encoding makes no reference cycles, and each search for them goes through all
+    words, so there is one search, for what earlier tasks left, and then none until
+    this task is done.
+    """
     state = sys.modules.setdefault("_meterbook_encoders", ModuleType("_meterbook_encoders"))
     if getattr(state, "definition", None) != definition:
         state.definition, state.encoder = definition, Encoder(definition)
-    return state.encoder
+    gc.collect()
+    gc.disable()
+    try:
+        yield state.encoder
+    finally:
+        gc.enable()
 
 
 class Encoder:
@@ -93,7 +106,6 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words = _Words(self._tokenizer, self.dtype)
-        gc.disable()  # encoding makes no reference cycles, and each search for them goes through all words
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of a text, without special tokens; none for null."""
