@@ -1,17 +1,15 @@
 """Sorted, paged listings of ledger rows.
 
 A page is the rows ``offset .. offset + limit - 1`` of the filtered listing in
-a total order, plus ``total``, the number of filtered rows before paging (the
-same value on every row, also known for an empty page). Consecutive pages
-concatenate to the whole sorted listing because the order ends in the full
-ledger key.
-
-Shallow pages use Spark's top-k (each task keeps ``offset + limit`` rows).
-Deep pages would make every task hold that many rows, so beyond
-``top_k_rows`` the listing is range-sorted across the cluster instead, each
-row gets its exact position from per-partition counts, and the page is a
-filter on that position; the sorted listing is checkpointed in between, so
-both passes see one ordering and a lost executor does not redo the sort.
+a total order, plus ``total``, the number of filtered rows before paging, on
+every row. An empty page has no row to carry it; ``answer_cost`` and
+``answer_amount`` give a page and its total as one row in every case.
+Consecutive pages concatenate to the whole sorted listing because the order
+ends in the full ledger key.
+
+Listings are never sorted whole. Rows are counted per day, then per value of the
+next column in the day that holds the offset, so everything before the page is
+left out by a filter. Only what remains to skip inside that group is sorted.
 """
 
 from __future__ import annotations
@@ -36,59 +34,83 @@ def newest_first(columns) -> list:
     return [F.col(first).desc(), *[F.col(c).asc() for c in rest]]
 
 
-TOP_K_ROWS = 100_000
-
-
 def _count(df: DataFrame) -> Column:
     """The row count of ``df`` as a scalar subquery column."""
     return df.agg(F.count(F.lit(1))).scalar()
 
 
-def paginate(
-    rows: DataFrame, order, limit=None, offset=None, top_k_rows: int = TOP_K_ROWS
-) -> DataFrame:
-    """One page of ``rows`` in ``order`` with a ``total`` column."""
+def paginate(rows: DataFrame, columns, limit=None, offset=None) -> DataFrame:
+    """One page of ``rows`` with a ``total`` column, newest first by ``columns``."""
     n, o = page_bounds(limit, offset)
     total = _count(rows).cast("long").alias("total")
-    if o + n <= top_k_rows:
-        page = rows.orderBy(*order).offset(o).limit(n) if o else rows.orderBy(*order).limit(n)
-        return page.select(*rows.columns, total)
-    return _deep_page(rows, order, n, o).select(*rows.columns, total)
-
-
-def _deep_page(rows: DataFrame, order, n: int, o: int) -> DataFrame:
-    spark = rows.sparkSession
-    from meterbook.sources.tables import shared_dir
-
-    shared_dir(spark)  # make sure a checkpoint folder is set
-    ranked = (
-        rows.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    kept, skip = _from_offset(rows, columns, o)
+    page = kept.orderBy(*newest_first(columns))
+    return (page.offset(skip) if skip else page).limit(n).select(*rows.columns, total)
+
+
+def _from_offset(rows: DataFrame, columns, offset: int) -> tuple[DataFrame, int]:
+    """The rows without those of groups that end before ``offset``, and how many to skip in the rest."""
+    group = kept = rows
+    for column, order in list(zip(columns, newest_first(columns)))[:2]:
+        if not offset:
+            break
+        counts = group.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+        ends = counts.withColumn("_end", F.sum("_rows").over(Window.orderBy(order)))
+        holding = ends.where(F.col("_end") > offset).orderBy("_end").first()
+        if holding is None:
+            return rows.where(F.lit(False)), 0
+        value = holding[column]
+        not_before = _not_before(column, value, descending=column == columns[0])
+        kept = kept.where(not_before if group is rows else ~in_group | not_before)
+        in_group = F.col(column).eqNullSafe(F.lit(value))
+        group = group.where(in_group)
+        offset -= holding["_end"] - holding["_rows"]
+    return kept, offset
+
+
+def _not_before(column: str, value: str | None, descending: bool) -> Column:
+    """Whether a row stands at or after ``value``; NULL is the smallest value."""
+    here = F.col(column)
+    if descending:
+        return here.isNull() if value is None else here.isNull() | (here <= F.lit(value))
+    return F.lit(True) if value is None else here.isNotNull() & (here >= F.lit(value))
+
+
+def answer(rows: DataFrame, columns, limit=None, offset=None) -> DataFrame:
+    """A page as one row: ``offset``, ``limit``, ``total`` and the array ``rows``, empty past the end."""
+    n, o = page_bounds(limit, offset)
+    page = paginate(rows, columns, n, o).select(
+        F.monotonically_increasing_id().alias("at"), F.struct(*rows.columns).alias("row")
     )
-    # Rows of a partition are consecutive ids starting at partition << 33.
-    starts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.coalesce(
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
+    in_order = F.sort_array(F.collect_list(F.struct("at", "row")))
+    return page.agg(F.transform(in_order, lambda r: r["row"]).alias("rows")).select(
+        F.lit(o).cast("long").alias("offset"),
+        F.lit(n).cast("long").alias("limit"),
+        _count(rows).cast("long").alias("total"),
+        "rows",
     )
-    offsets = starts.select("_part", before.alias("_start"))
-    position = F.col("_start") + (F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33))
-    placed = ranked.join(F.broadcast(offsets), "_part").withColumn("_pos", position)
-    return placed.where((F.col("_pos") >= o) & (F.col("_pos") < o + n)).orderBy("_pos")
 
 
 def list_cost(cost: DataFrame, limit=None, offset=None, **filters) -> DataFrame:
     """A page of cost rows as stored, newest day first, with ``total``."""
     rows = filter_cost(cost, **filters).select(*COST_COLUMNS)
-    return paginate(rows, newest_first(COST_ORDER), limit, offset)
+    return paginate(rows, COST_ORDER, limit, offset)
 
 
 def list_amount(amount: DataFrame, limit=None, offset=None, **filters) -> DataFrame:
     """A page of amount rows as stored, newest day first, with ``total``."""
     rows = filter_amount(amount, **filters).select(*AMOUNT_COLUMNS)
-    return paginate(rows, newest_first(AMOUNT_ORDER), limit, offset)
+    return paginate(rows, AMOUNT_ORDER, limit, offset)
+
+
+def answer_cost(cost: DataFrame, limit=None, offset=None, **filters) -> DataFrame:
+    """A page of cost rows and its total as one row, also for an empty page."""
+    return answer(filter_cost(cost, **filters).select(*COST_COLUMNS), COST_ORDER, limit, offset)
+
+
+def answer_amount(amount: DataFrame, limit=None, offset=None, **filters) -> DataFrame:
+    """A page of amount rows and its total as one row, also for an empty page."""
+    return answer(filter_amount(amount, **filters).select(*AMOUNT_COLUMNS), AMOUNT_ORDER, limit, offset)
 
 
 def cost_day(cost: DataFrame, utc_date: str) -> DataFrame:

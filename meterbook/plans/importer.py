@@ -50,7 +50,7 @@ from meterbook.sources.store import (
     partition_key,
     partitions_filter,
     read_ledger,
-    write_ledger,
+    write_buckets,
 )
 from meterbook.sources.tables import new_work_dir
 
@@ -92,12 +92,12 @@ def spread_files(spark: SparkSession, files: DataFrame) -> DataFrame:
 
     A listing read from a few large Parquet row groups would be parsed by a
     few tasks. When the landed bytes call for more tasks than the listing
-    has partitions, files are hashed by path into at most four tasks per
-    core; the shuffle moves compressed bytes once. Small listings stay as
+    has partitions, files are hashed by path into as many; the shuffle moves
+    compressed bytes once. Small listings stay as
     they are: starting more Python workers would cost more than it saves.
     """
     total = files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
-    wanted = min(-(-total // SPREAD_BYTES_PER_TASK), 4 * spark.sparkContext.defaultParallelism)
+    wanted = -(-total // SPREAD_BYTES_PER_TASK)
     if wanted <= files.rdd.getNumPartitions():
         return files
     return files.repartition(int(wanted), "path")
@@ -189,13 +189,13 @@ def merge_into_ledger(
     given or there were too many to list).
     """
     if base is not None:
-        write_ledger(upsert(base, batch, kind, keep_arrival=True), warehouse, kind)
+        write_buckets(upsert(base, batch, kind, keep_arrival=True), warehouse, kind)
         return None
     keys, touched_df = touched or touched_partitions(batch)
     if keys == []:
         return []
     current = stored_partitions(spark, warehouse, kind, keys, touched_df)
-    write_ledger(upsert(current, batch, kind, keep_arrival=True), warehouse, kind)
+    write_buckets(upsert(current, batch, kind, keep_arrival=True), warehouse, kind)
     return keys
 
 

@@ -12,18 +12,29 @@ same operators as the import without writing anything.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.operators import reports
+from meterbook.operators import listings, reports
 from meterbook.operators.merge import dedupe_batch
 from meterbook.operators.normalize import normalize
-from meterbook.plans.importer import REPORT_COLUMNS, files_since, import_exports
-from meterbook.schema import ledger_columns
+from meterbook.plans.importer import (
+    REPORT_COLUMNS,
+    accepted_records,
+    files_since,
+    import_exports,
+    merge_into_ledger,
+    spread_files,
+    stage_landed_files,
+    touched_partitions,
+)
+from meterbook.schema import COST_KEY, ledger_columns
 from meterbook.sources import archives, csv_files, landing
 from meterbook.sources.csv_files import explode_records
 from meterbook.sources.exports import parsed_landed_files
-from meterbook.sources.store import read_ledger, write_ledger
+from meterbook.sources.store import ensure_ledgers, frozen_view, month_inventory, read_ledger, write_ledger
 from meterbook.sources.tables import new_work_dir, read_table
 
 
@@ -61,8 +72,6 @@ def select_export_root(spark: SparkSession, folder: str) -> DataFrame:
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files parsed per document, spread over tasks like an import."""
-    from meterbook.plans.importer import spread_files
-
     return parsed_landed_files(spread_files(spark, _files(spark, folder)))
 
 
@@ -191,52 +200,85 @@ def import_then_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cost_summary(_ledger(spark, warehouse, "cost"), group_by="month")
 
 
-def reports_during_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer reports while an import rewrites ledger folders.
-
-    The stored ledgers are put in a fresh warehouse and the landed files are
-    staged. Before anything is rewritten, each ledger gets a frozen view (the
-    folders the import will replace are copied; the rest is read in place).
-    The import then runs in a background thread while the dashboard is
-    answered from the frozen views; once the import is done the dashboard is
-    answered again from the updated store. Returns both answers, labelled
-    ``before_import`` and ``after_import`` in ``ledger_state``: each describes
-    one consistent ledger state, never a mix.
-    """
-    import threading
+def import_into_store(spark: SparkSession, folder: str) -> DataFrame:
+    """What importing every landed file changes in the stored cost ledger.
 
-    from meterbook.plans.importer import (
-        accepted_records,
-        merge_into_ledger,
-        stage_landed_files,
-        touched_partitions,
+    One row per key that was added or whose cost or currency was replaced, with the
+    old and new values. Only rows that came from landed files can differ, so only
+    these are compared with the ledger as it was.
+    """
+    warehouse = seeded_warehouse(spark, folder)
+    import_exports(spark, _files(spark, folder), warehouse)
+    landed = read_ledger(spark, warehouse, "cost", with_arrival=True).where(F.col("landed_path").isNotNull())
+    new = landed.select(*COST_KEY, F.col("cost").alias("new_cost"), F.col("currency").alias("new_currency"))
+    old = read_table(spark, folder, "cost_ledger").select(
+        *COST_KEY, F.col("cost").alias("old_cost"), F.col("currency").alias("old_currency"), F.lit(True).alias("stored")
     )
-    from meterbook.sources.store import frozen_view
+    same = F.col("old_cost").eqNullSafe(F.col("new_cost")) & F.col("old_currency").eqNullSafe(F.col("new_currency"))
+    compared = new.join(old, list(COST_KEY), "left").where(F.col("stored").isNull() | ~same)
+    change = F.when(F.col("stored").isNull(), "added").otherwise("replaced").alias("change")
+    return compared.select(*COST_KEY, change, "old_cost", "old_currency", "new_cost", "new_currency")
 
+
+def ledger_month_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and files of every stored month once all landed files are imported, and whether the import rewrote it."""
     warehouse = seeded_warehouse(spark, folder)
+    import_exports(spark, _files(spark, folder), warehouse)
+    return month_inventory(spark, warehouse, "cost").unionByName(month_inventory(spark, warehouse, "amount"))
+
+
+def _answers_during_import(spark: SparkSession, folder: str, kinds, answer) -> DataFrame:
+    """What ``answer`` gives while an import rewrites ledger folders, and after it.
+
+    The stored ledgers of ``kinds`` are put in a fresh warehouse and the landed
+    files are staged. Before anything is rewritten, each ledger gets a frozen view
+    (the folders the import will replace are copied; the rest is read in place).
+    The import then runs in a background thread while ``answer`` reads the frozen
+    views; once the import is done it reads the updated store. The answers are
+    labelled ``before_import`` and ``after_import`` in ``ledger_state``: each
+    describes one consistent ledger state, never a mix.
+    """
+    warehouse = seeded_warehouse(spark, folder, kinds)
+    ensure_ledgers(spark, warehouse)
     work = new_work_dir(spark, "import")
     staged = stage_landed_files(spark, _files(spark, folder), work)
     batches = {k: accepted_records(staged, k) for k in ("cost", "amount")}
     touched = {k: touched_partitions(b) for k, b in batches.items()}
-    views = {k: frozen_view(spark, warehouse, k, touched[k][0]) for k in batches}
-
-    failures = []
+    views = {k: frozen_view(spark, warehouse, k, touched[k][0]) for k in kinds}
 
     def rewrite():
-        try:
-            for k, b in batches.items():
-                merge_into_ledger(spark, b, warehouse, k, touched=touched[k])
-        except Exception as exc:  # re-raised in the calling thread
-            failures.append(exc)
-
-    importing = threading.Thread(target=rewrite, name="ledger-import")
-    importing.start()
-    before = reports.dashboard(views["cost"], views["amount"])
-    before.write.mode("overwrite").parquet(f"{work}/answers/ledger_state=before_import")
-    importing.join()
-    if failures:
-        raise failures[0]
-    after = reports.dashboard(_ledger(spark, warehouse, "cost"), _ledger(spark, warehouse, "amount"))
-    after.write.mode("overwrite").parquet(f"{work}/answers/ledger_state=after_import")
+        for k, b in batches.items():
+            merge_into_ledger(spark, b, warehouse, k, touched=touched[k])
+
+    with ThreadPoolExecutor(1, "ledger-import") as background:
+        importing = background.submit(rewrite)
+        answer(views).write.parquet(f"{work}/answers/ledger_state=before_import")
+        importing.result()
+    stored = {k: _ledger(spark, warehouse, k) for k in kinds}
+    answer(stored).write.parquet(f"{work}/answers/ledger_state=after_import")
     answers = spark.read.parquet(f"{work}/answers")
     return answers.select("ledger_state", *[c for c in answers.columns if c != "ledger_state"])
+
+
+def reports_during_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard as answered while an import rewrites the ledgers, and after it."""
+    return _answers_during_import(
+        spark, folder, ("cost", "amount"), lambda ledgers: reports.dashboard(ledgers["cost"], ledgers["amount"])
+    )
+
+
+def listing_during_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Two pages of the cost listing as answered while an import rewrites the ledger, and after it.
+
+    One page is the first, the other starts where the ledger ended before the
+    import; it is empty then, and still has its total.
+    """
+    end = read_table(spark, folder, "cost_ledger").count()
+    return _answers_during_import(
+        spark,
+        folder,
+        ("cost",),
+        lambda ledgers: listings.answer_cost(ledgers["cost"]).unionByName(
+            listings.answer_cost(ledgers["cost"], offset=end)
+        ),
+    )

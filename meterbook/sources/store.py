@@ -52,13 +52,23 @@ def ledger_schema(kind: str, with_arrival: bool = False) -> T.StructType:
     return schema.add(MONTH_COLUMN, T.StringType()).add(BUCKET_COLUMN, T.IntegerType())
 
 
-def pending_path(warehouse: str, kind: str) -> str:
-    """Where rows wait, complete, until they have replaced their folders of the ledger."""
-    return f"{warehouse.rstrip('/')}/pending_{ledger_name(kind)}"
+def pending_path(warehouse: str, kind: str, whole_months: bool = False) -> str:
+    """Where rows wait, complete, until they have replaced their folders, or whole months, of the ledger."""
+    return f"{warehouse.rstrip('/')}/pending_{'months_of_' if whole_months else ''}{ledger_name(kind)}"
 
 
 def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
-    """Write ledger rows, replacing the month-bucket folders they cover.
+    """Write ledger rows, replacing all rows of the months they cover."""
+    _replace(df, warehouse, kind, whole_months=True)
+
+
+def write_buckets(df: DataFrame, warehouse: str, kind: str) -> None:
+    """Write ledger rows, replacing only the month-bucket folders they cover."""
+    _replace(df, warehouse, kind, whole_months=False)
+
+
+def _replace(df: DataFrame, warehouse: str, kind: str, whole_months: bool) -> None:
+    """Write ledger rows over the folders or months they cover.
 
     Spark deletes a folder before it moves the new one into its place, so a job
     that dies in between would lose stored rows. The rows are therefore written
@@ -77,7 +87,8 @@ def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
     out = df.select(
         *columns, month_of("utc_date").alias(MONTH_COLUMN), user_bucket("user_id").alias(BUCKET_COLUMN)
     )
-    _overwrite(out.hint("rebalance", MONTH_COLUMN, BUCKET_COLUMN), pending_path(warehouse, kind), "static")
+    path = pending_path(warehouse, kind, whole_months)
+    _overwrite(out.hint("rebalance", MONTH_COLUMN, BUCKET_COLUMN), path, "static")
     finish_pending_write(spark, warehouse, kind)
 
 
@@ -87,12 +98,39 @@ def finish_pending_write(spark: SparkSession, warehouse: str, kind: str) -> None
     Doing it again gives the same ledger. An incomplete pending table is left
     alone: its write never reached the ledger.
     """
-    path = pending_path(warehouse, kind)
-    if not _holds_complete_rows(spark, path):
-        return
     schema = ledger_schema(kind, with_arrival=True)
-    _overwrite(spark.read.schema(schema).parquet(path), ledger_path(warehouse, kind), "dynamic")
-    _overwrite(spark.createDataFrame([], schema), path, "static")
+    for whole_months in (True, False):
+        path = pending_path(warehouse, kind, whole_months)
+        if not _holds_complete_rows(spark, path):
+            continue
+        rows = spark.read.schema(schema).parquet(path)
+        if whole_months:
+            _empty_other_buckets(rows, warehouse, kind)
+        _overwrite(rows, ledger_path(warehouse, kind), "dynamic")
+        _overwrite(spark.createDataFrame([], schema), path, "static")
+
+
+def _empty_other_buckets(rows: DataFrame, warehouse: str, kind: str) -> None:
+    """Replace the months of ``rows`` that have stored buckets which ``rows`` lack.
+
+    Such buckets would outlive a write that replaces only the folders of its rows.
+    """
+    spark = rows.sparkSession
+    new, stored = (d.select(MONTH_COLUMN, BUCKET_COLUMN).distinct().alias(name)
+                   for d, name in ((rows, "new"), (read_ledger(spark, warehouse, kind), "stored")))
+    same_month = F.col(f"new.{MONTH_COLUMN}").eqNullSafe(F.col(f"stored.{MONTH_COLUMN}"))
+    same_folder = same_month & (F.col(f"new.{BUCKET_COLUMN}") == F.col(f"stored.{BUCKET_COLUMN}"))
+    left_over = stored.join(new, same_month, "left_semi").join(new, same_folder, "left_anti")
+    folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for (month,) in left_over.select(MONTH_COLUMN).distinct().collect():
+        of_month = rows.where(F.col(MONTH_COLUMN).eqNullSafe(F.lit(month))).drop(MONTH_COLUMN)
+        (
+            of_month.sortWithinPartitions(BUCKET_COLUMN, "utc_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(f"{ledger_path(warehouse, kind)}/{folder_name(MONTH_COLUMN, month)}")
+        )
 
 
 def _overwrite(rows: DataFrame, path: str, mode: str) -> None:
@@ -192,6 +230,19 @@ def with_month_text(df: DataFrame) -> DataFrame:
     ).drop(BUCKET_COLUMN)
 
 
+def month_inventory(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
+    """Per stored month: ledger, utc_month, rows, files, and ``rewritten``, whether it holds rows of landed files."""
+    stored = read_ledger(spark, warehouse, kind, with_arrival=True).select(
+        F.coalesce(MONTH_COLUMN, month_of("utc_date")).alias(MONTH_COLUMN),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("landed_path").isNotNull().alias("landed"),
+    )
+    per_file = stored.groupBy(MONTH_COLUMN, "file").agg(F.count(F.lit(1)).alias("rows"), F.max("landed").alias("landed"))
+    return per_file.groupBy(F.lit(kind).alias("ledger"), MONTH_COLUMN).agg(
+        F.sum("rows").alias("rows"), F.count("file").alias("files"), F.max("landed").alias("rewritten")
+    )
+
+
 def frozen_view(spark: SparkSession, warehouse: str, kind: str, keys) -> DataFrame:
     """The stored ledger as it is now, safe to read while an import replaces
     the folders ``keys`` (``month/bucket`` keys, as listed by the import;

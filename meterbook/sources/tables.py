@@ -36,3 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared folder (not created yet)."""
     return f"{shared_dir(spark)}/meterbook/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the caller made in this run and needs no more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

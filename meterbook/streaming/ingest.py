@@ -17,6 +17,8 @@ depend on how files are cut into micro-batches, and a replayed micro-batch
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterbook.plans.importer import REPORT_COLUMNS, import_exports
 from meterbook.sources.landing import is_partial_download, utc_time
 from meterbook.sources.store import ensure_ledgers
+from meterbook.sources.tables import remove_work_dir
 
 # Files of any age are taken: corrections have no age limit. Age counts back from
 # the newest file, so this is longer than any two timestamps can lie apart.
@@ -79,8 +82,8 @@ def start_import_stream(
     ``since`` (a timestamp) skips files that landed more than 2 seconds
     before it, as a watcher restarted at that time would. With
     ``available_now`` the stream takes what has landed and stops; otherwise
-    it polls every ``processing_time``. Work files of each micro-batch live
-    under the checkpoint folder, keyed by batch id, so a replay reuses them.
+    it polls every ``processing_time``. Work files of a micro-batch lie under
+    the checkpoint folder until it is imported, and are removed then.
     """
     ensure_ledgers(spark, warehouse)
     files = landed_files_stream(spark, landing_dir, max_files_per_trigger)
@@ -90,15 +93,15 @@ def start_import_stream(
     base = checkpoint.rstrip("/")
 
     def import_batch(batch: DataFrame, batch_id: int) -> None:
-        report = import_exports(
-            batch.sparkSession, batch, warehouse, work=f"{base}/work/batch-{batch_id}"
-        )
+        work = f"{base}/work/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        report = import_exports(batch.sparkSession, batch, warehouse, work=work)
         if report_dir:
             (
                 report.select(*REPORT_COLUMNS, "reason")
                 .write.mode("overwrite")
                 .parquet(f"{report_dir.rstrip('/')}/batch_id={batch_id}")
             )
+        remove_work_dir(batch.sparkSession, work)
 
     writer = files.writeStream.foreachBatch(import_batch).option(
         "checkpointLocation", f"{base}/stream"

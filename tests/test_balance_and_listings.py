@@ -55,14 +55,20 @@ def test_latest_balance_per_user(spark):
     assert got == {"u1": 10, "u2": 6}  # equal fetched_at: the larger id wins
 
 
-@pytest.mark.parametrize("offset", [0, 7, 3997])
-def test_deep_pages_equal_top_k(spark, sf001, offset):
-    cost = read_table(spark, sf001, "cost_ledger")
-    order = listings.newest_first(listings.COST_ORDER)
-    rows = cost.select(*cost.columns)
-    shallow = listings.paginate(rows, order, 50, offset).collect()
-    deep = listings.paginate(rows, order, 50, offset, top_k_rows=0).collect()
-    assert [tuple(r) for r in deep] == [tuple(r) for r in shallow]
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_pages_at_any_offset(spark, request, folder):
+    """The odd tables carry NULLs and repeated keys, so pages are compared by their sort columns."""
+    cost = read_table(spark, request.getfixturevalue(folder), "cost_ledger")
+    whole = cost.orderBy(*listings.newest_first(listings.COST_ORDER)).select(*listings.COST_ORDER).collect()
+    end = len(whole)
+    for offset in (0, 7, end // 2, end - 3, end, end + 10):
+        page = listings.list_cost(cost, 50, offset).collect()
+        assert [tuple(r[c] for c in listings.COST_ORDER) for r in page] == [tuple(r) for r in whole[offset : offset + 50]]
+        answer = listings.answer_cost(cost, 50, offset).first()
+        assert (answer["offset"], answer["limit"], answer["total"]) == (offset, 50, end)
+        assert [tuple(r[c] for c in listings.COST_ORDER) for r in answer["rows"]] == [
+            tuple(r) for r in whole[offset : offset + 50]
+        ]
 
 
 def test_pages_concatenate(spark, sf001):

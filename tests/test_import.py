@@ -3,6 +3,8 @@ tables and on the odd tables (NULLs, repeated rows and keys)."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from meterbook.plans import ingest_jobs
@@ -146,3 +148,42 @@ def test_import_since(spark, case):
     docs, _ = ref.documents(files)
     got = ingest_jobs.import_since(spark, case["folder"]).collect()
     assert_same_rows(got, ref.merged(case["amount"], docs, "amount"))
+
+
+def test_changes_of_an_import(spark, case):
+    if case["folder"].endswith("odd"):
+        pytest.skip("stored keys repeat there, so a key has no single old value")
+    old = {tuple(r[c] for c in ref.COST[:4]): (r["cost"], r["currency"]) for r in case["cost"]}
+    expected = []
+    for row in ref.merged(case["cost"], case["docs"], "cost"):
+        key, new = tuple(row[:4]), tuple(row[4:])
+        if old.get(key) != new:
+            expected.append((*key, "replaced" if key in old else "added", *old.get(key, (None, None)), *new))
+    assert expected
+    assert_same_rows(ingest_jobs.import_into_store(spark, case["folder"]).collect(), expected)
+
+
+def test_month_inventory(spark, case):
+    if case["folder"].endswith("odd"):
+        pytest.skip("repeated stored rows stay in folders that the import doesn't touch")
+    rows, rewritten = Counter(), set()
+    for kind in ("cost", "amount"):
+        rows.update((kind, r[1][:7]) for r in ref.merged(case[kind], case["docs"], kind))
+        accepted = [r for d in case["docs"] if d["kind"] == kind and d["accepted"] for _, r in d["records"]]
+        rewritten.update((kind, ref.normalize(kind, r)["utc_date"][:7]) for r in accepted)
+    got = ingest_jobs.ledger_month_inventory(spark, case["folder"]).collect()
+    assert all(r["files"] >= 1 for r in got)
+    assert_same_rows([(r["ledger"], r["utc_month"], r["rows"], r["rewritten"]) for r in got],
+                     [(*k, n, k in rewritten) for k, n in rows.items()])
+
+
+def test_listing_during_import(spark, case):
+    if case["folder"].endswith("odd"):
+        pytest.skip("stored keys repeat there, so the order has ties")
+    states = {"before_import": [tuple(r[c] for c in ref.COST) for r in case["cost"]],
+              "after_import": [tuple(r) for r in ref.merged(case["cost"], case["docs"], "cost")]}
+    end, expected = len(case["cost"]), []
+    for state, rows in states.items():
+        rows = sorted(sorted(rows, key=lambda r: (r[2], r[0], r[3])), key=lambda r: r[1], reverse=True)
+        expected += [(state, offset, 50, len(rows), rows[offset : offset + 50]) for offset in (0, end)]
+    assert_same_rows(ingest_jobs.listing_during_import(spark, case["folder"]).collect(), expected)

@@ -49,6 +49,20 @@ def test_round_trip_and_untouched_months(spark):
     assert [r["cost"] for r in may] == ["9"]
 
 
+def test_writing_a_month_replaces_all_of_it(spark):
+    """Also for the empty date and one whose month needs escaping in a folder name."""
+    warehouse = new_work_dir(spark, "store")
+    days = ["2026-05-01", "2026-06-01", "", "2025/3/7"]
+    old = [(f"u{n}", day, "chat", "Paid", "1", "CNY") for n in range(20) for day in days]
+    write_ledger(spark.createDataFrame(old, COST_SCHEMA), warehouse, "cost")
+    june = {p: t for p, t in _files_of(warehouse).items() if "utc_month=2026-06" in p}
+    new = [("u1", day, "chat", "Paid", "2", "CNY") for day in days if day != "2026-06-01"]
+    write_ledger(spark.createDataFrame(new, COST_SCHEMA), warehouse, "cost")
+    back = with_month_text(read_ledger(spark, warehouse, "cost")).drop("utc_month").collect()
+    assert sorted(map(tuple, back)) == sorted(new + [r for r in old if r[1] == "2026-06-01"])
+    assert june and june.items() <= _files_of(warehouse).items()
+
+
 def test_a_write_cut_short_is_finished_by_the_next(spark, monkeypatch):
     warehouse = new_work_dir(spark, "store")
     old = [(f"u{n}", "2026-05-01", "chat", "Paid", "1", "CNY") for n in range(40)]
