@@ -61,16 +61,38 @@ def _may_lack(size: np.ndarray, percent: int) -> np.ndarray:
     return size - -(-size * percent // 100)
 
 
+def _asked(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of a set's smallest shingles are looked for elsewhere: 2/5, or more if linked sets can lack those."""
+    return np.minimum(size, np.maximum(_may_lack(size, percent) + 1, -(-size * 2 // 5)))
+
+
+def _least_shared(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each size, the fewest of the shingles asked for that a set has in common with any linked set.
+
+    Of the shingles that two sets share, each set asks for the smallest. It misses
+    at most as many as it has shingles that the other one lacks.
+    """
+    distinct, place = np.unique(sizes, return_inverse=True)
+    least = np.zeros(len(distinct), dtype=np.int64)
+    for i, size in enumerate(distinct.tolist()):
+        if size:
+            other = np.arange(-(-size * percent // 100), size * 100 // percent + 1)
+            common = -(-percent * (size + other) // (100 + percent))
+            linked = common <= np.minimum(size, other)
+            found = np.minimum(_asked(np.int64(size), percent) - size, _asked(other, percent) - other) + common
+            least[i] = found[linked].min()
+    return least[place]
+
+
 def _share_requests(docs: DataFrame, ranges: int, percent: int) -> DataFrame:
-    """The smallest 2/5 of each document's shingle hashes, in one row per block of documents and hash range."""
+    """The smallest of each document's shingle hashes, in one row per block of documents and hash range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in blocks(batches, "text", BLOCK_BYTES):
             sets = shingle_sets(batch.column("text"))
             size = np.array([len(s) for s in sets], dtype=np.int64)
-            lack = _may_lack(size, percent)
-            asked = np.minimum(size, np.maximum(lack + 1, -(-size * 2 // 5)))
+            asked = _asked(size, percent)
             keys = mix(np.concatenate([s[:n] for s, n in zip(sets, asked)]))
             order = np.argsort(keys)
             keys, owner = keys[order], np.repeat(np.arange(len(sets), dtype="<u4"), asked)[order]
@@ -78,7 +100,8 @@ def _share_requests(docs: DataFrame, ranges: int, percent: int) -> DataFrame:
             edges = np.append(edges, len(keys))
             packed = np.ascontiguousarray(keys.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, 2:]  # the top 48 bits
             about = pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(size), pa.array(asked - lack)], names=["key", "size", "need"])
+                [batch.column("key"), pa.array(size), pa.array(_least_shared(size, percent))],
+                names=["key", "size", "need"])
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, about.schema) as writer:
                 writer.write_batch(about)

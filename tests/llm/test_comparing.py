@@ -85,6 +85,14 @@ def test_similar_documents(docs, tmp_path):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
 
 
+def test_short_documents_link_to_those_with_a_word_more(spark, tmp_path):
+    """Made-up words; 3 shingles of 4 in common are just enough."""
+    pairs = [[f"w{i}x{k}" for k in range(8)] for i in range(200)]
+    texts = [" ".join(w) for i, own in enumerate(pairs) for w in (own, own[i % 2 : i % 2 + 7])]
+    got = jaccard.group_similar(make_docs(spark, texts), str(tmp_path / "a")).collect()
+    assert sorted(map(tuple, got)) == [(i, 4 - i % 2, i - i % 2) for i in range(len(texts))]
+
+
 def test_families_larger_than_a_slice(docs, tmp_path, monkeypatch):
     whole = sorted(map(tuple, jaccard.group_similar(docs, str(tmp_path / "a")).collect()))
     monkeypatch.setattr(jaccard, "SLICE_SETS", 4)
