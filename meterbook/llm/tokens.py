@@ -2,8 +2,8 @@
 
 Such a tokenizer never joins a space or line feed to what stands before it, so
 a text can be cut there and each word encoded once. The ids equal those of the
-whole text; a text with runs of white space, where cuts would matter, is
-encoded whole.
+whole text; a text with runs of white space, where cuts would matter, or with
+one of the tokenizer's added tokens, such as an end mark, is encoded whole.
 """
 
 from __future__ import annotations
@@ -103,17 +103,17 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words = _Words(self._tokenizer, self.dtype)
 
     def encode(self, text: str | None) -> bytes:
-        """The packed ids of a text, without special tokens; none for null."""
+        """The packed ids of a text, none for null; no special token is put around it."""
         if not text:
             return b""
         if len(self._words) > REMEMBERED:
             self._words.clear()
-        if _LINE not in text and _FIRST not in text:
+        if _LINE not in text and _FIRST not in text and not any(token in text for token in self._added):
             pieces = text.replace("\n", " " + _LINE).split(" ")
             pieces[0] = _FIRST + pieces[0]
             try:

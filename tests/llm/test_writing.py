@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from meterbook.llm import language_id, packing, quality, shards, token_files, warc
 from meterbook.llm.tokens import Encoder, tokenizer_json
@@ -26,23 +27,29 @@ def encoder():
     return Encoder(tokenizer_json())
 
 
-def plain_ids(encoder, text):
-    return encoder._tokenizer.encode(text or "", add_special_tokens=False).ids
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_str(tokenizer_json())
+
+
+def plain_ids(tokenizer, text):
+    return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("text", [
     "a  b", "a\n\nb", "\n a\tb c ", "don't we'll x.", "a\x00c\x01", "é è, ü. 漢字 12 3a", "a\x1cb \x1c c",
-    "<|endoftext|> x", "word!!! re### 'x'", "x\r\ny z", "ªb ǅ ²3", " lead", "\nline. Next\nA"])
-def test_ids_equal_those_of_the_whole_text(encoder, text):
-    assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain_ids(encoder, text)
+    "<|endoftext|> x", "a b<|endoftext|>c <|endoftext|>", "<|endoftext| > x", "word!!! re### 'x'", "x\r\ny z",
+    "ªb ǅ ²3", " lead", "\nline. Next\nA"])
+def test_ids_equal_those_of_the_whole_text(encoder, tokenizer, text):
+    assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain_ids(tokenizer, text)
 
 
-def test_token_files_round_trip(spark, docs, encoder, tmp_path):
+def test_token_files_round_trip(spark, docs, tokenizer, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_tokens(docs, path, tokenizer_json(), end_id=0, shard_bytes=100_000)
     start = 0
     for i, row in enumerate(sorted(token_files.checksums(spark, path).collect(), key=lambda r: r["key"])):
-        ids = np.array([*plain_ids(encoder, TEXTS[i]), 0], "<u4")
+        ids = np.array([*plain_ids(tokenizer, TEXTS[i]), 0], "<u4")
         assert tuple(row) == (i, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     files = token_files.read_shard_list(spark, path).collect()
@@ -52,22 +59,22 @@ def test_token_files_round_trip(spark, docs, encoder, tmp_path):
         shard = token_files.TokenShard(f"{path}/{file['file']}")
         for key in range(-5, len(TEXTS)):
             if (ids := shard.get(key)) is not None:
-                assert ids.tolist() == [*plain_ids(encoder, TEXTS[key]), 0]
+                assert ids.tolist() == [*plain_ids(tokenizer, TEXTS[key]), 0]
                 found[key] += 1
     assert found == {k: 1 for k in range(len(TEXTS))}
 
 
-def test_packing(docs, encoder, tmp_path):
+def test_packing(docs, tokenizer, tmp_path):
     pieces = packing.cut(docs, tokenizer_json(), end_id=2, capacity=256)
     rows = packing.pack(pieces, str(tmp_path / "packing"), capacity=256).collect()
     filled, seen = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
-        ids = np.array([*plain_ids(encoder, TEXTS[r["key"]]), 2], "<u4")[r["start"] : r["start"] + r["length"]]
+        ids = np.array([*plain_ids(tokenizer, TEXTS[r["key"]]), 2], "<u4")[r["start"] : r["start"] + r["length"]]
         assert (len(ids), zlib.crc32(ids.tobytes())) == (r["length"], r["ids_crc32"])
         assert r["length"] == 256 or r["piece"] == 0
         filled[r["sequence_id"]].append((r["offset"], r["length"]))
         seen[r["key"]].append(r["length"])
-    assert all(sum(n) == len(plain_ids(encoder, TEXTS[k])) + 1 for k, n in seen.items()) and len(seen) == len(TEXTS)
+    assert all(sum(n) == len(plain_ids(tokenizer, TEXTS[k])) + 1 for k, n in seen.items()) and len(seen) == len(TEXTS)
     for places in filled.values():
         end = 0
         for offset, length in sorted(places):
