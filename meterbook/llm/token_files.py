@@ -81,13 +81,18 @@ class PerfectHash:
         return found
 
 
-def _index(keys: pa.Array, lengths: list[int], width: int) -> bytes:
-    """The index of a shard; of repeated keys the first document is the one found, null keys are not."""
-    values = keys.to_pylist()
+def _first_places(keys: pa.Array) -> dict:
+    """The place of each key's first document; null keys have none."""
     first: dict = {}
-    for place, key in enumerate(values):
+    for place, key in enumerate(keys.to_pylist()):
         if key is not None:
             first.setdefault(key, place)
+    return first
+
+
+def _index(keys: pa.Array, lengths: list[int], width: int) -> bytes:
+    """The index of a shard; of repeated keys the first document is the one found, null keys are not."""
+    first = _first_places(keys)
     hashes, prints = _digests(list(first))
     table = PerfectHash.build(hashes)
     slots = table.numbers(hashes)
@@ -132,11 +137,20 @@ class TokenShard:
         width = self.dtype.itemsize
         return np.frombuffer(self._file.read_at((end - start) * width, start * width), self.dtype)
 
+    def find(self, keys: list) -> np.ndarray:
+        """The place of each key's document, or -1 if the shard does not have it."""
+        hashes, prints = _digests(keys)
+        slots = self._table.numbers(hashes)
+        places = np.full(len(keys), -1, dtype=np.int64)
+        known = np.flatnonzero(slots >= 0)
+        known = known[self._prints[slots[known]] == prints[known]]
+        places[known] = self._places[slots[known]]
+        return places
+
     def get(self, key) -> np.ndarray | None:
         """The ids of a key's document, or None if the shard does not have it."""
-        hashes, prints = _digests([key])
-        slot = int(self._table.numbers(hashes)[0])
-        return self.document(int(self._places[slot])) if slot >= 0 and self._prints[slot] == prints[0] else None
+        place = int(self.find([key])[0])
+        return self.document(place) if place >= 0 else None
 
     def close(self) -> None:
         self._file.close()
@@ -191,6 +205,8 @@ def read_shard_list(spark: SparkSession, path: str) -> DataFrame:
 def checksums(spark: SparkSession, path: str, key_type: str = "bigint") -> DataFrame:
     """Every document as its shard file has it: key, start among all ids, ``n_tokens`` and ``ids_crc32``.
 
+    Documents are found by key through the shard's index. Only those that it can't
+    find, the later ones of a repeated key and those of null keys, are read by place.
     The checksum is over the ids as unsigned little-endian 32-bit integers,
     whatever width the file stores.
     """
@@ -198,9 +214,14 @@ def checksums(spark: SparkSession, path: str, key_type: str = "bigint") -> DataF
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             shard = TokenShard(f"{path}/{row['file']}")
-            sums = [zlib.crc32(shard.document(i).astype("<u4").tobytes()) for i in range(len(shard))]
+            first, places = _first_places(shard.keys), np.arange(len(shard))
+            found = shard.find(list(first))
+            if (found < 0).any():
+                raise ValueError(f"the index does not find all keys: {path}/{row['file']}")
+            places[list(first.values())] = found
+            sums = [zlib.crc32(shard.document(i).astype("<u4").tobytes()) for i in places]
             yield pa.RecordBatch.from_arrays(
-                [shard.keys, pa.array(shard.starts[:-1] + row["before"]), pa.array(np.diff(shard.starts)),
+                [shard.keys, pa.array(shard.starts[places] + row["before"]), pa.array(np.diff(shard.starts)[places]),
                  pa.array(sums, pa.int64())], names=["key", "start", "n_tokens", "ids_crc32"])
             shard.close()
 

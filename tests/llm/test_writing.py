@@ -64,6 +64,23 @@ def test_token_files_round_trip(spark, docs, tokenizer, tmp_path):
     assert found == {k: 1 for k in range(len(TEXTS))}
 
 
+def test_checksums_follow_the_index(spark, tmp_path):
+    """Made-up documents with repeated and null keys; then the index is altered on purpose."""
+    keys = [None, None, *range(9), 3]
+    frame = spark.createDataFrame([(k, "a " * i) for i, k in enumerate(keys)], "doc_id bigint, text string")
+    path = str(tmp_path / "tokens")
+    token_files.write_tokens(frame, path, tokenizer_json(), end_id=0)
+    before = token_files.checksums(spark, path).collect()
+    assert len({r["start"] for r in before}) == len(keys)
+    file = tmp_path / "tokens" / token_files.read_shard_list(spark, path).first()["file"]
+    places = token_files.TokenShard(str(file))._places
+    file.write_bytes(file.read_bytes().replace(places.tobytes(), places[::-1].tobytes()))
+    shard, after = token_files.TokenShard(str(file)), token_files.checksums(spark, path).collect()
+    assert sorted(map(str, after)) != sorted(map(str, before))
+    for row in (r for r in after if r["key"] not in (None, 3)):
+        assert row["ids_crc32"] == zlib.crc32(shard.get(row["key"]).astype("<u4").tobytes())
+
+
 def test_packing(docs, tokenizer, tmp_path):
     pieces = packing.cut(docs, tokenizer_json(), end_id=2, capacity=256)
     rows = packing.pack(pieces, str(tmp_path / "packing"), capacity=256).collect()
