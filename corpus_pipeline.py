@@ -17,8 +17,12 @@ SEQUENCE_TOKENS, END_ID = 1024, 2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents without any letter, whose language can't be told."""
-    return language_id.keep_identified(docs, language_id.train(docs))
+    """Drop the documents that fit no language of the labelled ones; without labels, keep all."""
+    try:
+        model = language_id.train(docs)
+    except language_id.NothingToLearn:
+        return docs
+    return language_id.keep_identified(docs, model)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -53,13 +53,21 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
     return words
 
 
+class NothingToLearn(ValueError):
+    """No text has a known language."""
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, their codewords and the trigram weights of each bit."""
+    """Languages, their codewords, the trigram weights of each bit and how likely each language makes a trigram.
+
+    The last are logarithms; 0 is the chance that a trigram has if all are equally likely.
+    """
 
     languages: tuple[str, ...]
     words: np.ndarray
     weights: np.ndarray
+    likely: np.ndarray
 
     def predict(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The nearest codeword of each text of a block and how probable it is among all."""
@@ -72,6 +80,11 @@ class LanguageModel:
         nearness = np.exp(distance.min(axis=1, keepdims=True) - distance)
         return distance.argmin(axis=1), 1 / nearness.sum(axis=1)
 
+    def fits(self, texts: Texts, best: np.ndarray) -> np.ndarray:
+        """Whether the language of its nearest codeword explains a text better than trigrams drawn at random."""
+        own = np.repeat(best, np.diff(texts.offsets))
+        return sums_per_text(self.likely[own, trigrams(texts)], texts.offsets) > 0
+
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
           texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
@@ -84,7 +97,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
         F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not rows:
-        raise ValueError("no text with a known language to learn from")
+        raise NothingToLearn("no text with a known language to learn from")
     share = F.lit(0)
     for name, n in rows.items():
         share = F.when(F.col("lang") == name, int(1e6 * min(1.0, texts_per_language / n)) + 1).otherwise(share)
@@ -116,12 +129,17 @@ def fit(languages: tuple[str, ...], counts: np.ndarray) -> LanguageModel:
     smoothed = counts + 0.5
     shares = smoothed / smoothed.sum(axis=1, keepdims=True)
     weights = [np.log(shares[side > 0].mean(axis=0) / shares[side < 0].mean(axis=0)) for side in words.T]
-    return LanguageModel(languages, words, np.array(weights, dtype=np.float32).reshape(-1, FEATURES))
+    return LanguageModel(languages, words, np.array(weights, dtype=np.float32).reshape(-1, FEATURES),
+                         np.log(shares * FEATURES).astype(np.float32))
+
+
+def _lettered(column: pa.Array) -> pa.Array:
+    return pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False)
 
 
 def _answers(model: LanguageModel, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     best, score = model.predict(Texts.of(column))
-    lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False)
+    lettered = _lettered(column)
     names = pa.array(model.languages, pa.string()).take(pa.array(best))
     return pc.if_else(lettered, names, UNDETERMINED), np.where(lettered.to_numpy(zero_copy_only=False), score, 0.0)
 
@@ -147,12 +165,13 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows whose text has a letter, unchanged: a text of no language is no training text."""
+    """The rows whose text has a letter and fits the language it is nearest to, unchanged."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text):
-            names, _ = _answers(shared.value, batch.column(text))
-            yield batch.filter(pc.not_equal(names, UNDETERMINED))
+            texts = Texts.of(batch.column(text))
+            best, _ = shared.value.predict(texts)
+            yield batch.filter(pc.and_(_lettered(batch.column(text)), pa.array(shared.value.fits(texts, best))))
 
     return docs.mapInArrow(run, docs.schema)

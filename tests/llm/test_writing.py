@@ -7,10 +7,12 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from meterbook.llm import language_id, packing, quality, shards, token_files, warc
+import corpus_pipeline
+from meterbook.llm import language_id, packing, quality, shards, text_arrays, token_files, warc
 from meterbook.llm.tokens import Encoder, tokenizer_json
 from tests.llm.corpus import make_docs, make_texts
 
@@ -167,4 +169,18 @@ def test_languages(spark):
     got = {r["doc_id"]: r for r in language_id.identify(frame, model).collect()}
     assert all(got[i]["lang_pred"] == lang for i, _, lang in rows)
     assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (900, 901, 902))
-    assert sorted(r["doc_id"] for r in language_id.keep_identified(frame, model).collect()) == [i for i, *_ in rows]
+    foreign = [(1000, "мноп рсту " * 20, None), (1001, "vwxyz zyxwv " * 20, "aa"), (1002, "c c c " + speak("aa"), None)]
+    mixed = frame.union(spark.createDataFrame(foreign, frame.schema))
+    kept = language_id.keep_identified(mixed, model).collect()
+    assert sorted(r["doc_id"] for r in kept) == [*(i for i, *_ in rows), 1002]
+
+
+def test_language_stage_without_labels(spark):
+    frame = spark.createDataFrame([(1, "some text", None), (2, "12", None)], "doc_id bigint, text string, lang string")
+    for docs in (frame, frame.limit(0)):
+        assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == docs.collect()
+
+
+def test_a_block_without_texts_has_hashes(monkeypatch):
+    monkeypatch.setattr(text_arrays, "_POWERS", {})
+    assert text_arrays.Texts.of(pa.array([], pa.string())).running_hash().tolist() == [0]
