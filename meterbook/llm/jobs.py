@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, jaccard, language_id, language_model, packing, quality, repeats, shards, token_files, warc
+from meterbook.llm import (
+    decontaminate, html_text, jaccard, language_id, language_model, packing, periodic_runs, quality, repeats, resampling,
+    shards, token_files, warc)
 from meterbook.llm.tokens import tokenizer_json
 from meterbook.sources.tables import new_work_dir, read_table
 
@@ -98,3 +100,29 @@ def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its bytes stand in 400-byte strings that occur elsewhere, and what stays."""
     return repeats.measure_repeats(read_table(spark, folder, "documents"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without menus, notices, adverts, comments and markup."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, those like the benchmark's texts more often; give everyone's score and rank."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampling.resample(spark, docs, target, new_work_dir(spark, "resampling"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its passages that repeat at once: their number, the one repeated most often, and what stays."""
+    found = periodic_runs.find_runs(docs)
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    most = F.aggregate(  # of equal ones the first stays
+        "runs", F.get("runs", 0), lambda best, r: F.when(
+            r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(line, lambda text: F.concat(text, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
