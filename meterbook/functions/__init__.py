@@ -2,17 +2,18 @@
 
 from meterbook.functions.csvtext import csv_fields, csv_records, header_names
 from meterbook.functions.dates import has_date_shape, is_date_shaped, month_of
-from meterbook.functions.numeric import exact_total, lenient_number
+from meterbook.functions.numeric import lenient_number, total, with_number
 from meterbook.functions.paging import page_bounds
 
 __all__ = [
     "csv_fields",
     "csv_records",
-    "exact_total",
     "has_date_shape",
     "header_names",
     "is_date_shaped",
     "lenient_number",
     "month_of",
     "page_bounds",
+    "total",
+    "with_number",
 ]

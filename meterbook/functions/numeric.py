@@ -14,7 +14,7 @@ rows are partitioned. Values that this type does not hold exactly, such as
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,19 +44,38 @@ def lenient_number(c) -> Column:
     return _digits(c).cast("double")
 
 
+def _is_held(exact: Column, value: Column) -> Column:
+    """Whether a decimal is the same number as the double, and small enough to add up many."""
+    return exact.isNotNull() & (exact.cast("double") == value) & (F.abs(value) < LARGEST_EXACT)
+
+
 def _total(exact: Column, value: Column) -> Column:
     """Sum of ``value``: where ``exact`` is the same number, by that decimal."""
-    held = exact.isNotNull() & (exact.cast("double") == value) & (F.abs(value) < LARGEST_EXACT)
+    held = _is_held(exact, value)
     rest = F.coalesce(F.sum(F.when(~held, value)), F.lit(0.0))
     return F.coalesce(F.sum(F.when(held, exact)).cast("double"), F.lit(0.0)) + rest
 
 
-def exact_total(c) -> Column:
-    """Exact sum of ``lenient_number`` over a group, returned as double.
+def with_number(df: DataFrame, column: str) -> DataFrame:
+    """The rows with ``lenient_number`` of a column in two parts for ``total``.
+
+    ``exact`` is the number as a decimal, ``inexact`` as a double where the
+    decimal type does not hold it; the other part is NULL. Each text is read
+    once, before any grouping.
+    """
+    digits = df.withColumn("_digits", _digits(column))
+    both = digits.withColumns({"_exact": F.col("_digits").try_cast(SUM_TYPE), "_value": F.col("_digits").cast("double")})
+    held = _is_held(F.col("_exact"), F.col("_value"))
+    return both.withColumns({"exact": F.when(held, F.col("_exact")), "inexact": F.when(~held, F.col("_value"))}).drop(
+        "_digits", "_exact", "_value")
+
+
+def total() -> Column:
+    """Exact sum of the numbers from ``with_number`` over a group, returned as double.
 
     An empty or all-blank group sums to 0, never NULL.
     """
-    return _total(_digits(c).try_cast(SUM_TYPE), lenient_number(c))
+    return F.coalesce(F.sum("exact").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("inexact"), F.lit(0.0))
 
 
 def exact_product_total(a, b) -> Column:
@@ -77,5 +96,5 @@ def lenient_number_sql(column: str) -> str:
 
 
 def exact_total_sql(column: str) -> str:
-    """DuckDB twin of ``exact_total``."""
+    """DuckDB twin of ``total``."""
     return f"CAST(COALESCE(SUM({lenient_number_sql(column)}), 0) AS DOUBLE)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import has_date_shape, month_of
-from meterbook.functions.numeric import exact_product_total, exact_total, lenient_number
+from meterbook.functions.numeric import exact_product_total, lenient_number, total, with_number
 
 # Days of spending that a balance is measured against.
 RECENT_DAYS = 30
@@ -20,8 +20,8 @@ def billing_reconciliation(cost: DataFrame, amount: DataFrame) -> DataFrame:
     """
     key = ["user_id", "period", "model"]
     billed = (
-        cost.groupBy("user_id", month_of("utc_date").alias("period"), "model", "currency")
-        .agg(exact_total("cost").alias("total"))
+        with_number(cost, "cost").groupBy("user_id", month_of("utc_date").alias("period"), "model", "currency")
+        .agg(total().alias("total"))
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("currency", "total"))).alias("billed"))
     )
@@ -45,13 +45,16 @@ def balance_runway(balances: DataFrame, cost: DataFrame) -> DataFrame:
         "user_id", F.col("fetched_at").alias("as_of"), "currency",
         lenient_number("total_balance").alias("total_balance"),
     ).select("*", last_day.cast("string").alias("_to"), F.date_sub(last_day, RECENT_DAYS - 1).cast("string").alias("_from"))
-    spent = cost.where(has_date_shape("utc_date")).select(
-        "user_id", F.col("currency").alias("_currency"), "utc_date", "cost"
+    # One row per account, currency and day, so that a large account is no hot key of the join.
+    spent = (
+        with_number(cost.where(has_date_shape("utc_date")), "cost")
+        .groupBy("user_id", F.col("currency").alias("_currency"), "utc_date")
+        .agg(F.sum("exact").alias("exact"), F.sum("inexact").alias("inexact"))
     )
     recent = current.join(spent, "user_id").where(
         (F.col("_currency") == F.col("currency")) & F.col("utc_date").between(F.col("_from"), F.col("_to"))
     )
-    totals = recent.groupBy("user_id").agg(exact_total("cost").alias("spend_30d"))
+    totals = recent.groupBy("user_id").agg(total().alias("spend_30d"))
     joined = current.join(totals, "user_id", "left").withColumn("spend_30d", F.coalesce("spend_30d", F.lit(0.0)))
     days = F.col("total_balance") / (F.col("spend_30d") / RECENT_DAYS)
     return joined.select(

@@ -4,14 +4,14 @@ Rows carry an arrival order; per key the last arriving row replaces the whole
 row (values are never added, a later NULL overwrites a value, rows differing
 only in non-key columns collapse). Keys compare as exact text.
 
-The merge is ``max_by(values, arrival)`` per key, in two steps. Landed
-records are first collapsed per key with a partial-then-final aggregation, so
-many copies of one hot key are reduced inside each map task before any
-shuffle. Stored rows have unique keys, so they skip that step: they are
-unioned with the collapsed batch and hash-partitioned by key, where each key
-now has at most two rows (no skew), and the last arrival is taken. Arrival ties (equal copies in a stored ledger) are broken by the
-values themselves, so the result is deterministic. Merging is commutative and
-idempotent, so re-applying a batch changes nothing.
+The merge is ``max_by(values, arrival)`` per key. Landed records are first
+collapsed per key with a partial-then-final aggregation, so many copies of one
+hot key are reduced inside each map task before any shuffle. Of the stored rows,
+only those whose key may be in the batch are merged with it: a table of bits says
+which key hashes the batch holds. Its size is fixed, so it is broadcast whatever
+the batch's size, and all other stored rows pass through without a shuffle.
+Arrival ties are broken by the values themselves, so the result is deterministic.
+Merging is commutative and idempotent, so re-applying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ ARRIVAL_FIELDS = ("modification_time", "path", "entry", "record_no")
 LANDED_COLUMNS = ("landed_at", "landed_path", "landed_entry", "landed_record")
 
 
+# Key hashes told apart when a batch is compared with stored rows. The bits of all of
+# them are 2 MB; when a batch holds many keys, some more stored rows are merged.
+HASH_BITS = 23
+
+
 def _arrival(source, modification_time, path, entry, record_no) -> Column:
     return F.struct(
         source.alias("source"),
@@ -92,23 +97,39 @@ def _with_landed_columns(merged: DataFrame, columns) -> DataFrame:
     )
 
 
-def upsert(current: DataFrame, batch: DataFrame, kind: str, keep_arrival: bool = False) -> DataFrame:
-    """Merge landed records over a stored ledger, last write wins per key.
+def _reached(stored: DataFrame, batch: DataFrame, key) -> DataFrame:
+    """Stored rows with ``_reached``: whether the batch may hold their key, and certainly if it does."""
+    number = F.pmod(F.xxhash64(*key), F.lit(1 << HASH_BITS))
+    bit = F.expr("shiftleft(1L, cast(_hash & 63 as int))")
+    words = batch.select(number.alias("_hash")).groupBy(F.shiftright("_hash", 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    numbered = stored.withColumn("_hash", number)
+    found = numbered.join(F.broadcast(words), F.shiftright("_hash", 6) == F.col("_word"), "left")
+    reached = F.coalesce(F.getbit("_bits", F.col("_hash").bitwiseAND(63).cast("int")) == 1, F.lit(False))
+    return found.withColumn("_reached", reached).drop("_hash", "_word", "_bits")
 
-    ``current`` has the ledger columns (and possibly the landed columns);
-    ``batch`` has the ledger columns plus modification_time, path, entry and
-    record_no. Stored keys absent from the batch stay unchanged. With
-    ``keep_arrival`` the result carries the landed columns for storage.
-    """
+
+def merge_parts(current: DataFrame, batch: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The merge of ``upsert`` as stored rows that pass through and merged rows, both with the landed columns."""
     columns = ledger_columns(kind)
     key = ledger_key(kind)
-    stored = current.select(*columns, stored_arrival(current).alias("_arrival"))
+    stored = _reached(current.select(*columns, stored_arrival(current).alias("_arrival")), batch, key)
     landed = latest_per_key(
         batch.select(*columns, landed_arrival().alias("_arrival")), key, columns + ("_arrival",)
     )
-    both = stored.unionByName(landed).repartition(*key)
+    both = stored.where("_reached").drop("_reached").unionByName(landed)
     merged = latest_per_key(both, key, columns + ("_arrival",))
-    return _with_landed_columns(merged, columns) if keep_arrival else merged.select(*columns)
+    return _with_landed_columns(stored.where("NOT _reached"), columns), _with_landed_columns(merged, columns)
+
+
+def upsert(current: DataFrame, batch: DataFrame, kind: str) -> DataFrame:
+    """Merge landed records over a stored ledger, last write wins per key.
+
+    ``current`` has the ledger columns (and possibly the landed columns) and one
+    row per key; ``batch`` has the ledger columns plus modification_time, path,
+    entry and record_no. Stored keys absent from the batch stay unchanged.
+    """
+    settled, merged = merge_parts(current, batch, kind)
+    return settled.unionByName(merged).select(*ledger_columns(kind))
 
 
 def dedupe_batch(batch: DataFrame, kind: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import month_of
-from meterbook.functions.numeric import exact_total, lenient_number
+from meterbook.functions.numeric import lenient_number, total, with_number
 from meterbook.operators.filters import filter_amount, filter_cost, is_cache_type
 from meterbook.schema import AMOUNT_KEY, CACHE_TYPES, COST_KEY
 
@@ -69,7 +69,7 @@ def cost_models(cost: DataFrame) -> DataFrame:
 
 def cost_by_currency(cost: DataFrame) -> DataFrame:
     """currency, total: spend per currency, ascending by currency."""
-    return cost.groupBy("currency").agg(exact_total("cost").alias("total")).orderBy("currency")
+    return with_number(cost, "cost").groupBy("currency").agg(total().alias("total")).orderBy("currency")
 
 
 def cost_summary(cost: DataFrame, group_by: str = "day", by=(), **filters) -> DataFrame:
@@ -82,9 +82,9 @@ def cost_summary(cost: DataFrame, group_by: str = "day", by=(), **filters) -> Da
     currency ascending.
     """
     by = list(by)
-    rows = filter_cost(cost, **filters)
+    rows = with_number(filter_cost(cost, **filters), "cost")
     summary = rows.groupBy(*by, _period(group_by).alias("period"), "currency").agg(
-        exact_total("cost").alias("total_cost")
+        total().alias("total_cost")
     )
     return _ordered(summary, by, ["period"], ["currency"])
 
@@ -110,9 +110,9 @@ def amount_by_type(amount: DataFrame, by=(), group_by: str | None = None, **filt
     type ascending.
     """
     by = list(by)
-    rows = filter_amount(amount, **filters)
+    rows = with_number(filter_amount(amount, **filters), "amount")
     period = [] if group_by not in _GROUPINGS else [_period(group_by).alias("period")]
-    totals = rows.groupBy(*by, *period, "type").agg(exact_total("amount").alias("total_amount"))
+    totals = rows.groupBy(*by, *period, "type").agg(total().alias("total_amount"))
     return _ordered(totals, by, ["period"] if period else [], ["type"])
 
 
@@ -124,13 +124,13 @@ def cache_tokens(amount: DataFrame, group_by: str = "none", by=(), **filters) ->
     the two cache metrics gives no rows; absent metrics get no zero row.
     """
     by = list(by)
-    rows = filter_amount(amount, **filters).where(is_cache_type())
+    rows = with_number(filter_amount(amount, **filters).where(is_cache_type()), "amount")
     if group_by == "day":
         totals = rows.groupBy(*by, "utc_date", "type").agg(
-            exact_total("amount").alias("total_amount")
+            total().alias("total_amount")
         )
         return _ordered(totals, by, ["utc_date"], ["type"])
-    totals = rows.groupBy(*by, "type").agg(exact_total("amount").alias("total_amount"))
+    totals = rows.groupBy(*by, "type").agg(total().alias("total_amount"))
     return _ordered(totals, by, [], ["type"])
 
 
@@ -169,29 +169,42 @@ def dashboard(cost: DataFrame, amount: DataFrame) -> DataFrame:
     small results, so all parts describe the same ledger state. Empty
     ledgers give NULL dates, empty lists and zero counts.
     """
-    cost_part = cost.groupBy(F.col("currency").alias("grp")).agg(
-        exact_total("cost").alias("total"),
-        F.count(F.lit(1)).alias("n"),
-        F.min("utc_date").alias("lo"),
-        F.max("utc_date").alias("hi"),
-    ).withColumn("ledger", F.lit("cost"))
-    amount_part = amount.groupBy(F.col("type").alias("grp")).agg(
-        exact_total("amount").alias("total"),
-        F.count(F.lit(1)).alias("n"),
-        F.min("utc_date").alias("lo"),
-        F.max("utc_date").alias("hi"),
-    ).withColumn("ledger", F.lit("amount"))
-    parts = cost_part.unionByName(amount_part)
+    def part(rows: DataFrame, item: str, value: str) -> DataFrame:
+        return with_number(rows, value).groupBy(F.col(item).alias("grp")).agg(
+            total().alias("total"),
+            F.count(F.lit(1)).alias("n"),
+            F.min("utc_date").alias("lo"),
+            F.max("utc_date").alias("hi"),
+        )
+
+    return _overview(part(cost, "currency", "cost"), part(amount, "type", "amount"))
+
+
+def dashboard_from_summaries(cost: DataFrame, amount: DataFrame) -> DataFrame:
+    """``dashboard`` answered from the stored summaries of both ledgers."""
+    def part(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(F.col("item").alias("grp")).agg(
+            total().alias("total"),
+            F.sum("rows").alias("n"),
+            F.min("min_date").alias("lo"),
+            F.max("max_date").alias("hi"),
+        )
+
+    return _overview(part(cost), part(amount))
+
+
+def _overview(cost: DataFrame, amount: DataFrame) -> DataFrame:
+    """One row from the totals, row counts and date ranges per currency and per metric."""
+    parts = cost.withColumn("ledger", F.lit("cost")).unionByName(amount.withColumn("ledger", F.lit("amount")))
     is_cost = F.col("ledger") == "cost"
-    total = F.coalesce(F.col("total"), F.lit(0)).cast("double")
     one = parts.agg(
         F.struct(F.min("lo").alias("min_date"), F.max("hi").alias("max_date")).alias("date_range"),
         F.sort_array(
-            F.collect_list(F.when(is_cost, F.struct(F.col("grp").alias("currency"), total.alias("total"))))
+            F.collect_list(F.when(is_cost, F.struct(F.col("grp").alias("currency"), F.col("total"))))
         ).alias("total_cost_by_currency"),
         F.sort_array(
             F.collect_list(
-                F.when(~is_cost, F.struct(F.col("grp").alias("type"), total.alias("total_amount")))
+                F.when(~is_cost, F.struct(F.col("grp").alias("type"), F.col("total").alias("total_amount")))
             )
         ).alias("amount_by_type"),
         F.struct(

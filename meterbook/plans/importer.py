@@ -11,14 +11,13 @@ micro-batch):
    and any retry after a lost executor, start from it.
 2. Per ledger, explode the accepted documents into records, normalise them,
    and merge them last-write-wins over the stored rows of the month and
-   account-bucket folders they touch only (the touched list is small and
-   read on the driver; the stored ledger is pruned to those folders).
-3. Replace exactly those month-bucket folders in the ledger (dynamic
-   partition overwrite); an export holds one account, so an import touches
-   one bucket of each of its months.
-   The merged rows are complete in a pending table before any folder is
-   replaced, so the job reads the old months while it runs, and an import
-   that follows a failure first finishes the replacement. Other months are
+   account-bucket folders they touch only (the names of touched folders are
+   read on the driver, and only those folders are listed and scanned).
+3. Replace exactly those month-bucket folders in the ledger; an export holds
+   one account, so an import touches one bucket of each of its months.
+   The merged rows are complete beside the ledger before any folder is
+   replaced, so the ledger can be read while the import merges, and an import
+   that follows a failure first ends the replacement. Other months are
    not rewritten. Merges are idempotent, so re-running an import converges
    to the same ledger.
 4. Report one row per landed file: its status and record counts.
@@ -39,28 +38,22 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.operators.merge import upsert
+from meterbook.operators.merge import merge_parts
 from meterbook.operators.normalize import normalize
 from meterbook.sources.csv_files import explode_records
 from meterbook.sources.exports import parsed_landed_files
 from meterbook.sources.landing import CSV_FILE, ZIP_FILE, base_name, file_kind, is_partial_download
 from meterbook.sources.store import (
-    batch_partition_key,
     ensure_ledgers,
-    partition_key,
-    partitions_filter,
-    read_ledger,
-    write_buckets,
+    prepare_write,
+    publish_writes,
+    read_touched,
+    touched_folders,
 )
 from meterbook.sources.tables import new_work_dir
 
 REPORT_COLUMNS = ("path", "status", "cost_rows", "amount_rows", "rejected_files")
 
-# Touched month-bucket folders are listed on the driver (for partition
-# pruning) up to this many; beyond it the stored ledger is narrowed with a
-# semi-join instead.
-MAX_LISTED_PARTITIONS = 10_000
-
 # Archives are whole rows in the Arrow batches of the ZIP reader; keep batches
 # small so a task never holds thousands of archives at once.
 ARROW_RECORDS_PER_BATCH = "64"
@@ -144,59 +137,31 @@ def accepted_records(staged: DataFrame, kind: str) -> DataFrame:
     return normalize(records, kind, keep=["path", "entry", "modification_time", "record_no"])
 
 
-def touched_partitions(batch: DataFrame):
-    """The stored folders a batch will replace: ``(keys, touched)``.
-
-    ``keys`` lists the ``month/bucket`` keys when there are at most
-    ``MAX_LISTED_PARTITIONS`` (read on the driver, for partition pruning),
-    else it is ``None`` and ``touched`` (a one-column DataFrame of keys) stands
-    for them.
-    """
-    touched = batch.select(batch_partition_key().alias("_part")).distinct()
-    found = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(found) <= MAX_LISTED_PARTITIONS:
-        return sorted(r[0] for r in found), touched
-    return None, touched
-
-
-def stored_partitions(
-    spark: SparkSession, warehouse: str, kind: str, keys, touched: DataFrame, with_arrival: bool = True
-) -> DataFrame:
-    """The stored rows of the touched folders."""
-    stored = read_ledger(spark, warehouse, kind, with_arrival=with_arrival)
-    if keys is not None:
-        return stored.where(partitions_filter(keys))
-    return stored.join(touched, partition_key() == touched["_part"], "left_semi")
-
-
-def merge_into_ledger(
-    spark: SparkSession,
-    batch: DataFrame,
-    warehouse: str,
-    kind: str,
-    base: DataFrame | None = None,
-    touched=None,
-) -> list[str]:
-    """Merge records into the stored ledger; rewrite only the touched
-    month-bucket folders.
+def prepare_merge(
+    spark: SparkSession, batch: DataFrame, warehouse: str, kind: str, base: DataFrame | None = None
+) -> None:
+    """Merge records over the stored ledger, beside it; ``publish_writes`` then replaces the touched folders.
 
     With ``base`` (a ledger table not yet in the store, such as an existing
     ledger being brought under management) the merge runs over all of its
-    rows instead and the whole merged ledger is written once. ``touched``
-    may pass the result of ``touched_partitions`` computed earlier.
-
-    Returns the ``month/bucket`` folders written (``None`` when ``base`` was
-    given or there were too many to list).
+    rows instead and the whole merged ledger is written once.
     """
     if base is not None:
-        write_buckets(upsert(base, batch, kind, keep_arrival=True), warehouse, kind)
-        return None
-    keys, touched_df = touched or touched_partitions(batch)
-    if keys == []:
-        return []
-    current = stored_partitions(spark, warehouse, kind, keys, touched_df)
-    write_buckets(upsert(current, batch, kind, keep_arrival=True), warehouse, kind)
-    return keys
+        settled, merged = merge_parts(base, batch, kind)
+        prepare_write(settled.unionByName(merged), warehouse, kind)
+        return
+    touched = touched_folders(batch)
+    if touched:
+        settled, merged = merge_parts(read_touched(spark, warehouse, kind, touched), batch, kind)
+        prepare_write(merged, warehouse, kind, settled=settled)
+
+
+def merge_into_ledger(
+    spark: SparkSession, batch: DataFrame, warehouse: str, kind: str, base: DataFrame | None = None
+) -> None:
+    """Merge records into the stored ledger; rewrite only the touched month-bucket folders."""
+    prepare_merge(spark, batch, warehouse, kind, base)
+    publish_writes(spark, warehouse, kind)
 
 
 def file_report(files: DataFrame, staged: DataFrame) -> DataFrame:

@@ -20,21 +20,28 @@ from pyspark.sql import functions as F
 from meterbook.operators import listings, reports
 from meterbook.operators.merge import dedupe_batch
 from meterbook.operators.normalize import normalize
+from meterbook.operators.summaries import month_summaries
 from meterbook.plans.importer import (
     REPORT_COLUMNS,
     accepted_records,
     files_since,
     import_exports,
-    merge_into_ledger,
+    prepare_merge,
     spread_files,
     stage_landed_files,
-    touched_partitions,
 )
 from meterbook.schema import COST_KEY, ledger_columns
 from meterbook.sources import archives, csv_files, landing
 from meterbook.sources.csv_files import explode_records
 from meterbook.sources.exports import parsed_landed_files
-from meterbook.sources.store import ensure_ledgers, frozen_view, month_inventory, read_ledger, write_ledger
+from meterbook.sources.store import (
+    ensure_ledgers,
+    month_inventory,
+    publish_writes,
+    read_ledger,
+    read_summaries,
+    write_ledger,
+)
 from meterbook.sources.tables import new_work_dir, read_table
 
 
@@ -189,9 +196,11 @@ def import_since(spark: SparkSession, folder: str, since: str = "2026-06-01 00:0
 
 
 def import_then_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Import all landed exports, then the dashboard over the merged ledgers."""
+    """Import all landed exports, then the dashboard of the merged ledgers from their stored summaries."""
     warehouse, _ = _import(spark, folder, _files(spark, folder), ("cost", "amount"))
-    return reports.dashboard(_ledger(spark, warehouse, "cost"), _ledger(spark, warehouse, "amount"))
+    return reports.dashboard_from_summaries(
+        read_summaries(spark, warehouse, "cost"), read_summaries(spark, warehouse, "amount")
+    )
 
 
 def import_then_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,33 +236,43 @@ def ledger_month_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return month_inventory(spark, warehouse, "cost").unionByName(month_inventory(spark, warehouse, "amount"))
 
 
+def month_summaries_after_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored monthly summaries of both ledgers once all landed files are imported.
+
+    The import renews only the summaries of months that received records.
+    """
+    warehouse = seeded_warehouse(spark, folder)
+    import_exports(spark, _files(spark, folder), warehouse)
+    cost, amount = (month_summaries(read_summaries(spark, warehouse, kind), kind) for kind in ("cost", "amount"))
+    return cost.unionByName(amount)
+
+
 def _answers_during_import(spark: SparkSession, folder: str, kinds, answer) -> DataFrame:
-    """What ``answer`` gives while an import rewrites ledger folders, and after it.
+    """What ``answer`` gives while an import merges into the ledgers, and after it.
 
     The stored ledgers of ``kinds`` are put in a fresh warehouse and the landed
-    files are staged. Before anything is rewritten, each ledger gets a frozen view
-    (the folders the import will replace are copied; the rest is read in place).
-    The import then runs in a background thread while ``answer`` reads the frozen
-    views; once the import is done it reads the updated store. The answers are
-    labelled ``before_import`` and ``after_import`` in ``ledger_state``: each
-    describes one consistent ledger state, never a mix.
+    files are staged. The import then merges in a background thread, beside the
+    ledgers, while ``answer`` reads them in place. Merged folders are moved in only
+    when both are done, so the first answers are given before the import ends. The
+    answers are labelled ``before_import`` and ``after_import`` in
+    ``ledger_state``: each describes one consistent ledger state, never a mix.
     """
     warehouse = seeded_warehouse(spark, folder, kinds)
     ensure_ledgers(spark, warehouse)
     work = new_work_dir(spark, "import")
     staged = stage_landed_files(spark, _files(spark, folder), work)
-    batches = {k: accepted_records(staged, k) for k in ("cost", "amount")}
-    touched = {k: touched_partitions(b) for k, b in batches.items()}
-    views = {k: frozen_view(spark, warehouse, k, touched[k][0]) for k in kinds}
 
-    def rewrite():
-        for k, b in batches.items():
-            merge_into_ledger(spark, b, warehouse, k, touched=touched[k])
+    def merge():
+        for k in ("cost", "amount"):
+            prepare_merge(spark, accepted_records(staged, k), warehouse, k)
 
     with ThreadPoolExecutor(1, "ledger-import") as background:
-        importing = background.submit(rewrite)
-        answer(views).write.parquet(f"{work}/answers/ledger_state=before_import")
-        importing.result()
+        merging = background.submit(merge)
+        stored = {k: _ledger(spark, warehouse, k) for k in kinds}
+        answer(stored).write.parquet(f"{work}/answers/ledger_state=before_import")
+        merging.result()
+    for k in ("cost", "amount"):
+        publish_writes(spark, warehouse, k)
     stored = {k: _ledger(spark, warehouse, k) for k in kinds}
     answer(stored).write.parquet(f"{work}/answers/ledger_state=after_import")
     answers = spark.read.parquet(f"{work}/answers")

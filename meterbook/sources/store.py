@@ -1,12 +1,26 @@
-"""The ledger store: Parquet partitioned by month.
+"""The ledger store: Parquet partitioned by month, with monthly summaries.
 
 A warehouse folder holds ``usage_cost/`` and ``usage_amount/``, each
 partitioned by ``utc_month`` (the first 7 characters of ``utc_date``, whatever
 their shape) and, inside a month, by ``user_bucket`` (a hash bucket of
-``user_id``). Writes replace only the month-bucket folders present in the
-written rows (dynamic partition overwrite), so untouched months, and untouched
-accounts of a month, keep their files. Reads use an explicit schema, so
-partition folders are never type-inferred.
+``user_id``). Reads use an explicit schema, so partition folders are never
+type-inferred.
+
+A write has three steps, each finished before the next begins:
+
+1. New folders are written below ``writes/<ledger>/<write>/new``.
+2. An empty folder ``ready-...`` beside them marks them as complete. It is the
+   store's own mark and doesn't depend on any setting of the cluster.
+3. The folders are moved into the ledger, and those that they replace to ``old``.
+
+No row is written twice. If a job stops before step 3 has ended, the next write
+ends it; a write without the mark never happened. Replaced folders stay in
+``old``, so the ledger as it was before a write can be read without a copy until
+you delete the write's folder. The store itself deletes nothing.
+
+``usage_cost_summaries/`` and ``usage_amount_summaries/`` hold row counts, totals
+and date ranges per month, bucket and currency or metric. A write renews them for
+its months from the rows that it brings, and moves them with its rows.
 
 Rows that came from landed files also keep when they arrived (the landed
 columns of ``meterbook.operators.merge``), so later merges resolve by arrival
@@ -19,14 +33,19 @@ keep using the raw column so month pruning still applies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from meterbook.functions.buckets import user_bucket
 from meterbook.functions.dates import month_of
 from meterbook.operators.merge import LANDED_COLUMNS
+from meterbook.operators.summaries import SUMMARY_SCHEMA, summarize
 from meterbook.schema import (
     BUCKET_COLUMN,
     MONTH_COLUMN,
@@ -34,12 +53,26 @@ from meterbook.schema import (
     ledger_name,
     string_struct,
 )
+from meterbook.sources.folders import Folders
+
+# Folders moved at the same time; moving one is a few calls to the file system.
+MOVES_AT_ONCE = 16
+# The mark of a complete write says whether it replaces whole months or single buckets.
+READY_MONTHS, READY_BUCKETS, DONE = "ready-months", "ready-buckets", "done"
 
 
 def ledger_path(warehouse: str, kind: str) -> str:
     return f"{warehouse.rstrip('/')}/{ledger_name(kind)}"
 
 
+def summaries_path(warehouse: str, kind: str) -> str:
+    return f"{ledger_path(warehouse, kind)}_summaries"
+
+
+def writes_path(warehouse: str, kind: str) -> str:
+    return f"{warehouse.rstrip('/')}/writes/{ledger_name(kind)}"
+
+
 def ledger_schema(kind: str, with_arrival: bool = False) -> T.StructType:
     schema = string_struct(ledger_columns(kind))
     if with_arrival:
@@ -52,109 +85,124 @@ def ledger_schema(kind: str, with_arrival: bool = False) -> T.StructType:
     return schema.add(MONTH_COLUMN, T.StringType()).add(BUCKET_COLUMN, T.IntegerType())
 
 
-def pending_path(warehouse: str, kind: str, whole_months: bool = False) -> str:
-    """Where rows wait, complete, until they have replaced their folders, or whole months, of the ledger."""
-    return f"{warehouse.rstrip('/')}/pending_{'months_of_' if whole_months else ''}{ledger_name(kind)}"
-
-
 def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
     """Write ledger rows, replacing all rows of the months they cover."""
-    _replace(df, warehouse, kind, whole_months=True)
+    prepare_write(df, warehouse, kind, whole_months=True)
+    publish_writes(df.sparkSession, warehouse, kind)
 
 
-def write_buckets(df: DataFrame, warehouse: str, kind: str) -> None:
-    """Write ledger rows, replacing only the month-bucket folders they cover."""
-    _replace(df, warehouse, kind, whole_months=False)
-
-
-def _replace(df: DataFrame, warehouse: str, kind: str, whole_months: bool) -> None:
-    """Write ledger rows over the folders or months they cover.
-
-    Spark deletes a folder before it moves the new one into its place, so a job
-    that dies in between would lose stored rows. The rows are therefore written
-    to a pending table first. If replacing the folders is cut short, the next
-    write or import finishes it from there.
+def prepare_write(
+    df: DataFrame, warehouse: str, kind: str, whole_months: bool = False, settled: DataFrame | None = None
+) -> None:
+    """Write ledger rows beside the ledger, complete and marked, for ``publish_writes`` to move in.
 
+    They replace the month-bucket folders that they cover, or whole months.
     Rows are rebalanced by partition first: adaptive execution gives each
     month-bucket folder its own tasks, splitting a large one into chunks of
     the advisory size and packing small ones together, so a folder gets a few
     large files rather than one small file per upstream task, and no task
-    holds a whole big month.
+    holds a whole big month. ``settled`` are further rows of the same folders
+    that come straight from the store; they lie together already and are
+    written without a shuffle.
     """
     spark = df.sparkSession
     ensure_ledger(spark, warehouse, kind)
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    write = f"{writes_path(warehouse, kind)}/{started}-{uuid.uuid4().hex[:8]}"
+    rows = _placed(df, kind).hint("rebalance", MONTH_COLUMN, BUCKET_COLUMN)
+    if settled is not None:
+        rows = rows.unionByName(_placed(settled, kind), allowMissingColumns=True)
+    (
+        # Sorted by date inside a folder, so files carry useful statistics for date filters.
+        rows.sortWithinPartitions(MONTH_COLUMN, BUCKET_COLUMN, "utc_date")
+        .write.partitionBy(MONTH_COLUMN, BUCKET_COLUMN)
+        .parquet(f"{write}/new/rows")
+    )
+    _renew_summaries(spark, warehouse, kind, write, whole_months)
+    Folders(spark).make(f"{write}/{READY_MONTHS if whole_months else READY_BUCKETS}")
+
+
+def _placed(df: DataFrame, kind: str) -> DataFrame:
+    """Ledger rows with the folders that they belong to."""
     columns = list(ledger_columns(kind)) + [c for c in LANDED_COLUMNS if c in df.columns]
-    out = df.select(
+    return df.select(
         *columns, month_of("utc_date").alias(MONTH_COLUMN), user_bucket("user_id").alias(BUCKET_COLUMN)
     )
-    path = pending_path(warehouse, kind, whole_months)
-    _overwrite(out.hint("rebalance", MONTH_COLUMN, BUCKET_COLUMN), path, "static")
-    finish_pending_write(spark, warehouse, kind)
 
 
-def finish_pending_write(spark: SparkSession, warehouse: str, kind: str) -> None:
-    """Replace the ledger folders for which complete rows are pending, if there are any.
+def _renew_summaries(spark: SparkSession, warehouse: str, kind: str, write: str, whole_months: bool) -> None:
+    """Summarise the written rows; buckets that the write leaves alone keep their summaries."""
+    rows = spark.read.schema(ledger_schema(kind, with_arrival=True)).parquet(f"{write}/new/rows")
+    renewed = summarize(rows, kind)
+    if not whole_months:
+        months = Folders(spark).names(f"{write}/new/rows")
+        stored = _read_folders(spark, summaries_path(warehouse, kind), months, SUMMARY_SCHEMA)
+        covered = rows.select(F.col(MONTH_COLUMN).alias("_month"), F.col(BUCKET_COLUMN).alias("_bucket")).distinct()
+        same_folder = F.col(MONTH_COLUMN).eqNullSafe(F.col("_month")) & (F.col(BUCKET_COLUMN) == F.col("_bucket"))
+        renewed = renewed.unionByName(stored.join(covered, same_folder, "left_anti"))
+    renewed.repartition(MONTH_COLUMN).write.partitionBy(MONTH_COLUMN).parquet(f"{write}/new/summaries")
 
-    Doing it again gives the same ledger. An incomplete pending table is left
-    alone: its write never reached the ledger.
-    """
-    schema = ledger_schema(kind, with_arrival=True)
-    for whole_months in (True, False):
-        path = pending_path(warehouse, kind, whole_months)
-        if not _holds_complete_rows(spark, path):
-            continue
-        rows = spark.read.schema(schema).parquet(path)
-        if whole_months:
-            _empty_other_buckets(rows, warehouse, kind)
-        _overwrite(rows, ledger_path(warehouse, kind), "dynamic")
-        _overwrite(spark.createDataFrame([], schema), path, "static")
-
-
-def _empty_other_buckets(rows: DataFrame, warehouse: str, kind: str) -> None:
-    """Replace the months of ``rows`` that have stored buckets which ``rows`` lack.
-
-    Such buckets would outlive a write that replaces only the folders of its rows.
-    """
-    spark = rows.sparkSession
-    new, stored = (d.select(MONTH_COLUMN, BUCKET_COLUMN).distinct().alias(name)
-                   for d, name in ((rows, "new"), (read_ledger(spark, warehouse, kind), "stored")))
-    same_month = F.col(f"new.{MONTH_COLUMN}").eqNullSafe(F.col(f"stored.{MONTH_COLUMN}"))
-    same_folder = same_month & (F.col(f"new.{BUCKET_COLUMN}") == F.col(f"stored.{BUCKET_COLUMN}"))
-    left_over = stored.join(new, same_month, "left_semi").join(new, same_folder, "left_anti")
-    folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-    for (month,) in left_over.select(MONTH_COLUMN).distinct().collect():
-        of_month = rows.where(F.col(MONTH_COLUMN).eqNullSafe(F.lit(month))).drop(MONTH_COLUMN)
-        (
-            of_month.sortWithinPartitions(BUCKET_COLUMN, "utc_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(f"{ledger_path(warehouse, kind)}/{folder_name(MONTH_COLUMN, month)}")
-        )
 
+def publish_writes(spark: SparkSession, warehouse: str, kind: str) -> None:
+    """Move the folders of complete writes into the ledger, oldest write first.
 
-def _overwrite(rows: DataFrame, path: str, mode: str) -> None:
-    """Write partitioned rows over all folders (``static``) or only over their own (``dynamic``).
-
-    Rows are sorted by date inside a folder, so files carry useful row-group
-    statistics for date filters.
+    Also ends what an earlier job left half done; a folder is either still in
+    ``new`` or already in its place.
     """
-    (
-        rows.sortWithinPartitions(MONTH_COLUMN, BUCKET_COLUMN, "utc_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy(MONTH_COLUMN, BUCKET_COLUMN)
-        .parquet(path)
-    )
-
-
-def _holds_complete_rows(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` was committed and left partition folders."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-        return False
-    return any(f.isDirectory() for f in files.listStatus(folder))
+    folders = Folders(spark)
+    for name in folders.names(writes_path(warehouse, kind)):
+        write = f"{writes_path(warehouse, kind)}/{name}"
+        for mark in (READY_MONTHS, READY_BUCKETS):
+            if folders.exists(f"{write}/{mark}"):
+                months = folders.names(f"{write}/new/rows")
+                moved = [("rows", month) for month in months]
+                if mark == READY_BUCKETS:
+                    moved = [("rows", f"{m}/{b}") for m in months for b in folders.names(f"{write}/new/rows/{m}")]
+                moved += [("summaries", month) for month in folders.names(f"{write}/new/summaries")]
+                places = {"rows": ledger_path(warehouse, kind), "summaries": summaries_path(warehouse, kind)}
+                with ThreadPoolExecutor(MOVES_AT_ONCE, "ledger-folders") as pool:
+                    list(pool.map(lambda m: _exchange(folders, write, places[m[0]], *m), moved))
+                folders.move(f"{write}/{mark}", f"{write}/{DONE}")
+
+
+def _exchange(folders: Folders, write: str, place: str, part: str, name: str) -> None:
+    """Put one new folder in its place and keep the one that stood there."""
+    target, old = f"{place}/{name}", f"{write}/old/{part}/{name}"
+    if folders.exists(target):
+        folders.move(target, old)
+    else:
+        folders.make(old)  # nothing stood there
+    folders.move(f"{write}/new/{part}/{name}", target)
+
+
+def _read_folders(spark: SparkSession, place: str, names: Iterable[str], schema: T.StructType) -> DataFrame:
+    """The rows of some partition folders below ``place``; those that don't exist hold none."""
+    folders = Folders(spark)
+    stored: dict[str, set[str]] = {"": set(folders.names(place))}
+    found = []
+    for name in names:
+        month, _, bucket = name.partition("/")
+        if month in stored[""] and bucket and month not in stored:
+            stored[month] = set(folders.names(f"{place}/{month}"))
+        if month in stored[""] and (not bucket or bucket in stored[month]):
+            found.append(f"{place}/{name}")
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", place).parquet(*found)
+
+
+def touched_folders(batch: DataFrame) -> list[str]:
+    """The month-bucket folders that ledger rows belong to; a store has no more than its files' folders."""
+    spark = batch.sparkSession
+    name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    months = batch.groupBy(month_of("utc_date").alias("month")).agg(F.collect_set(user_bucket("user_id")).alias("buckets"))
+    return sorted(
+        f"{name(MONTH_COLUMN, month)}/{BUCKET_COLUMN}={bucket}" for month, buckets in months.collect() for bucket in buckets)
+
+
+def read_touched(spark: SparkSession, warehouse: str, kind: str, names: Iterable[str]) -> DataFrame:
+    """The stored rows of some month-bucket folders, with the landed columns."""
+    return _read_folders(spark, ledger_path(warehouse, kind), names, ledger_schema(kind, with_arrival=True))
 
 
 def read_ledger(
@@ -169,19 +217,38 @@ def read_ledger(
     return spark.read.schema(schema).parquet(ledger_path(warehouse, kind))
 
 
-def ledger_exists(spark: SparkSession, warehouse: str, kind: str) -> bool:
-    try:
-        read_ledger(spark, warehouse, kind)
-        return True
-    except AnalysisException:
-        return False
+def ledger_before_write(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
+    """The ledger as it was before its last write.
+
+    Reads the folders that the write replaced from where they were moved, and
+    all others in place.
+    """
+    folders, writes = Folders(spark), writes_path(warehouse, kind)
+    done = [name for name in folders.names(writes) if folders.exists(f"{writes}/{name}/{DONE}")]
+    if not done:
+        return read_ledger(spark, warehouse, kind)
+    old, place, schema = f"{writes}/{done[-1]}/old/rows", ledger_path(warehouse, kind), ledger_schema(kind)
+    kept = []
+    for month in folders.names(place):
+        replaced = set(folders.names(f"{old}/{month}"))
+        if not folders.exists(f"{old}/{month}"):
+            kept.append(month)
+        elif folders.exists(f"{writes}/{done[-1]}/new/rows/{month}"):  # the write moved single buckets
+            kept += [f"{month}/{b}" for b in folders.names(f"{place}/{month}") if b not in replaced]
+    replaced = spark.read.schema(schema).parquet(old) if folders.exists(old) else spark.createDataFrame([], schema)
+    return _read_folders(spark, place, kept, schema).unionByName(replaced)
+
+
+def read_summaries(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
+    """The stored summaries of a ledger (``meterbook.operators.summaries``)."""
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(summaries_path(warehouse, kind))
 
 
 def ensure_ledger(spark: SparkSession, warehouse: str, kind: str) -> None:
-    """Finish a write that was cut short, and create the ledger, empty, where it does not exist yet."""
-    finish_pending_write(spark, warehouse, kind)
-    if not ledger_exists(spark, warehouse, kind):
-        _overwrite(spark.createDataFrame([], ledger_schema(kind)), ledger_path(warehouse, kind), "dynamic")
+    """End a write that was cut short, and create the ledger, empty, where it does not exist yet."""
+    publish_writes(spark, warehouse, kind)
+    for path in (ledger_path(warehouse, kind), summaries_path(warehouse, kind)):
+        Folders(spark).make(path)
 
 
 def ensure_ledgers(spark: SparkSession, warehouse: str, skip=()) -> None:
@@ -191,37 +258,6 @@ def ensure_ledgers(spark: SparkSession, warehouse: str, skip=()) -> None:
             ensure_ledger(spark, warehouse, kind)
 
 
-def partition_key() -> Column:
-    """One text per stored partition: ``<month>/<bucket>`` ('' for the
-    empty month). A predicate on it prunes partition folders."""
-    return F.concat(
-        F.coalesce(F.col(MONTH_COLUMN), F.lit("")), F.lit("/"), F.col(BUCKET_COLUMN).cast("string")
-    )
-
-
-def batch_partition_key() -> Column:
-    """``partition_key`` computed from ledger rows that are not stored yet."""
-    return F.concat(
-        F.coalesce(month_of("utc_date"), F.lit("")), F.lit("/"), user_bucket("user_id").cast("string")
-    )
-
-
-def partitions_filter(keys) -> Column:
-    """Rows of the given stored partitions (``partition_key`` values)."""
-    keys = list(keys)
-    return partition_key().isin(*keys) if keys else F.lit(False)
-
-
-def month_filter(months) -> Column:
-    """Rows of the given months; the empty month is the NULL partition."""
-    months = list(months)
-    named = [m for m in months if m not in ("", None)]
-    condition = F.col(MONTH_COLUMN).isin(*named) if named else F.lit(False)
-    if any(m in ("", None) for m in months):
-        condition = condition | F.col(MONTH_COLUMN).isNull()
-    return condition
-
-
 def with_month_text(df: DataFrame) -> DataFrame:
     """The stored rows with their month as text ('' for an empty date, not
     NULL) and without the bucket column."""
@@ -241,28 +277,3 @@ def month_inventory(spark: SparkSession, warehouse: str, kind: str) -> DataFrame
     return per_file.groupBy(F.lit(kind).alias("ledger"), MONTH_COLUMN).agg(
         F.sum("rows").alias("rows"), F.count("file").alias("files"), F.max("landed").alias("rewritten")
     )
-
-
-def frozen_view(spark: SparkSession, warehouse: str, kind: str, keys) -> DataFrame:
-    """The stored ledger as it is now, safe to read while an import replaces
-    the folders ``keys`` (``month/bucket`` keys, as listed by the import;
-    ``None`` when there were too many to list).
-
-    Plain Parquet has no snapshots, so the folders about to be replaced are
-    copied first (a reliable checkpoint in the shared folder); all other
-    folders are read in place, since an import never touches them. The file
-    listing is taken now, so folders created later are not seen either.
-    """
-    from meterbook.sources.tables import shared_dir
-
-    stored = read_ledger(spark, warehouse, kind)
-    if keys == []:
-        return stored
-    shared_dir(spark)
-    if keys is None:
-        # Too many folders to list: they cannot be pruned away from the
-        # in-place read, and such an import rewrites most of the ledger
-        # anyway, so the whole ledger is frozen.
-        return stored.checkpoint(eager=True)
-    changing, unchanged = stored.where(partitions_filter(keys)), stored.where(~partitions_filter(keys))
-    return unchanged.unionByName(changing.checkpoint(eager=True))

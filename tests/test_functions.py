@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.csvtext import csv_fields, csv_records, header_names
 from meterbook.functions.dates import has_date_shape, is_date_shaped, month_of
-from meterbook.functions.numeric import exact_total, lenient_number
+from meterbook.functions.numeric import lenient_number, total, with_number
 from meterbook.functions.paging import page_bounds
 
 NUMBERS = [
@@ -40,17 +40,17 @@ def test_lenient_number(spark):
         assert math.isclose(value, want, abs_tol=1e-12), text
 
 
-def test_exact_total_of_blank_group_is_zero(spark):
+def test_total_of_blank_group_is_zero(spark):
     df = spark.createDataFrame([("a", None), ("a", "  "), ("b", "0.1"), ("b", "0.2")], "g string, t string")
-    got = dict(df.groupBy("g").agg(exact_total("t").alias("s")).collect())
+    got = dict(with_number(df, "t").groupBy("g").agg(total().alias("s")).collect())
     assert got == {"a": 0.0, "b": 0.3}  # exact decimals: 0.1 + 0.2 is 0.3
 
 
 def test_tiny_and_huge_numbers_count(spark):
     df = spark.createDataFrame([("1e-13",), ("1e30",), ("0.10",)], "t string")
     assert [r[0] for r in df.select(lenient_number("t")).collect()] == [1e-13, 1e30, 0.1]
-    assert df.where("t <> '1e30'").agg(exact_total("t")).first()[0] == 0.1 + 1e-13
-    assert df.agg(exact_total("t")).first()[0] == 1e30
+    assert with_number(df.where("t <> '1e30'"), "t").agg(total()).first()[0] == 0.1 + 1e-13
+    assert with_number(df, "t").agg(total()).first()[0] == 1e30
 
 
 @pytest.mark.parametrize(

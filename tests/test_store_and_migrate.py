@@ -9,11 +9,17 @@ import os
 
 import pytest
 
+from meterbook.operators import reports
+from meterbook.operators.merge import merge_parts
 from meterbook.operators.migrate import MigrationError, migrate_amount, migrate_cost
+from meterbook.operators.summaries import month_summaries
+from meterbook.plans import importer
 from meterbook.schema import COST_SCHEMA
 from meterbook.sources import store
+from meterbook.sources.folders import Folders
 from meterbook.sources.store import read_ledger, with_month_text, write_ledger
 from meterbook.sources.tables import new_work_dir
+from tests.conftest import assert_same_rows
 
 
 def _local(path: str) -> str:
@@ -63,30 +69,58 @@ def test_writing_a_month_replaces_all_of_it(spark):
     assert june and june.items() <= _files_of(warehouse).items()
 
 
-def test_a_write_cut_short_is_finished_by_the_next(spark, monkeypatch):
+def _values(df):
+    return sorted(map(tuple, df.select(*COST_SCHEMA.fieldNames()).collect()))
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_a_write_cut_short_is_ended_by_the_next(spark, monkeypatch, moves):
     warehouse = new_work_dir(spark, "store")
-    old = [(f"u{n}", "2026-05-01", "chat", "Paid", "1", "CNY") for n in range(40)]
+    old = [(f"u{n}", f"2026-0{n % 3 + 1}-01", "chat", "Paid", "1", "CNY") for n in range(40)]
     write_ledger(spark.createDataFrame(old, COST_SCHEMA), warehouse, "cost")
     new = [r[:4] + ("2", "CNY") for r in old]
-    overwrite = store._overwrite
+    move, left = Folders.move, [moves]
 
-    def stop_between_delete_and_move(rows, path, mode):
-        if mode == "dynamic":
-            for file in _files_of(path):
-                os.remove(file)
+    def stop_after_some_moves(self, source, target):
+        if not left[0]:
             raise RuntimeError("stopped")
-        overwrite(rows, path, mode)
+        left[0] -= 1
+        move(self, source, target)
 
-    monkeypatch.setattr(store, "_overwrite", stop_between_delete_and_move)
+    monkeypatch.setattr(Folders, "move", stop_after_some_moves)
     with pytest.raises(RuntimeError):
         write_ledger(spark.createDataFrame(new, COST_SCHEMA), warehouse, "cost")
     monkeypatch.undo()
     store.ensure_ledgers(spark, warehouse)
-    back = read_ledger(spark, warehouse, "cost").select(*COST_SCHEMA.fieldNames()).collect()
-    assert sorted(map(tuple, back)) == sorted(new)
+    assert _values(read_ledger(spark, warehouse, "cost")) == sorted(new)
+    assert _values(store.ledger_before_write(spark, warehouse, "cost")) == sorted(old)
     files = _files_of(warehouse)
     store.ensure_ledgers(spark, warehouse)
-    assert _files_of(warehouse) == files  # nothing is left to finish
+    assert _files_of(warehouse) == files  # nothing is left to end
+
+
+def test_a_write_without_its_mark_never_happened(spark, monkeypatch):
+    warehouse = new_work_dir(spark, "store")
+    rows = [("u1", "2026-05-01", "chat", "Paid", "1", "CNY")]
+    monkeypatch.setattr(store, "_renew_summaries", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        write_ledger(spark.createDataFrame(rows, COST_SCHEMA), warehouse, "cost")
+    monkeypatch.undo()
+    store.ensure_ledgers(spark, warehouse)
+    assert _values(read_ledger(spark, warehouse, "cost")) == []
+
+
+def test_writes_do_not_depend_on_success_files(spark):
+    settings, name = spark._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    before = settings.get(name)
+    settings.set(name, "false")
+    try:
+        warehouse = new_work_dir(spark, "store")
+        rows = [(f"u{n}", "2026-05-01", "chat", "Paid", "1", "CNY") for n in range(800)]
+        write_ledger(spark.createDataFrame(rows, COST_SCHEMA), warehouse, "cost")
+        assert read_ledger(spark, warehouse, "cost").count() == 800
+    finally:
+        settings.set(name, before or "true")
 
 
 def test_an_empty_ledger_can_be_stored(spark):
@@ -134,24 +168,51 @@ def test_migrate_amount(spark):
         migrate_amount(dup)
 
 
-@pytest.mark.parametrize("listed", [True, False])
-def test_frozen_view_survives_a_rewrite(spark, monkeypatch, listed):
-    from meterbook.plans import importer
-
-    if not listed:
-        monkeypatch.setattr(importer, "MAX_LISTED_PARTITIONS", 0)
-    rows = [("u1", "2026-04-30", "chat", "Paid", "1", "CNY"), ("u2", "2026-05-01", "chat", "Paid", "2", "CNY")]
-    warehouse = new_work_dir(spark, "frozen")
-    write_ledger(spark.createDataFrame(rows, COST_SCHEMA), warehouse, "cost")
-    batch = spark.createDataFrame(
-        [("u2", "2026-05-01", "chat", "Paid", "9", "CNY", None, "/l/cost-x.csv", "", 1)],
-        COST_SCHEMA.simpleString()[:-1]
-        + ",modification_time:timestamp_ntz,path:string,entry:string,record_no:bigint>",
+def _batch(spark, rows):
+    return spark.createDataFrame(
+        [(*r, None, "/l/cost-x.csv", "", n) for n, r in enumerate(rows, 1)],
+        COST_SCHEMA.simpleString()[:-1] + ",modification_time:timestamp_ntz,path:string,entry:string,record_no:bigint>",
     )
-    keys, touched = importer.touched_partitions(batch)
-    from meterbook.sources.store import frozen_view
 
-    view = frozen_view(spark, warehouse, "cost", keys)
-    importer.merge_into_ledger(spark, batch, warehouse, "cost", touched=(keys, touched))
-    assert sorted(r["cost"] for r in view.collect()) == ["1", "2"]  # the state before the rewrite
-    assert sorted(r["cost"] for r in read_ledger(spark, warehouse, "cost").collect()) == ["1", "9"]
+
+def test_a_merge_replaces_only_touched_folders_and_keeps_the_old_ones(spark):
+    rows = [(f"u{n}", day, "chat", "Paid", "1", "CNY") for n in range(30) for day in ("2026-04-30", "2026-05-01", "")]
+    warehouse = new_work_dir(spark, "merge")
+    write_ledger(spark.createDataFrame(rows, COST_SCHEMA), warehouse, "cost")
+    april = {p: t for p, t in _files_of(f"{warehouse}/usage_cost").items() if "utc_month=2026-04" in p}
+    batch = [("u2", "2026-05-01", "chat", "Paid", "9", "USD"), ("u2", "", "chat", "Paid", "8", "CNY"),
+             ("new", "2026-06-01", "chat", "Paid", "7", "CNY")]
+    for _ in range(2):  # doing it again changes nothing
+        importer.merge_into_ledger(spark, _batch(spark, batch), warehouse, "cost")
+        replaced = {r[:4] for r in batch}
+        after = sorted([r for r in rows if r[:4] not in replaced] + batch)
+        assert _values(read_ledger(spark, warehouse, "cost")) == after
+        assert april.items() <= _files_of(f"{warehouse}/usage_cost").items()
+    importer.merge_into_ledger(spark, _batch(spark, [("u2", "2026-05-01", "chat", "Paid", "10", "CNY")]), warehouse, "cost")
+    assert _values(store.ledger_before_write(spark, warehouse, "cost")) == after
+
+
+def test_summaries_agree_with_a_full_scan(spark):
+    rows = [(f"u{n % 7}", f"2026-0{n % 3 + 1}-{n % 20 + 10}", f"m{n}", "Paid", cost, ("CNY", "usd", "")[n % 3])
+            for n, cost in enumerate(["0.1", "1e30", "x", "", "-2.5", "1,2", "1e-13"] * 20)]
+    rows.append(("u1", "", "chat", "Paid", "5", "CNY"))
+    warehouse = new_work_dir(spark, "summaries")
+    store.ensure_ledgers(spark, warehouse)
+    write_ledger(spark.createDataFrame(rows, COST_SCHEMA), warehouse, "cost")
+    importer.merge_into_ledger(
+        spark, _batch(spark, [rows[3][:4] + ("77", "EUR"), ("u1", "2026-09-09", "m", "Paid", "1", "CNY")]), warehouse, "cost")
+    write_ledger(spark.createDataFrame([("u9", "2026-02-11", "m", "Paid", "3", "CNY")], COST_SCHEMA), warehouse, "cost")
+    cost, amount = (read_ledger(spark, warehouse, kind) for kind in ("cost", "amount"))
+    summaries = [store.read_summaries(spark, warehouse, kind) for kind in ("cost", "amount")]
+    assert_same_rows(reports.dashboard_from_summaries(*summaries).collect(), reports.dashboard(cost, amount).collect())
+    found = {(r["utc_month"], r["item"]): (r["rows"], r["renewed"]) for r in month_summaries(summaries[0], "cost").collect()}
+    assert found[("", "CNY")] == (1, False) and found[("2026-09", "CNY")] == (1, True)
+    assert {k: v for k, v in found.items() if k[0] == "2026-02"} == {("2026-02", "CNY"): (1, False)}
+
+
+def test_stored_rows_outside_the_batch_pass_without_a_shuffle(spark):
+    rows = spark.createDataFrame([("u1", "2026-05-01", "chat", "Paid", "1", "CNY")], COST_SCHEMA)
+    settled, _ = merge_parts(rows, _batch(spark, [("u2", "2026-05-01", "chat", "Paid", "9", "CNY")]), "cost")
+    assert settled.count() == 1
+    plan = settled._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
