@@ -10,9 +10,10 @@ def components(edges: DataFrame, path: str) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is named by its smallest node.
 
     Large-star and small-star steps alternate until nothing changes: each links
-    the neighbours of a node to the smallest of them, so paths shrink quickly
-    and a hub never needs its neighbours in one place. Every round's edges are
-    written below ``path``. Edges with a null end are ignored, and a node whose
+    the neighbours of a node to the smallest of them, so paths shrink quickly.
+    A node's edges meet in one partition of a join, which adaptive execution
+    splits when it outgrows the others. Every round's edges are written below
+    ``path``. Edges with a null end are ignored, and a node whose
     only edge leads to itself is a component of its own.
     """
     spark = edges.sparkSession

@@ -5,9 +5,10 @@ The join is exact and works in three steps.
 1. A document can only link to another if most of its shingles occur elsewhere.
    Shingle hashes are packed into blocks per hash range, the ranges are compared
    in parallel, and only documents with enough shared shingles go on.
-2. Documents with equal sets count as one. The others fall into families: two
-   linked sets share one of their smallest shingles, so connecting the sets that
-   do leaves no link between families.
+2. Documents with equal sets count as one. The others fall into families: in any
+   one order of all shingles, two linked sets share one of their first shingles,
+   so connecting the sets that do leaves no link between families. Rare shingles
+   come first, so that passages which many texts quote don't join their families.
 3. Within a family a token-group matrix finds the links. Similar sets form
    groups, and the matrix has the union of each group's shingles. How many of a
    set's shingles the union holds bounds its overlap with every member, so only
@@ -37,6 +38,8 @@ PERCENT = 75
 BLOCK_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
 #: Sets that one task compares; larger families are compared two slices at a time.
 SLICE_SETS = 4096
+#: Shingles are counted by the first bits of their hashes; the counts of all of these are 4 MB.
+COUNT_BITS, COUNT_CHUNKS = 20, 64
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -159,15 +162,45 @@ def _sets_of(docs: DataFrame, kind: str) -> DataFrame:
     return docs.mapInArrow(run, f"key {kind}, set bigint, hashes binary")
 
 
-def _smallest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, set) for the smallest hashes of each set; two linked sets have one in common."""
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (hashes.view("<u8") >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _count_shingles(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall on each counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, dtype="<u4")
+        for batch in batches:
+            for hashes in batch.column("hashes"):
+                np.add.at(counts, _slots(np.frombuffer(hashes.as_py(), "<u8")), np.uint32(1))
+        chunks = [part.tobytes() for part in np.split(counts, COUNT_CHUNKS) if counts.any()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())], names=["chunk", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), "<u4").astype(np.uint64) for c in table["counts"])
+        return pa.table({"chunk": table["chunk"][:1], "counts": pa.array([total.astype("<u8").tobytes()], pa.binary())})
+
+    schema = "chunk int, counts binary"
+    added = sets.select("hashes").mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(row["counts"], "<u8") for row in sorted(added, key=lambda r: r["chunk"])] or
+                          [np.zeros(1 << COUNT_BITS, "<u8")])
+
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, set) for the first shingles of each set, rare ones first; two linked sets have one in common."""
+    counted = sets.sparkSession.sparkContext.broadcast(_count_shingles(sets))
+
+    def first(hashes: np.ndarray, n: int) -> np.ndarray:
+        return hashes[np.lexsort((hashes, counted.value[_slots(hashes)]))[:n]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = [np.frombuffer(h.as_py(), "<i8") for h in batch.column("hashes")]
             counts = _may_lack(np.array([len(h) for h in hashes], dtype=np.int64), percent) + 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([h[:n] for h, n in zip(hashes, counts)])),
+                [pa.array(np.concatenate([first(h, n) for h, n in zip(hashes, counts)])),
                  pa.array(np.repeat(batch.column("set").to_numpy(), counts))], names=["shingle", "set"])
 
     return sets.select("set", "hashes").mapInArrow(run, "shingle bigint, set bigint")
@@ -272,12 +305,14 @@ def group_similar(docs: DataFrame, path: str, percent: int = PERCENT, key: str =
         f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
-    shingles = _smallest_shingles(sets, percent)
+    shingles = _rarest_shingles(sets, percent)
     stars = shingles.groupBy("shingle").agg(F.min("set").alias("b"))
     families = components(shingles.join(stars, "shingle").select(F.col("set").alias("a"), "b").distinct(),
                           f"{path}/families")
     families.write.parquet(f"{path}/placed")
-    linked = components(_linked_sets(sets, spark.read.parquet(f"{path}/placed"), percent), f"{path}/links")
+    # Written, so that the comparison runs once however often its links are read.
+    _linked_sets(sets, spark.read.parquet(f"{path}/placed"), percent).write.parquet(f"{path}/edges")
+    linked = components(spark.read.parquet(f"{path}/edges"), f"{path}/links")
 
     named = sets.select(F.col("set").alias("node"), "first").join(linked, "node")
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
