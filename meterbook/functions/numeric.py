@@ -39,6 +39,11 @@ def _digits(c) -> Column:
     return F.when(digits == "", "0").otherwise(digits)
 
 
+def decimal_number(c, kind: str) -> Column:
+    """``lenient_number`` as a decimal of the given type; NULL where it has too many digits before the point."""
+    return _digits(c).try_cast(kind)
+
+
 def lenient_number(c) -> Column:
     """The double a ledger text stands for; NULL, blank or non-numeric is 0."""
     return _digits(c).cast("double")
@@ -70,12 +75,14 @@ def with_number(df: DataFrame, column: str) -> DataFrame:
         "_digits", "_exact", "_value")
 
 
-def total() -> Column:
+def total(where: Column | None = None) -> Column:
     """Exact sum of the numbers from ``with_number`` over a group, returned as double.
 
-    An empty or all-blank group sums to 0, never NULL.
+    ``where`` leaves the other rows out. An empty or all-blank group sums to 0,
+    never NULL.
     """
-    return F.coalesce(F.sum("exact").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("inexact"), F.lit(0.0))
+    exact, inexact = (F.col(part) if where is None else F.when(where, F.col(part)) for part in ("exact", "inexact"))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(inexact), F.lit(0.0))
 
 
 def exact_product_total(a, b) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import is_date_shaped
-from meterbook.functions.paging import page_bounds
+from meterbook.functions.paging import MAX_LIMIT, page_bounds
 from meterbook.operators.filters import filter_amount, filter_cost
 from meterbook.schema import AMOUNT_COLUMNS, COST_COLUMNS, MONTH_COLUMN
 
@@ -125,3 +125,30 @@ def cost_day(cost: DataFrame, utc_date: str) -> DataFrame:
     if MONTH_COLUMN in cost.columns:
         rows = rows.where(F.col(MONTH_COLUMN) == F.lit(utc_date[:7]))
     return rows.select(*COST_COLUMNS).orderBy("model", "user_id", "wallet_type")
+
+
+def page_index(amount: DataFrame, path: str, page_rows: int = MAX_LIMIT) -> DataFrame:
+    """Where every page of the whole amount listing begins: offset, rows and the key of the page's first row.
+
+    The keys are sorted into ranges, each in a task of its own, and written to
+    ``path``. Rows counted per range tell where each range begins, so a row's
+    place follows from its place in its range.
+    """
+    order = [F.col("utc_date").desc(), *(F.col(c) for c in AMOUNT_ORDER[1:])]
+    ranged = amount.select(*AMOUNT_ORDER).repartitionByRange(*order)
+    ranged.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = amount.sparkSession.read.parquet(path)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))  # a row per task
+    everything = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = sizes.select(
+        "_range",
+        (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_start"),
+        F.sum("_size").over(everything).alias("_total"),
+    )
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.withColumn("_within", within).join(starts, "_range")
+    offset = F.col("_start") + F.col("_within") - 1
+    firsts = numbered.withColumn("offset", offset).where(F.col("offset") % page_rows == 0)
+    return firsts.select(
+        "offset", F.least(F.lit(page_rows), F.col("_total") - F.col("offset")).cast("bigint").alias("rows"), *AMOUNT_ORDER
+    )

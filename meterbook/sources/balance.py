@@ -102,8 +102,12 @@ def latest_balance_per_user(responses: DataFrame) -> DataFrame:
     )
 
 
+def listing_responses(responses: DataFrame) -> DataFrame:
+    """The responses that list a balance."""
+    body = F.col("body")
+    return responses.where(is_json_object(body) & (F.size(_document(body)["balance_infos"]) > 0))
+
+
 def latest_listed_balance(responses: DataFrame) -> DataFrame:
     """Each account's most recently saved response that lists a balance, flattened."""
-    body = F.col("body")
-    listed = responses.where(is_json_object(body) & (F.size(_document(body)["balance_infos"]) > 0))
-    return latest_balance_per_user(listed)
+    return latest_balance_per_user(listing_responses(responses))
