@@ -8,8 +8,9 @@ Consecutive pages concatenate to the whole sorted listing because the order
 ends in the full ledger key.
 
 Listings are never sorted whole. Rows are counted per day, then per value of the
-next column in the day that holds the offset, so everything before the page is
-left out by a filter. Only what remains to skip inside that group is sorted.
+next column in the day that holds the offset, and so on through the key, so
+everything before the page is left out by a filter. This ends when no more than
+``SORTED_SKIP`` rows remain to be skipped; only those and the page are sorted.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ COST_ORDER = ("utc_date", "model", "user_id", "wallet_type")
 AMOUNT_ORDER = ("utc_date", "type", "user_id", "model", "api_key_name")
 
 
+# Rows that a page may skip by sorting.
+SORTED_SKIP = 10_000
+
+
 def newest_first(columns) -> list:
     """Sort expressions: the first column descending, the others ascending."""
     first, *rest = columns
@@ -51,8 +56,9 @@ def paginate(rows: DataFrame, columns, limit=None, offset=None) -> DataFrame:
 def _from_offset(rows: DataFrame, columns, offset: int) -> tuple[DataFrame, int]:
     """The rows without those of groups that end before ``offset``, and how many to skip in the rest."""
     group = kept = rows
-    for column, order in list(zip(columns, newest_first(columns)))[:2]:
-        if not offset:
+    inside = F.lit(True)
+    for column, order in zip(columns, newest_first(columns)):
+        if offset <= SORTED_SKIP:
             break
         counts = group.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
         ends = counts.withColumn("_end", F.sum("_rows").over(Window.orderBy(order)))
@@ -61,9 +67,9 @@ def _from_offset(rows: DataFrame, columns, offset: int) -> tuple[DataFrame, int]
             return rows.where(F.lit(False)), 0
         value = holding[column]
         not_before = _not_before(column, value, descending=column == columns[0])
-        kept = kept.where(not_before if group is rows else ~in_group | not_before)
-        in_group = F.col(column).eqNullSafe(F.lit(value))
-        group = group.where(in_group)
+        kept = kept.where(~inside | not_before)
+        same = F.col(column).eqNullSafe(F.lit(value))
+        inside, group = inside & same, group.where(same)
         offset -= holding["_end"] - holding["_rows"]
     return kept, offset
 

@@ -55,9 +55,10 @@ def test_latest_balance_per_user(spark):
     assert got == {"u1": 10, "u2": 6}  # equal fetched_at: the larger id wins
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_pages_at_any_offset(spark, request, folder):
+@pytest.mark.parametrize("folder,sorted_skip", [("sf001", 0), ("odd", 0), ("odd", listings.SORTED_SKIP)])
+def test_pages_at_any_offset(spark, request, monkeypatch, folder, sorted_skip):
     """The odd tables carry NULLs and repeated keys, so pages are compared by their sort columns."""
+    monkeypatch.setattr(listings, "SORTED_SKIP", sorted_skip)
     cost = read_table(spark, request.getfixturevalue(folder), "cost_ledger")
     whole = cost.orderBy(*listings.newest_first(listings.COST_ORDER)).select(*listings.COST_ORDER).collect()
     end = len(whole)
