@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.llm.storage import Shared
 from meterbook.llm.text_arrays import Texts, blocks, byte_table
 
 #: Bytes of words after lower-casing: digits, letters and everything beyond ASCII.
@@ -131,15 +132,15 @@ def _longest(text, item, item_word, text_word, size) -> list[tuple]:
 
 def _shared_queries(docs: DataFrame, benchmark: DataFrame, window: int, item: str, text: str) -> list:
     """The benchmark in broadcasts of bounded size, read one after the other."""
-    sc, shared, ids, texts, size = docs.sparkSession.sparkContext, [], [], [], 0
+    spark, shared, ids, texts, size = docs.sparkSession, [], [], [], 0
     for row in benchmark.select(F.col(item).cast("string"), F.col(text)).toLocalIterator():
         if row[1] and size + len(row[1]) > QUERY_BYTES and ids:
-            shared.append(sc.broadcast(Queries(ids, pa.array(texts, pa.string()), window)))
+            shared.append(Shared(spark, Queries(ids, pa.array(texts, pa.string()), window)))
             ids, texts, size = [], [], 0
         ids.append(row[0])
         texts.append(row[1])
         size += len(row[1] or "")
-    return [*shared, sc.broadcast(Queries(ids, pa.array(texts, pa.string()), window))]
+    return [*shared, Shared(spark, Queries(ids, pa.array(texts, pa.string()), window))]
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id", text: str = "text",
@@ -156,16 +157,17 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: s
     shared = _shared_queries(docs, benchmark, window, item, item_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [part.load() for part in shared]
         for batch in blocks(batches, "text", SHARD_BYTES):
             texts = Texts.of(batch.column("text"), lower=True)
             hits, found = [], [[] for _ in range(batch.num_rows)]
-            for queries in (part.value for part in shared):
+            for queries in parts:
                 n_words, n_hit, matches = search(queries, texts)
                 hits.append(n_hit)
                 for i, k, item_word, doc_word, size in matches:
                     found[i].append({"item_id": queries.item_ids[k], "item_word": item_word,
                                      "doc_word": doc_word, "n_words": size})
-            if len(shared) > 1:  # matches of several parts may overlap
+            if len(parts) > 1:  # matches of several parts may overlap
                 hits = [np.array([_covered(m) for m in found], dtype=np.int64)]
             items = [sorted({m["item_id"] for m in own if m["item_id"] is not None}) for own in found]
             yield pa.RecordBatch.from_arrays(
@@ -195,11 +197,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
     shared = _shared_queries(docs, benchmark, window, item, item_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [part.load() for part in shared]
         for batch in blocks(batches, text, SHARD_BYTES):
             texts = Texts.of(batch.column(text), lower=True)
             clean = np.ones(batch.num_rows, dtype=bool)
-            for part in shared:
-                clean &= search(part.value, texts)[1] == 0
+            for queries in parts:
+                clean &= search(queries, texts)[1] == 0
             yield batch.filter(pa.array(clean))
 
     return docs.mapInArrow(run, docs.schema)

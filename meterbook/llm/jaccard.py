@@ -27,9 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.components import components
-from meterbook.llm.storage import remove_work_dir
 from meterbook.llm.text_arrays import NOT_SPACE, Texts, blocks, mix, windows
-from meterbook.sources.tables import new_work_dir
+from meterbook.sources.tables import new_work_dir, remove_work_dir
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in hundredths.

@@ -56,7 +56,10 @@ def _checksum_of_id(n: int, rest: int) -> Column:
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a quarter of the documents is held out of training."""
     docs = read_table(spark, folder, "documents")
-    model = language_id.train(docs.where(~_checksum_of_id(4, 2)))
+    try:
+        model = language_id.train(docs.where(~_checksum_of_id(4, 2)))
+    except language_id.NothingToLearn:
+        model = None
     return language_id.identify(docs, model).select(
         "doc_id", _checksum_of_id(4, 2).alias("held_out"), "lang_pred", "score", "ambiguous")
 

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.llm.storage import Shared
 from meterbook.llm.text_arrays import LOWER, Texts, blocks, byte_table, sums_per_text
 
 #: The answer for a text without any letter.
@@ -101,7 +102,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     share = F.lit(0)
     for name, n in rows.items():
         share = F.when(F.col("lang") == name, int(1e6 * min(1.0, texts_per_language / n)) + 1).otherwise(share)
-    sample = known.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share).coalesce(16)
+    sample = known.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share).repartition(16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -137,24 +138,28 @@ def _lettered(column: pa.Array) -> pa.Array:
     return pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False)
 
 
-def _answers(model: LanguageModel, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _answers(model: LanguageModel | None, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    if model is None:
+        return pa.array([UNDETERMINED] * len(column), pa.string()), np.zeros(len(column))
     best, score = model.predict(Texts.of(column))
     lettered = _lettered(column)
     names = pa.array(model.languages, pa.string()).take(pa.array(best))
     return pc.if_else(lettered, names, UNDETERMINED), np.where(lettered.to_numpy(zero_copy_only=False), score, 0.0)
 
 
-def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per text: key, ``lang_pred``, ``score`` from 0 to 1 and ``ambiguous``.
 
     A null text and a text without a letter get ``und`` and score 0; every
-    other text gets a language that the model learned. No other column is read.
+    other text gets a language that the model learned. Without a model, as nothing
+    could be learned, all texts get ``und``. No other column is read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.load()
         for batch in blocks(batches, "text"):
-            names, score = _answers(shared.value, batch.column("text"))
+            names, score = _answers(model, batch.column("text"))
             yield pa.RecordBatch.from_pydict(
                 {"key": batch.column("key"), "lang_pred": names, "score": score, "ambiguous": score < CLEAR})
 
@@ -166,12 +171,13 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The rows whose text has a letter and fits the language it is nearest to, unchanged."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.load()
         for batch in blocks(batches, text):
             texts = Texts.of(batch.column(text))
-            best, _ = shared.value.predict(texts)
-            yield batch.filter(pc.and_(_lettered(batch.column(text)), pa.array(shared.value.fits(texts, best))))
+            best, _ = model.predict(texts)
+            yield batch.filter(pc.and_(_lettered(batch.column(text)), pa.array(model.fits(texts, best))))
 
     return docs.mapInArrow(run, docs.schema)

@@ -1,11 +1,12 @@
-"""Files that tasks write to and read from the cluster's shared folder."""
+"""Files in the cluster's shared folder, and objects sent to all tasks."""
 
 from __future__ import annotations
 
+import pickle
 import re
 
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -22,7 +23,15 @@ def task_file(kind: str) -> str:
     return f"{kind}-{task.partitionId():06d}-{task.taskAttemptId()}"
 
 
-def remove_work_dir(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller got from ``new_work_dir`` and needs no more."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+class Shared:
+    """An object that every task can load, also on executors without a copy of this library.
+
+    Spark pickles what it broadcasts by reference to its module. Bytes that hold
+    the classes themselves don't need the module.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def load(self):
+        return pickle.loads(self._pickled.value)
