@@ -3,10 +3,13 @@ tables and on the odd tables (NULLs, repeated rows and keys)."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
+from meterbook.functions.numeric import NUMBER_PREFIX
 from meterbook.plans import ingest_jobs
 from tests import brute_force_import as ref
 from tests.conftest import assert_same_rows, duck
@@ -177,6 +180,20 @@ def test_month_inventory(spark, case):
                      [(*k, n, k in rewritten) for k, n in rows.items()])
 
 
+def test_month_summaries(spark, case):
+    if case["folder"].endswith("odd"):
+        pytest.skip("repeated stored rows stay in folders that the import doesn't touch")
+    found = {}
+    for kind, item, value in (("cost", 5, 4), ("amount", 5, 7)):
+        for row in ref.merged(case[kind], case["docs"], kind):
+            number = re.match(NUMBER_PREFIX, row[value] or "")
+            found.setdefault((kind, row[1][:7], row[item]), []).append((Decimal(number[1]) if number else 0, row[1]))
+    expected = [(*k, len(v), float(sum(n for n, _ in v)), min(d for _, d in v), max(d for _, d in v)) for k, v in found.items()]
+    got = ingest_jobs.month_summaries_after_import(spark, case["folder"]).collect()
+    assert_same_rows([tuple(r)[:7] for r in got], expected)
+    assert {r["renewed"] for r in got} == {True, False}
+
+
 def test_listing_during_import(spark, case):
     if case["folder"].endswith("odd"):
         pytest.skip("stored keys repeat there, so the order has ties")
