@@ -97,8 +97,8 @@ def _sum_up(table: pa.Table) -> pa.Table:
         new = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))[: len(keys)]
         group = np.cumsum(new) - 1
         sums = np.bincount(group, counts[order]).astype(np.int64)
-        answer = np.empty(len(keys), dtype="<u4")
-        answer[order] = np.minimum(sums[group], 2**32 - 1)
+        answer = np.empty(len(keys), dtype="<u8")
+        answer[order] = sums[group]
         ends = np.cumsum(sizes)
         columns[name] = pa.array([answer[e - n : e].tobytes() for e, n in zip(ends, sizes)], pa.binary())
         totals[name] = int(sums.sum()), int((sums > 0).sum())
@@ -113,8 +113,8 @@ class Automaton:
 
     def __init__(self, answers: pa.Table, smoothing: float):
         answers = answers.sort_by("range")
-        self.words = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in answers["word_counts"]]).astype(float)
-        self.pairs = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in answers["pair_counts"]]).astype(float)
+        self.words = np.concatenate([np.frombuffer(x.as_py(), "<u8") for x in answers["word_counts"]]).astype(float)
+        self.pairs = np.concatenate([np.frombuffer(x.as_py(), "<u8") for x in answers["pair_counts"]]).astype(float)
         self.tokens, self.vocabulary = (sum(answers[c].to_pylist()) for c in ("tokens", "vocabulary"))
         self.smoothing = smoothing
         self.root = np.log10((self.words + 1) / (self.tokens + self.vocabulary + 1))
