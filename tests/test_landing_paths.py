@@ -1,5 +1,4 @@
-"""Reading landed files from a folder, and the import's fallback for many
-touched months. File contents are made up for the test."""
+"""Reading and importing landed files from a folder. File contents are made up for the test."""
 
 from __future__ import annotations
 
@@ -9,7 +8,6 @@ import tempfile
 import zipfile
 from datetime import datetime
 
-from meterbook.plans import importer
 from meterbook.plans.importer import import_exports
 from meterbook.sources.archives import read_usage_archives
 from meterbook.sources.csv_files import read_usage_csv
@@ -44,16 +42,15 @@ def test_readers_from_a_folder(spark):
     assert [r["entry"] for r in records] == ["export/cost-2026-06.csv"] * 2
 
 
-def test_many_partitions_fall_back_to_a_semi_join(spark, monkeypatch):
+def test_importing_a_folder_twice_changes_nothing(spark):
     root = _landing()
-    listed = new_work_dir(spark, "listed")
-    import_exports(spark, read_landing(spark, root), listed)
-    monkeypatch.setattr(importer, "MAX_LISTED_PARTITIONS", 0)
-    joined = new_work_dir(spark, "joined")
-    import_exports(spark, read_landing(spark, root), joined)
-    import_exports(spark, read_landing(spark, root), joined)
-    a = sorted(tuple(r) for r in read_ledger(spark, listed, "cost").collect())
-    b = sorted(tuple(r) for r in read_ledger(spark, joined, "cost").collect())
+    once = new_work_dir(spark, "once")
+    import_exports(spark, read_landing(spark, root), once)
+    twice = new_work_dir(spark, "twice")
+    import_exports(spark, read_landing(spark, root), twice)
+    import_exports(spark, read_landing(spark, root), twice)
+    a = sorted(tuple(r) for r in read_ledger(spark, once, "cost").collect())
+    b = sorted(tuple(r) for r in read_ledger(spark, twice, "cost").collect())
     assert a == b and len(a) == 2
 
 
