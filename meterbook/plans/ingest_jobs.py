@@ -104,7 +104,7 @@ def normalize_amount_records(spark: SparkSession, folder: str) -> DataFrame:
 def validate_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per routed cost or amount file: records, records lacking a key field,
     and whether the file is accepted whole."""
-    docs = _parsed(spark, folder).where(F.col("kind").isNotNull())
+    docs = _parsed(spark, folder).where(F.col("kind").isNotNull() & F.col("header").isNull())
     return docs.select(
         "path", "entry", "kind", "records", "missing_key_records", "accepted"
     )

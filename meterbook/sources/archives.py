@@ -1,10 +1,11 @@
 """ZIP export archives, read in memory on the executors.
 
 Each landed archive becomes one row carrying an array of its entries (name,
-directory flag, entry time, size and, for ``.csv`` entries, the decoded text).
-Nothing is unpacked to disk. Deciding whether an archive is safe and which of
-its folders holds the export is then plain Spark array functions on that row,
-so an archive is read once and never shuffled or joined back to its bytes.
+directory flag, entry time and size), followed by one row for each piece of a
+``.csv`` entry's text, which carries that array too. Nothing is unpacked to disk.
+Deciding whether an archive is safe and which of its folders holds the export is
+then plain Spark array functions on each row, so an archive is never shuffled or
+joined back to its bytes, and an entry may be of any size.
 
 Entry names are read with ``\\`` as ``/`` and leading ``/`` dropped:
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterbook.sources import zipread
+from meterbook.sources.csv_files import PIECE_COLUMNS, PIECE_FIELDS, document_records
 from meterbook.sources.landing import AMOUNT_FILE, COST_FILE, ZIP_FILE, base_name
 
 ENTRY_TYPE = T.StructType(
@@ -30,7 +32,15 @@ ENTRY_TYPE = T.StructType(
         T.StructField("is_dir", T.BooleanType()),
         T.StructField("entry_time", T.TimestampNTZType()),
         T.StructField("size", T.LongType()),
+    ]
+)
+
+#: A piece of an entry's text: the entry's place in the directory, and what ``csv_files`` needs of the rest.
+PIECE_TYPE = T.StructType(
+    [
+        T.StructField("place", T.IntegerType()),
         T.StructField("text", T.StringType()),
+        *PIECE_FIELDS,
     ]
 )
 
@@ -40,13 +50,15 @@ ARCHIVE_SCHEMA = T.StructType(
         T.StructField("modification_time", T.TimestampNTZType()),
         T.StructField("read_error", T.StringType()),
         T.StructField("entries", T.ArrayType(ENTRY_TYPE)),
+        T.StructField("piece", PIECE_TYPE),
     ]
 )
 
 
 def read_archives(files: DataFrame, with_text: bool = True) -> DataFrame:
     """Landed ``.zip`` files as one row each: archive, modification_time,
-    read_error and the array of entries. Without ``with_text`` only the
+    read_error and the array of entries; ``piece`` is NULL. With ``with_text``
+    the pieces of their CSV entries follow, a row each; without it only the
     archives' directories are read and no entry is decoded."""
     zips = files.where(base_name("path").rlike(ZIP_FILE)).select(
         "path", "modification_time", "content"
@@ -80,7 +92,6 @@ def entry_facts(entries: Column) -> Column:
             e["name"].alias("name"),
             e["is_dir"].alias("is_dir"),
             e["entry_time"].alias("entry_time"),
-            e["text"].alias("text"),
             norm.alias("norm"),
             _folder(norm).alias("folder"),
             (~e["is_dir"] & leaf.rlike(COST_FILE)).alias("is_cost"),
@@ -143,6 +154,7 @@ def with_archive_verdict(archives: DataFrame) -> DataFrame:
         "archive",
         "modification_time",
         "read_error",
+        "piece",
         entry_facts(F.col("entries")).alias("facts"),
         archive_stem("archive").alias("_stem"),
     )
@@ -150,6 +162,7 @@ def with_archive_verdict(archives: DataFrame) -> DataFrame:
         "archive",
         "modification_time",
         "read_error",
+        "piece",
         "facts",
         _file_count(F.col("facts")).cast("long").alias("file_entries"),
         _unsafe_count(F.col("facts")).cast("long").alias("unsafe_entries"),
@@ -184,19 +197,19 @@ def select_export_root(files: DataFrame) -> DataFrame:
 
 def archive_csv_entries(files: DataFrame) -> DataFrame:
     """Every ``.csv`` file entry of every landed archive, safe or not:
-    (archive, entry, text)."""
-    archives = read_archives(files)
-    entries = archives.select("archive", F.explode("entries").alias("e"))
-    return entries.where(~F.col("e.is_dir") & F.lower(F.col("e.name")).endswith(".csv")).select(
-        "archive", F.col("e.name").alias("entry"), F.col("e.text").alias("text")
+    (archive, entry, text), in pieces."""
+    pieces = read_archives(files).where(F.col("piece").isNotNull())
+    return pieces.select(
+        "archive",
+        F.get("entries", F.col("piece.place"))["name"].alias("entry"),
+        "piece.text",
+        *[f"piece.{c}" for c in PIECE_COLUMNS],
     )
 
 
 def read_archive_records(files: DataFrame) -> DataFrame:
     """Records of every CSV entry of every landed archive, tagged with archive,
     entry and position."""
-    from meterbook.sources.csv_files import document_records
-
     return document_records(archive_csv_entries(files), ["archive", "entry"])
 
 

@@ -12,12 +12,18 @@ how many records lack a key field) are computed on that row, in the task that
 parsed it, with no shuffle or join back to the records. The row keeps the raw
 record texts and a small array of field counts; fields are split only after
 the explode, so no value much larger than the file itself is ever built.
+
+A long document comes as several such rows. Each piece but the first has the
+document's ``header`` beside its text, and every piece knows the data records
+``before`` it and the ``widths`` of all: how many records have how many fields.
+So the facts of the whole file are known in each piece, too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterbook.functions.csvtext import (
     bound_field,
@@ -36,6 +42,22 @@ REQUIRED_FIELDS = {
 }
 
 
+PIECE_FIELDS = [
+    T.StructField("header", T.StringType()),
+    T.StructField("before", T.LongType()),
+    T.StructField(
+        "widths",
+        T.ArrayType(T.StructType([T.StructField("fields", T.IntegerType()), T.StructField("records", T.LongType())])),
+    ),
+]
+PIECE_COLUMNS = [f.name for f in PIECE_FIELDS]
+
+
+def whole_document() -> list[Column]:
+    """The piece columns of a document in one row."""
+    return [F.lit(0 if f.name == "before" else None).cast(f.dataType).alias(f.name) for f in PIECE_FIELDS]
+
+
 def utf8_text(content) -> Column:
     """Bytes to text. Invalid UTF-8 sequences read as U+FFFD, as a lenient
     decoder would; a plain cast never fails on them."""
@@ -44,16 +66,33 @@ def utf8_text(content) -> Column:
 
 
 def parse_documents(docs: DataFrame, id_columns, text_column: str = "text") -> DataFrame:
-    """One row per document: ``id_columns``, ``names`` (header), ``lines``
-    (the text of each data record) and ``field_counts`` (fields per record)."""
+    """One row per document or piece of one: ``id_columns``, ``names`` (header),
+    ``lines`` (the text of each data record), ``field_counts`` (fields per
+    record) and the piece columns."""
     ids = list(id_columns)
-    records = docs.select(*ids, csv_records(F.col(text_column)).alias("_records"))
+    records = docs.select(*ids, *PIECE_COLUMNS, csv_records(F.col(text_column)).alias("_records"))
+    after_header = F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(1)))
     split = records.select(
         *ids,
-        header_names(F.get("_records", 0)).alias("names"),
-        F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(1))).alias("lines"),
+        *PIECE_COLUMNS,
+        header_names(F.coalesce("header", F.get("_records", 0))).alias("names"),
+        F.when(F.col("header").isNull(), after_header).otherwise(F.col("_records")).alias("lines"),
     )
-    return split.select(*ids, "names", "lines", F.transform("lines", csv_field_count).alias("field_counts"))
+    return split.select(
+        *ids, *PIECE_COLUMNS, "names", "lines", F.transform("lines", csv_field_count).alias("field_counts")
+    )
+
+
+def _records_where(chosen) -> Column:
+    """How many records of a whole document have a number of fields for which ``chosen`` holds."""
+    cut = F.aggregate(F.filter("widths", lambda w: chosen(w["fields"])), F.lit(0).cast("long"),
+                      lambda total, w: total + w["records"])
+    return F.coalesce(cut, F.size(F.filter("field_counts", chosen)).cast("long"))
+
+
+def record_count() -> Column:
+    """Data records of a whole parsed document."""
+    return F.coalesce(_records_where(lambda n: F.lit(True)), F.lit(0))
 
 
 def _position(names: Column, column: str) -> Column:
@@ -75,8 +114,7 @@ def missing_key_records(kind: Column) -> Column:
         for p in positions:
             header_lacks = header_lacks | (p == 0)
         reach = F.greatest(*positions) if len(positions) > 1 else positions[0]
-        short = F.size(F.filter("field_counts", lambda n: n < reach))
-        return F.when(header_lacks, F.size("lines")).otherwise(short)
+        return F.when(header_lacks, record_count()).otherwise(_records_where(lambda n: n < reach))
 
     return (
         F.when(kind == "cost", count_for(REQUIRED_FIELDS["cost"]))
@@ -102,13 +140,13 @@ def explode_records(
     lines = F.when(F.col("accepted"), F.col("lines")) if only_accepted else F.col("lines")
     # The outer form keeps Catalyst from inferring a non-empty filter that
     # would recompute the parse; the empty row is dropped right after.
-    exploded = parsed.select(*keep, "names", F.posexplode_outer(lines).alias("_pos", "_line"))
+    exploded = parsed.select(*keep, "before", "names", F.posexplode_outer(lines).alias("_pos", "_line"))
     if not keep_empty:
         exploded = exploded.where(F.col("_pos").isNotNull())
-    split = exploded.select(*keep, "names", "_pos", csv_fields(F.col("_line")).alias("_fields"))
+    split = exploded.select(*keep, "before", "names", "_pos", csv_fields(F.col("_line")).alias("_fields"))
     return split.select(
         *keep,
-        (F.col("_pos") + 1).cast("long").alias("record_no"),
+        (F.col("before") + F.col("_pos") + 1).alias("record_no"),
         F.size("_fields").alias("field_count"),
         *[bound_field(F.col("_fields"), F.col("names"), c).alias(c) for c in RECORD_COLUMNS],
     )
@@ -122,7 +160,7 @@ def document_records(docs: DataFrame, id_columns, text_column: str = "text") ->
 def bare_csv_documents(files: DataFrame) -> DataFrame:
     """Landed files whose base name ends in .csv, as (path, modification_time, text)."""
     return files.where(base_name("path").rlike(CSV_FILE)).select(
-        "path", "modification_time", utf8_text("content").alias("text")
+        "path", "modification_time", utf8_text("content").alias("text"), *whole_document()
     )
 
 

@@ -16,10 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.sources.archives import read_archives, with_archive_verdict
-from meterbook.sources.csv_files import missing_key_records, parse_documents, utf8_text
+from meterbook.sources.csv_files import (
+    PIECE_COLUMNS,
+    missing_key_records,
+    parse_documents,
+    record_count,
+    utf8_text,
+    whole_document,
+)
 from meterbook.sources.landing import base_name, file_kind
 
-DOCUMENT_COLUMNS = ("path", "entry", "modification_time", "kind", "text")
+DOCUMENT_COLUMNS = ("path", "entry", "modification_time", "kind", "text", *PIECE_COLUMNS)
 
 
 def bare_documents(files: DataFrame) -> DataFrame:
@@ -33,33 +40,37 @@ def bare_documents(files: DataFrame) -> DataFrame:
         "modification_time",
         "kind",
         utf8_text("content").alias("text"),
+        *whole_document(),
     )
 
 
 def archive_documents_and_verdicts(files: DataFrame) -> DataFrame:
-    """One row per archive entry to import, each with its archive's verdict.
+    """One row per archive entry to import, or piece of one, each with its archive's verdict.
 
-    Columns: path, entry, modification_time, kind, text, and the archive
+    Columns: path, entry, modification_time, kind, text, the piece columns and the archive
     verdict (read_error, unsafe_entries, root). Documents are the chosen
     root's cost and amount files of safe archives; an archive with none gets
     one row with NULL ``entry`` and ``kind``.
     """
     verdict = with_archive_verdict(read_archives(files))
-    importable = F.col("safe") & F.col("root").isNotNull()
-    chosen = F.filter(
-        "facts",
-        lambda e: (e["folder"] == F.col("root")) & (e["is_cost"] | e["is_amount"]),
-    )
-    docs = F.when(importable, chosen).otherwise(F.filter("facts", lambda e: F.lit(False)))
-    # explode_outer keeps one row (with a NULL entry) for an archive that
-    # imports nothing, so its status needs no second read.
-    rows = verdict.select(
+    importable = F.coalesce(F.col("safe") & F.col("root").isNotNull(), F.lit(False))
+
+    def chosen(e):
+        return importable & (e["folder"] == F.col("root")) & (e["is_cost"] | e["is_amount"])
+
+    # The directory's own row stays for an archive that imports nothing, so its
+    # status needs no second read.
+    entry = F.get("facts", F.col("piece.place"))
+    rows = verdict.where(
+        F.when(F.col("piece").isNull(), ~F.exists("facts", chosen)).otherwise(chosen(entry))
+    ).select(
         F.col("archive").alias("path"),
         "modification_time",
         "read_error",
         "unsafe_entries",
         "root",
-        F.explode_outer(docs).alias("e"),
+        "piece",
+        entry.alias("e"),
     )
     return rows.select(
         "path",
@@ -68,7 +79,8 @@ def archive_documents_and_verdicts(files: DataFrame) -> DataFrame:
         F.when(F.col("e.is_cost"), F.lit("cost"))
         .when(F.col("e.is_amount"), F.lit("amount"))
         .alias("kind"),
-        F.col("e.text").alias("text"),
+        "piece.text",
+        *[f"piece.{c}" for c in PIECE_COLUMNS],
         "read_error",
         "unsafe_entries",
         "root",
@@ -76,10 +88,11 @@ def archive_documents_and_verdicts(files: DataFrame) -> DataFrame:
 
 
 def parsed_landed_files(files: DataFrame, bare: bool = True, archives: bool = True) -> DataFrame:
-    """Every landed document parsed and validated, one row per document,
-    plus one row (``entry`` NULL) for each archive that imports nothing.
+    """Every landed document parsed and validated, one row per document or piece
+    of one, plus one row (``entry`` NULL) for each archive that imports nothing.
+    A document's first or only piece has no ``header``; the verdict is the whole document's.
 
-    Columns: path, entry, modification_time, kind, names, lines, field_counts, records,
+    Columns: path, entry, modification_time, kind, header, before, names, lines, field_counts, records,
     missing_key_records, accepted, read_error, unsafe_entries, root.
     """
     parts = []
@@ -102,9 +115,11 @@ def parsed_landed_files(files: DataFrame, bare: bool = True, archives: bool = Tr
     missing = missing_key_records(F.col("kind"))
     return parsed.select(
         *keep,
+        "header",
+        "before",
         "names",
         "lines",
         "field_counts",
-        F.when(F.col("kind").isNotNull(), F.size("lines")).cast("long").alias("records"),
+        F.when(F.col("kind").isNotNull(), record_count()).alias("records"),
         F.when(F.col("kind").isNotNull(), missing).alias("missing_key_records"),
     ).withColumn("accepted", F.col("missing_key_records") == 0)
