@@ -1,6 +1,7 @@
 """Packing documents into sequences of fixed length with a grouping genetic algorithm.
 
-Token ids stay with the texts; only lengths are packed. The pieces are dealt
+Token ids stay with the texts; only lengths are packed. A piece that fills a
+sequence is one by itself. The shorter pieces are dealt
 into regions of bounded size, and several islands evolve packings of each. A
 crossover copies whole full sequences from one packing into another, drops the
 sequences that now hold a piece twice and puts the displaced pieces where they
@@ -137,8 +138,9 @@ def pack(pieces: DataFrame, path: str, capacity: int = 1024) -> DataFrame:
     pieces.write.parquet(f"{path}/pieces")
     pieces = spark.read.parquet(f"{path}/pieces")
     fields = pieces.columns
-    regions = max(1, math.ceil(pieces.where(F.col("length") < capacity).count() / REGION_PIECES))
-    dealt = pieces.select(F.pmod(F.xxhash64(*fields), F.lit(regions)).alias("region"), F.struct(*fields).alias("row"))
+    full, short = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
+    regions = max(1, math.ceil(short.count() / REGION_PIECES))
+    dealt = short.select(F.pmod(F.xxhash64(*fields), F.lit(regions)).alias("region"), F.struct(*fields).alias("row"))
     gathered = dealt.groupBy("region").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     gathered.write.parquet(f"{path}/regions")
     gathered = spark.read.parquet(f"{path}/regions")
@@ -189,4 +191,7 @@ def pack(pieces: DataFrame, path: str, capacity: int = 1024) -> DataFrame:
                      pa.array(offset)], names=[*fields, "sequence_id", "offset"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return gathered.join(chosen, "region").mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
+    packed = gathered.join(chosen, "region").mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
+    alone = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+                        F.lit(0).cast("bigint").alias("offset"))
+    return packed.unionByName(alone)

@@ -39,9 +39,8 @@ def test_suffix_array_is_sorted(size, letters):
         assert n == 5 or plain[a + n : a + n + 1] != plain[b + n : b + n + 1]
 
 
-def _repeats(texts):
+def _repeats(texts, size):
     data = [(t or "").encode() for t in texts]
-    size = repeats.LENGTH
     seen = collections.Counter(d[i : i + size] for d in data for i in range(len(d) - size + 1))
     for d in data:
         gone = np.zeros(len(d) + 1, dtype=bool)
@@ -52,14 +51,14 @@ def _repeats(texts):
         yield len(d), int(gone.sum()), spans, hashlib.sha256(np.frombuffer(d, np.uint8)[~gone[:-1]].tobytes()).hexdigest()
 
 
-@pytest.mark.parametrize("chunk_bytes", [repeats.CHUNK_BYTES, 20_000])
-def test_repeated_passages(docs, monkeypatch, chunk_bytes):
+@pytest.mark.parametrize("chunk_bytes,length", [(repeats.CHUNK_BYTES, 400), (20_000, 400), (20_000, 250), (20_000, 61)])
+def test_repeated_passages(docs, monkeypatch, chunk_bytes, length):
     monkeypatch.setattr(repeats, "CHUNK_BYTES", chunk_bytes)
     monkeypatch.setattr(repeats, "RANGE_BYTES", chunk_bytes)
     texts = [t if t is None or len(t) < 9000 else t[:9000] for t in TEXTS]
     short = docs.withColumn("text", F.substring("text", 1, 9000))
-    got = {r[0]: tuple(r)[1:] for r in repeats.measure_repeats(short).collect()}
-    assert got == dict(enumerate(_repeats(texts)))
+    got = {r[0]: tuple(r)[1:] for r in repeats.measure_repeats(short, length=length).collect()}
+    assert got == dict(enumerate(_repeats(texts, length)))
 
 
 def test_removing_repeats_keeps_columns(docs):

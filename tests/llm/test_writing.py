@@ -83,7 +83,7 @@ def test_checksums_follow_the_index(spark, tmp_path):
         assert row["ids_crc32"] == zlib.crc32(shard.get(row["key"]).astype("<u4").tobytes())
 
 
-def test_packing(docs, tokenizer, tmp_path):
+def test_packing(spark, docs, tokenizer, tmp_path):
     pieces = packing.cut(docs, tokenizer_json(), end_id=2, capacity=256)
     rows = packing.pack(pieces, str(tmp_path / "packing"), capacity=256).collect()
     filled, seen = collections.defaultdict(list), collections.defaultdict(list)
@@ -100,6 +100,8 @@ def test_packing(docs, tokenizer, tmp_path):
             assert offset == end
             end += length
         assert end <= 256
+    regions = spark.read.parquet(str(tmp_path / "packing" / "regions"))
+    assert regions.where("exists(rows, r -> r.length = 256)").count() == 0  # full pieces are never dealt
     bins: list[int] = []  # first-fit by falling length, as a mark to reach
     for length in sorted((r["length"] for r in rows), reverse=True):
         free = next((k for k, used in enumerate(bins) if used + length <= 256), None)
