@@ -14,6 +14,8 @@ from meterbook.llm.tokens import tokenizer_json
 from meterbook.sources.tables import new_work_dir, read_table
 
 SEQUENCE_TOKENS, END_ID = 1024, 2
+#: Bytes of a passage that may stand only once; fifty words of English have about 300.
+PASSAGE_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +33,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once; drop documents of which nothing is left."""
-    cut = repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut passages of `PASSAGE_BYTES` or more that occur more than once; drop documents of which nothing is left."""
+    cut = repeats.remove_repeats(docs, length=PASSAGE_BYTES)
+    cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.where(F.length(F.trim("text")) > 0)
 
 
