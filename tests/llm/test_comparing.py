@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterbook.llm import decontaminate, jaccard, language_model, repeats
 from meterbook.llm.components import components
+from meterbook.llm.hash_filter import hash_filter, may_hold
 from meterbook.llm.suffixes import common_prefixes, suffix_array
 from meterbook.llm.text_arrays import Texts
 from tests.llm.corpus import LOWER, make_docs, make_texts, words
@@ -92,6 +93,24 @@ def test_short_documents_link_to_those_with_a_word_more(spark, tmp_path):
     assert sorted(map(tuple, got)) == [(i, 4 - i % 2, i - i % 2) for i in range(len(texts))]
 
 
+def test_copies_are_grouped_without_being_compared(spark, tmp_path):
+    """Made-up words; also rows without a key, which link to nothing, and a key with two texts."""
+    texts = [" ".join(f"w{i % 40}x{k}" for k in range(30)) for i in range(400)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(None, texts[0]), (None, None), (399, texts[0]), (500, None), (501, " ")]
+    got = jaccard.group_similar(spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path / "a")).collect()
+    want = [(i, 26, i % 40) for i in range(399)] + [(399, 26, 0), (399, 26, 0), (500, 0, 500), (501, 0, 501)]
+    assert sorted(tuple(r) for r in got if r[0] is not None) == want
+    assert sorted(tuple(r)[1:] for r in got if r[0] is None) == [(0, None), (26, None)]
+    assert spark.read.parquet(str(tmp_path / "a" / "sets")).count() < 40
+
+
+def test_hash_filter(spark):
+    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 60_000)
+    bits = hash_filter(spark.createDataFrame([(int(h),) for h in hashes[:30_000]], "hash bigint")).value
+    passes = may_hold(bits, hashes)
+    assert passes[:30_000].all() and passes[30_000:].mean() < 0.03
+
+
 def test_families_larger_than_a_slice(docs, tmp_path, monkeypatch):
     whole = sorted(map(tuple, jaccard.group_similar(docs, str(tmp_path / "a")).collect()))
     monkeypatch.setattr(jaccard, "SLICE_SETS", 4)
