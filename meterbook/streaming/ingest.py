@@ -45,7 +45,10 @@ BINARY_FILE_SCHEMA = T.StructType(
 
 
 def landed_files_stream(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming landing listing: path, modification_time, length, content."""
     reader = (
@@ -56,6 +59,8 @@ def landed_files_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     files = reader.load(landing_dir)
     return files.select(
         "path",
@@ -73,6 +78,7 @@ def start_import_stream(
     *,
     since=None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     report_dir: str | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
@@ -82,11 +88,14 @@ def start_import_stream(
     ``since`` (a timestamp) skips files that landed more than 2 seconds
     before it, as a watcher restarted at that time would. With
     ``available_now`` the stream takes what has landed and stops; otherwise
-    it polls every ``processing_time``. Work files of a micro-batch lie under
+    it polls every ``processing_time``. A micro-batch takes files up to
+    ``max_files_per_trigger`` or up to ``max_bytes_per_trigger``, not both. Each
+    merges into the stored ledgers, so a backlog of many small files is
+    imported sooner in batches limited by bytes. Work files of a micro-batch lie under
     the checkpoint folder until it is imported, and are removed then.
     """
     ensure_ledgers(spark, warehouse)
-    files = landed_files_stream(spark, landing_dir, max_files_per_trigger)
+    files = landed_files_stream(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger)
     if since is not None:
         start = F.lit(since).cast("timestamp_ntz") - F.expr("INTERVAL 2 SECONDS")
         files = files.where(F.col("modification_time") >= start)

@@ -14,6 +14,7 @@ from meterbook.sources.csv_files import read_usage_csv
 from meterbook.sources.landing import read_landing
 from meterbook.sources.store import read_ledger
 from meterbook.sources.tables import new_work_dir
+from meterbook.streaming.ingest import run_import_stream
 
 COST = b"user_id,utc_date,model,wallet_type,cost,currency\nu1,2026-05-01,chat,Paid,1,CNY\nu1,2026-06-01,chat,Paid,2,CNY\n"
 
@@ -54,6 +55,18 @@ def test_importing_a_folder_twice_changes_nothing(spark):
     assert a == b and len(a) == 2
 
 
+def test_a_stream_takes_files_by_their_bytes(spark, tmp_path):
+    for i in range(12):
+        (tmp_path / f"cost-{i}.csv").write_bytes(COST.replace(b"u1", b"u%02d" % i))
+    size = len(COST) + 2
+    checkpoint, warehouse = new_work_dir(spark, "stream"), new_work_dir(spark, "warehouse")
+    run_import_stream(
+        spark, str(tmp_path), warehouse, checkpoint, max_bytes_per_trigger=6 * size, report_dir=f"{checkpoint}/reports")
+    reports = spark.read.parquet(f"{checkpoint}/reports")
+    assert sorted(r["count"] for r in reports.groupBy("batch_id").count().collect()) == [6, 6]
+    assert read_ledger(spark, warehouse, "cost").count() == 24
+
+
 def test_files_since_window(spark):
     from meterbook.plans.importer import files_since
 
