@@ -216,3 +216,10 @@ def test_stored_rows_outside_the_batch_pass_without_a_shuffle(spark):
     assert settled.count() == 1
     plan = settled._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan
+
+
+def test_a_merge_groups_landed_and_stored_rows_once(spark):
+    rows = spark.createDataFrame([("u1", "2026-05-01", "chat", "Paid", "1", "CNY")], COST_SCHEMA)
+    _, merged = merge_parts(rows, _batch(spark, [("u1", "2026-05-01", "chat", "Paid", "9", "CNY")]), "cost")
+    assert [r["cost"] for r in merged.collect()] == ["9"]
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
