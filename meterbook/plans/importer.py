@@ -45,6 +45,7 @@ from meterbook.sources.exports import parsed_landed_files
 from meterbook.sources.landing import CSV_FILE, ZIP_FILE, base_name, file_kind, is_partial_download
 from meterbook.sources.store import (
     ensure_ledgers,
+    for_ledgers,
     prepare_write,
     publish_writes,
     read_touched,
@@ -237,8 +238,9 @@ def import_exports(
     staged = stage_landed_files(
         spark, participating, work, bare=include in ("all", "csv"), archives=include in ("all", "zip")
     )
-    for kind in ("cost", "amount"):
-        merge_into_ledger(spark, accepted_records(staged, kind), warehouse, kind, base.get(kind))
+    for_ledgers(
+        spark, lambda kind: merge_into_ledger(spark, accepted_records(staged, kind), warehouse, kind, base.get(kind))
+    )
     report_path = f"{work}/report"
     file_report(participating, staged).write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)

@@ -36,6 +36,7 @@ from meterbook.sources.csv_files import explode_records
 from meterbook.sources.exports import parsed_landed_files
 from meterbook.sources.store import (
     ensure_ledgers,
+    for_ledgers,
     month_inventory,
     publish_writes,
     read_ledger,
@@ -136,8 +137,9 @@ def dedupe_amount_batch(spark: SparkSession, folder: str) -> DataFrame:
 def seeded_warehouse(spark: SparkSession, folder: str, kinds=("cost", "amount")) -> str:
     """A fresh warehouse holding the folder's stored ledgers of ``kinds``."""
     warehouse = new_work_dir(spark, "warehouse")
-    for kind in kinds:
-        write_ledger(read_table(spark, folder, f"{kind}_ledger"), warehouse, kind)
+    for_ledgers(
+        spark, lambda kind: write_ledger(read_table(spark, folder, f"{kind}_ledger"), warehouse, kind), kinds
+    )
     return warehouse
 
 

@@ -34,13 +34,14 @@ keep using the raw column so month pruning still applies.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from meterbook.functions.buckets import user_bucket
 from meterbook.functions.dates import month_of
@@ -85,6 +86,12 @@ def ledger_schema(kind: str, with_arrival: bool = False) -> T.StructType:
     return schema.add(MONTH_COLUMN, T.StringType()).add(BUCKET_COLUMN, T.IntegerType())
 
 
+def for_ledgers(spark: SparkSession, task: Callable[[str], None], kinds: Iterable[str] = ("cost", "amount")) -> None:
+    """Run a task for several ledgers at the same time; they share no folders."""
+    with ThreadPoolExecutor(2, "ledgers") as pool:
+        list(pool.map(inheritable_thread_target(spark)(task), kinds))
+
+
 def write_ledger(df: DataFrame, warehouse: str, kind: str) -> None:
     """Write ledger rows, replacing all rows of the months they cover."""
     prepare_write(df, warehouse, kind, whole_months=True)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meterbook.plans.importer import REPORT_COLUMNS, import_exports
+from meterbook.plans.importer import REPORT_COLUMNS, import_exports, session_conf
 from meterbook.sources.landing import is_partial_download, utc_time
 from meterbook.sources.store import ensure_ledgers
 from meterbook.sources.tables import remove_work_dir
@@ -122,14 +122,19 @@ def start_import_stream(
 
 
 def run_import_stream(spark: SparkSession, landing_dir: str, warehouse: str, checkpoint: str, **options):
-    """Import everything landed so far and wait until it is done."""
-    query = start_import_stream(
-        spark, landing_dir, warehouse, checkpoint, available_now=True, **options
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    """Import everything landed so far and wait until it is done.
+
+    Landed folders are listed by as many tasks as run at once, not by one each.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with session_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        query = start_import_stream(
+            spark, landing_dir, warehouse, checkpoint, available_now=True, **options
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if query.exception() is not None:
         raise query.exception()
     return query

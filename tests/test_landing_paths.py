@@ -5,9 +5,11 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import threading
 import zipfile
 from datetime import datetime
 
+from meterbook.plans import importer
 from meterbook.plans.importer import import_exports
 from meterbook.sources.archives import read_usage_archives
 from meterbook.sources.csv_files import read_usage_csv
@@ -55,6 +57,14 @@ def test_importing_a_folder_twice_changes_nothing(spark):
     assert a == b and len(a) == 2
 
 
+def test_both_ledgers_are_merged_at_the_same_time(spark, monkeypatch):
+    together, merge = threading.Barrier(2, timeout=60), importer.merge_into_ledger
+    monkeypatch.setattr(importer, "merge_into_ledger", lambda *args: (together.wait(), merge(*args)))
+    warehouse = new_work_dir(spark, "warehouse")
+    assert import_exports(spark, read_landing(spark, _landing()), warehouse).count() == 2
+    assert read_ledger(spark, warehouse, "cost").count() == 2
+
+
 def test_a_stream_takes_files_by_their_bytes(spark, tmp_path):
     for i in range(12):
         (tmp_path / f"cost-{i}.csv").write_bytes(COST.replace(b"u1", b"u%02d" % i))
