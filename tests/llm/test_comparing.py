@@ -117,6 +117,22 @@ def test_families_larger_than_a_slice(docs, tmp_path, monkeypatch):
     assert sorted(map(tuple, jaccard.group_similar(docs, str(tmp_path / "b")).collect())) == whole
 
 
+def test_similar_sets_are_compared_once():
+    """Made-up sets with 78 of 100 shingles in common: near enough to be compared, too far apart to link."""
+
+    class Counted(list):
+        opened = 0
+
+        def __getitem__(self, at):
+            self.opened += 1
+            return super().__getitem__(at)
+
+    sets = Counted(np.r_[:78, 100 + 22 * i : 122 + 22 * i].astype(np.uint64) for i in range(12))
+    groups, sets.opened = jaccard.TokenGroups(sets, 75), 0
+    assert groups.links().tolist() == list(range(12))
+    assert sets.opened == 12 * 11 // 2
+
+
 def test_components_of_a_long_path_and_a_star(spark, tmp_path):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (None, 1)]
     frame = spark.createDataFrame(edges, "a bigint, b bigint")
