@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from meterbook.operators import reports
+from meterbook.operators import merge, reports
 from meterbook.operators.merge import merge_parts
 from meterbook.operators.migrate import MigrationError, migrate_amount, migrate_cost
 from meterbook.operators.summaries import month_summaries
@@ -223,3 +223,11 @@ def test_a_merge_groups_landed_and_stored_rows_once(spark):
     _, merged = merge_parts(rows, _batch(spark, [("u1", "2026-05-01", "chat", "Paid", "9", "CNY")]), "cost")
     assert [r["cost"] for r in merged.collect()] == ["9"]
     assert merged._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
+
+
+def test_a_batch_of_many_keys_leaves_other_accounts_alone(spark, monkeypatch):
+    monkeypatch.setattr(merge, "HASH_BITS", 12)
+    batch = _batch(spark, [("u1", "2026-05-01", f"m{n}", "Paid", "9", "CNY") for n in range(20_000)])
+    rows = [(f"v{n}", "2026-05-01", "chat", "Paid", "1", "CNY") for n in range(200)]
+    settled, _ = merge.merge_parts(spark.createDataFrame(rows, COST_SCHEMA), batch, "cost")
+    assert settled.count() > 190
