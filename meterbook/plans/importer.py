@@ -76,25 +76,23 @@ def session_conf(spark: SparkSession, settings: dict):
                 spark.conf.set(k, v)
 
 
-# Landed bytes one parse task should take; listings read in fewer, larger
-# partitions are spread by path before the CPU-heavy parse.
-SPREAD_BYTES_PER_TASK = 16 << 20
+# Landed bytes one parse task should take. Archives hold many times their size in
+# text, so this is a few seconds of work.
+SPREAD_BYTES_PER_TASK = 2 << 20
 
 
 def spread_files(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Spread landed files over tasks when their partitions are too coarse.
+    """Spread landed files evenly over parse tasks.
 
-    A listing read from a few large Parquet row groups would be parsed by a
-    few tasks. When the landed bytes call for more tasks than the listing
-    has partitions, files are hashed by path into as many; the shuffle moves
-    compressed bytes once. Small listings stay as
+    The partitions of a listing don't tell how its files lie in them: a Parquet
+    row group is read by one task, however many tasks there are. Files are
+    therefore hashed by path into as many tasks as the landed bytes call for;
+    the shuffle moves compressed bytes once. Small listings stay as
     they are: starting more Python workers would cost more than it saves.
     """
     total = files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
     wanted = -(-total // SPREAD_BYTES_PER_TASK)
-    if wanted <= files.rdd.getNumPartitions():
-        return files
-    return files.repartition(int(wanted), "path")
+    return files.repartition(int(wanted), "path") if wanted > 1 else files
 
 
 # Per-file columns repeated on every staged record row.

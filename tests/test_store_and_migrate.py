@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterbook.operators import merge, reports
 from meterbook.operators.merge import merge_parts
@@ -231,3 +232,10 @@ def test_a_batch_of_many_keys_leaves_other_accounts_alone(spark, monkeypatch):
     rows = [(f"v{n}", "2026-05-01", "chat", "Paid", "1", "CNY") for n in range(200)]
     settled, _ = merge.merge_parts(spark.createDataFrame(rows, COST_SCHEMA), batch, "cost")
     assert settled.count() > 190
+
+
+def test_files_that_lie_in_one_partition_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(importer, "SPREAD_BYTES_PER_TASK", 100)
+    listing = spark.range(40).selectExpr("concat('/landing/', id) AS path", "10L AS length").repartition(8, F.lit(1))
+    sizes = importer.spread_files(spark, listing).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 40
