@@ -32,15 +32,26 @@ SUMMARY_SCHEMA = (
 
 
 def summarize(rows: DataFrame, kind: str) -> DataFrame:
-    """Summaries of stored ledger rows; ``landed`` tells whether any came from a landed file."""
+    """Summaries of stored ledger rows; ``landed`` tells whether any came from a landed file.
+
+    Rows are added up per day first. Spark sorts all rows of a grouping that takes
+    the smallest or largest text, so that is left to the few days of a month.
+    """
     item, value = ITEMS[kind]
-    return with_number(rows, value).groupBy(MONTH_COLUMN, BUCKET_COLUMN, F.col(item).alias("item")).agg(
+    folder = (MONTH_COLUMN, BUCKET_COLUMN)
+    days = with_number(rows, value).groupBy(*folder, F.col(item).alias("item"), "utc_date").agg(
         F.count(F.lit(1)).alias("rows"),
+        F.sum("exact").alias("exact"),
+        F.sum("inexact").alias("inexact"),
+        F.max(F.col("landed_path").isNotNull()).alias("landed"),
+    )
+    return days.groupBy(*folder, "item").agg(
+        F.sum("rows").alias("rows"),
         F.sum("exact").cast(SUM_TYPE_SQL).alias("exact"),
         F.sum("inexact").alias("inexact"),
         F.min("utc_date").alias("min_date"),
         F.max("utc_date").alias("max_date"),
-        F.max(F.col("landed_path").isNotNull()).alias("landed"),
+        F.max("landed").alias("landed"),
     )
 
 

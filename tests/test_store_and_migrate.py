@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterbook.operators import merge, reports
 from meterbook.operators.merge import merge_parts
 from meterbook.operators.migrate import MigrationError, migrate_amount, migrate_cost
-from meterbook.operators.summaries import month_summaries
+from meterbook.operators.summaries import month_summaries, summarize
 from meterbook.plans import importer
 from meterbook.schema import COST_SCHEMA
 from meterbook.sources import store
@@ -234,6 +234,12 @@ def test_a_batch_of_many_keys_leaves_other_accounts_alone(spark, monkeypatch):
     assert settled.count() > 190
 
 
+def test_summaries_sort_days_and_not_ledger_rows(spark):
+    rows = store.ledger_schema("cost", with_arrival=True)
+    plan = summarize(spark.createDataFrame([], rows), "cost")._jdf.queryExecution().sparkPlan().toString()
+    assert [line for line in plan.splitlines() if "Aggregate" in line][-1].strip(" +-:").startswith("HashAggregate")
+
+
 def test_files_that_lie_in_one_partition_are_spread(spark, monkeypatch):
     monkeypatch.setattr(importer, "SPREAD_BYTES_PER_TASK", 100)
     listing = spark.range(40).selectExpr("concat('/landing/', id) AS path", "10L AS length").repartition(8, F.lit(1))
